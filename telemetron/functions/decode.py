@@ -19,7 +19,7 @@ types can be checked strictly without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POSITIONAL = "positional"
@@ -98,77 +98,94 @@ def _variant_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def decode_columns(value: Column, forms: tuple[str, ...] = (POSITIONAL, LABELLED, JSON)) -> dict[str, Column]:
-    """Decode a binary payload column.
+def _is_json_number(type_name: Column) -> Column:
+    return type_name.isin(*_JSON_NUMBER_TYPES) | type_name.startswith("DECIMAL")
 
-    Returns named columns: ``format``, ``id``, ``value``, ``input_time``, ``ip``,
-    ``event_ms`` (null unless the payload decodes) and ``reason`` (null when it
-    decodes, otherwise the first failure reason).  ``forms`` restricts which
-    payload forms are recognised; text that is not recognised as JSON or
-    labelled is read positionally.
-    """
-    text = payload_text(value)
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    fields = _text_fields(text)
-    nfields = F.size(fields)
 
-    json_on = JSON in forms
-    labelled_on = LABELLED in forms
-    is_json = text.startswith("{") if json_on else F.lit(False)
-    is_labelled = (~is_json & _field(F.split(text, ",", -1), 0).startswith("id=")) if labelled_on else F.lit(False)
+DECODED_FIELDS = ("format", "id", "value", "input_time", "ip", "event_ms", "reason")
 
-    # Positional form.
-    p_ok = nfields >= 4
-    p_id, p_value, p_time, p_ip = (_field(fields, i) for i in range(4))
 
-    # Labelled form: four prefixed fields in order.
-    prefixes = ("id=", "value=", "time=", "ip=")
-    l_ok = p_ok
-    for i, prefix in enumerate(prefixes):
-        l_ok = l_ok & _field(fields, i).startswith(prefix)
-    l_id, l_value, l_time, l_ip = (
-        F.substring(_field(fields, i), len(prefix) + 1, 1 << 30) for i, prefix in enumerate(prefixes)
-    )
+def add_decoded(df: DataFrame, value: str = "value", forms: tuple[str, ...] = (POSITIONAL, LABELLED, JSON),
+                prefix: str = "_d_") -> DataFrame:
+    """Adds the decode result of the binary payload column ``value``.
+
+    New columns (named ``prefix`` + field): ``format``, ``id``, ``value``,
+    ``input_time``, ``ip``, ``event_ms`` (null unless the payload decodes) and
+    ``reason`` (null when it decodes, else the first failure reason).
+    ``forms`` restricts the payload forms recognised; text that is not
+    recognised as JSON or labelled is read positionally.
 
-    # JSON form, parsed into a VARIANT so member types can be checked.
-    v = F.try_parse_json(text)
+    The work is split into consecutive projections so that each intermediate
+    (the text, its fields, the parsed JSON) is computed once per row and
+    reused, and JSON is parsed only for payloads that start with ``{``.
+    """
+    p = prefix
+    text = payload_text(F.col(value))
+    json_on, labelled_on = JSON in forms, LABELLED in forms
+
+    # Stage 1: text, validity, fields and form.
+    stage1 = df.withColumns({
+        f"{p}valid": F.coalesce(F.is_valid_utf8(text), F.lit(False)),
+        f"{p}fields": _text_fields(text),
+        f"{p}json": (F.coalesce(text.startswith("{"), F.lit(False)) if json_on else F.lit(False)),
+    })
+    fields = F.col(f"{p}fields")
+    is_json = F.col(f"{p}json")
+    first = F.get(F.split(text, ",", 2), 0)
+    labelled = (~is_json & F.coalesce(first.startswith("id="), F.lit(False))) if labelled_on else F.lit(False)
+    stage2 = stage1.withColumns({
+        f"{p}labelled": labelled,
+        f"{p}variant": F.when(is_json, F.try_parse_json(text)),
+    })
+
+    # Stage 2: the four field texts and whether the shape is right.
+    is_lab = F.col(f"{p}labelled")
+    v = F.col(f"{p}variant")
+    prefixes = ("id=", "value=", "time=", "ip=")
+    enough = F.size(fields) >= 4
+    lab_ok = enough
+    for i, pre in enumerate(prefixes):
+        lab_ok = lab_ok & F.coalesce(F.get(fields, i).startswith(pre), F.lit(False))
     value_type = _variant_type(v, "$.value")
-    j_ok = (
+    json_ok = (
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
         & F.coalesce(_variant_type(v, "$.id") == "STRING", F.lit(False))
         & F.coalesce(_variant_type(v, "$.ip") == "STRING", F.lit(False))
         & F.coalesce((value_type == "STRING") | _is_json_number(value_type), F.lit(False))
         & F.coalesce(_is_json_number(_variant_type(v, "$.time")), F.lit(False))
     )
-    j_id, j_value, j_time, j_ip = (_variant_text(v, f"$.{m}") for m in ("id", "value", "time", "ip"))
-
-    def pick(p: Column, lab: Column, js: Column) -> Column:
-        return F.when(is_json, js).when(is_labelled, lab).otherwise(p)
-
-    fmt = F.when(is_json, F.lit(JSON)).when(is_labelled, F.lit(LABELLED)).otherwise(F.lit(POSITIONAL))
-    shape_ok = pick(p_ok, l_ok, j_ok)
-    id_ = pick(p_id, l_id, j_id)
-    value_text = pick(p_value, l_value, j_value)
-    time_text = pick(p_time, l_time, j_time)
-    ip = pick(p_ip, l_ip, j_ip)
 
+    def pick(i: int, member: str) -> Column:
+        lab = F.substring(F.get(fields, i), len(prefixes[i]) + 1, 1 << 30)
+        return F.when(is_json, _variant_text(v, f"$.{member}")).when(is_lab, lab).otherwise(F.get(fields, i))
+
+    stage3 = stage2.withColumns({
+        f"{p}shape": F.when(is_json, json_ok).when(is_lab, lab_ok).otherwise(enough),
+        f"{p}id_t": pick(0, "id"),
+        f"{p}value_t": pick(1, "value"),
+        f"{p}time_t": pick(2, "time"),
+        f"{p}ip_t": pick(3, "ip"),
+        f"{p}format_t": F.when(is_json, F.lit(JSON)).when(is_lab, F.lit(LABELLED)).otherwise(F.lit(POSITIONAL)),
+    })
+
+    # Stage 3: failure reason, then typed values for rows that decode.
+    value_t = F.col(f"{p}value_t")
     reason = (
-        F.when(value.isNull(), F.lit(REASON_NULL))
-        .when(~valid, F.lit(REASON_ENCODING))
-        .when(~shape_ok, F.lit(REASON_FIELDS))
-        .when(~is_number_text(value_text), F.lit(REASON_NUMBER))
+        F.when(F.col(value).isNull(), F.lit(REASON_NULL))
+        .when(~F.col(f"{p}valid"), F.lit(REASON_ENCODING))
+        .when(~F.col(f"{p}shape"), F.lit(REASON_FIELDS))
+        .when(~is_number_text(value_t), F.lit(REASON_NUMBER))
     )
-    ok = reason.isNull()
-    return {
-        "format": F.when(ok, fmt),
-        "id": F.when(ok, id_),
-        "value": F.when(ok, _to_double(value_text)),
-        "input_time": F.when(ok, input_time_text(time_text)),
-        "ip": F.when(ok, ip),
-        "event_ms": F.when(ok, event_ms_from_seconds_text(time_text)),
-        "reason": reason,
-    }
-
-
-def _is_json_number(type_name: Column) -> Column:
-    return type_name.isin(*_JSON_NUMBER_TYPES) | type_name.startswith("DECIMAL")
+    stage4 = stage3.withColumn(f"{p}reason", reason)
+    ok = F.col(f"{p}reason").isNull()
+    time_t = F.col(f"{p}time_t")
+    stage5 = stage4.withColumns({
+        f"{p}format": F.when(ok, F.col(f"{p}format_t")),
+        f"{p}id": F.when(ok, F.col(f"{p}id_t")),
+        f"{p}value": F.when(ok, _to_double(value_t)),
+        f"{p}input_time": F.when(ok, input_time_text(time_t)),
+        f"{p}ip": F.when(ok, F.col(f"{p}ip_t")),
+        f"{p}event_ms": F.when(ok, event_ms_from_seconds_text(time_t)),
+    })
+    scratch = ("valid", "fields", "json", "labelled", "variant", "shape", "id_t", "value_t", "time_t", "ip_t", "format_t")
+    return stage5.drop(*[f"{p}{c}" for c in scratch])

@@ -25,7 +25,7 @@ SEASON_MONTHS = {
 
 def utc_ntz(ms: Column) -> Column:
     """Epoch milliseconds as a zone-less timestamp holding the UTC wall time."""
-    return F.timestampadd("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def utc_date(ms: Column) -> Column:

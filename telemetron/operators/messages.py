@@ -16,9 +16,31 @@ READING_COLUMNS = ("id", "value", "input_time", "ip")
 
 
 def with_decoded(messages: DataFrame, forms: tuple[str, ...] = (D.POSITIONAL, D.LABELLED, D.JSON)) -> DataFrame:
-    """Messages with a ``_d`` struct holding the decode result (fields or failure reason)."""
-    cols = D.decode_columns(F.col("value"), forms)
-    return messages.withColumn("_d", F.struct(*[c.alias(n) for n, c in cols.items()]))
+    """Messages with ``_d_*`` columns holding the decode result (fields or failure reason)."""
+    return D.add_decoded(messages, "value", forms, "_d_")
+
+
+def _decoded(*names: str) -> list:
+    return [F.col(f"_d_{n}").alias(n) for n in names]
+
+
+def _keep_rows(decoded: DataFrame, keep_ok: bool, cols: list) -> DataFrame:
+    """Rows that decode (or fail), projected onto ``cols``.
+
+    A plain filter on the failure reason would be pushed below the decoding
+    projections and re-evaluate the whole decoder inside the filter.  Emitting
+    the kept rows through ``explode`` of a zero-or-one element array (a
+    Generate node) keeps the decoder evaluated once per message.
+    """
+    ok = F.col("_d_reason").isNull() if keep_ok else F.col("_d_reason").isNotNull()
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return decoded.select(F.explode(F.when(ok, F.array(row))).alias("_r")).select(
+        *[F.col("_r").getField(n).alias(n) for n in _field_names(decoded, cols)]
+    )
+
+
+def _field_names(df: DataFrame, cols: list) -> list[str]:
+    return df.select(*cols).columns
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -27,9 +49,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, id, value, input_time, ip, event_ms.
     """
     d = with_decoded(messages, (D.POSITIONAL,))
-    return d.where(F.col("_d.reason").isNull()).select(
-        "partition", "offset", "_d.id", "_d.value", "_d.input_time", "_d.ip", "_d.event_ms"
-    )
+    return _keep_rows(d, True, ["partition", "offset", *_decoded("id", "value", "input_time", "ip", "event_ms")])
 
 
 def decode_gateway_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -39,9 +59,7 @@ def decode_gateway_messages(messages: DataFrame, keep: tuple[str, ...] = ("parti
     input_time, ip, event_ms.  Messages that do not decode are dropped.
     """
     d = with_decoded(messages)
-    return d.where(F.col("_d.reason").isNull()).select(
-        *keep, "_d.format", "_d.id", "_d.value", "_d.input_time", "_d.ip", "_d.event_ms"
-    )
+    return _keep_rows(d, True, [*keep, *_decoded("format", "id", "value", "input_time", "ip", "event_ms")])
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
@@ -50,9 +68,7 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     Together with :func:`decode_gateway_messages` this partitions the input.
     """
     d = with_decoded(messages)
-    return d.where(F.col("_d.reason").isNotNull()).select(
-        "partition", "offset", "timestamp", F.col("_d.reason").alias("reason"), F.col("value").alias("raw")
-    )
+    return _keep_rows(d, False, ["partition", "offset", "timestamp", F.col("_d_reason").alias("reason"), F.col("value").alias("raw")])
 
 
 def arrival_ms(ts: Column | None = None) -> Column:

@@ -40,11 +40,11 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     month_pos = F.instr(F.lit("".join(MONTHS)), g(4))
     month = F.when((month_pos > 0) & (month_pos % 3 == 1), ((month_pos + 2) / 3).cast("int"))
     local = F.try_make_timestamp_ntz(
-        g(5).cast("int"), month, g(3).cast("int"), g(6).cast("int"), g(7).cast("int"), g(8).cast("int")
+        g(5).try_cast("int"), month, g(3).try_cast("int"), g(6).try_cast("int"), g(7).try_cast("int"), g(8).try_cast("int")
     )
-    epoch_local = F.timestampdiff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), local)
+    epoch_local = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), local)
     sign = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = sign * (g(10).cast("int") * 3600 + g(11).cast("int") * 60)
+    offset = sign * (g(10).try_cast("int") * 3600 + g(11).try_cast("int") * 60)
     start_time = (epoch_local - offset).cast("decimal(16,3)")
     request = g(12)
     parts = F.split(request, " ", -1)
