@@ -154,8 +154,19 @@ def replay_to_csv(messages: DataFrame, root: str, run_id: int, checkpoint: str,
     d = M.decode_gateway_messages(messages, keep=())
     rows = d.select("id", "value", "input_time", "ip", F.lit(run_id).cast("bigint").alias("batch_id"))
     out = os.path.join(root, "runs", str(run_id))
+    # Plain text fields: no quoting, and an empty string stays an empty field.
     return (_writer(rows, checkpoint, trigger or {"availableNow": True}).format("csv")
-            .option("header", "false").option("path", out).start())
+            .option("header", "false").option("quote", "").option("emptyValue", "")
+            .option("path", out).start())
+
+
+def read_replay_csv(spark, path: str) -> DataFrame:
+    """A replay CSV read back as (id, value, input_time, ip, batch_id), splitting each line on commas."""
+    fields = F.split(F.col("value"), ",", -1)
+    return spark.read.text(path).select(
+        F.get(fields, 0).alias("id"), F.get(fields, 1).try_cast("double").alias("value"),
+        F.get(fields, 2).alias("input_time"), F.get(fields, 3).alias("ip"), F.get(fields, 4).try_cast("bigint").alias("batch_id"),
+    )
 
 
 def publish_replay(spark, root: str, run_id: int) -> str:

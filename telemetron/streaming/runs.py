@@ -86,7 +86,7 @@ def run_replay_to_csv(spark: SparkSession, tables_dir: str, run_id: int | None =
     run_id = int(time.time() * 1000) if run_id is None else run_id
     _await(J.replay_to_csv(_source(spark, tables_dir), work, run_id, os.path.join(work, "checkpoint", str(run_id))))
     J.publish_replay(spark, work, run_id)
-    return spark.read.schema(schemas.SENSORS).option("header", "false").csv(J.current_replay(spark, work))
+    return J.read_replay_csv(spark, J.current_replay(spark, work))
 
 
 def _keyed(spark: SparkSession, tables_dir: str, name: str, job, columns: list[str]) -> DataFrame:
