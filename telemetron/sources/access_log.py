@@ -30,12 +30,29 @@ def _dash_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
 
+# Separator for the matched groups packed into one string; log lines never contain NUL.
+_SEP = "\u0000"
+_GROUPS = 17
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """One request row per parseable log line; other lines are skipped."""
+    """One request row per parseable log line; other lines are skipped.
+
+    The log pattern is matched once per line: ``regexp_replace`` rewrites a
+    matching line into its groups joined by a separator, which is then split.
+    Rows are emitted through ``explode`` of a zero-or-one element array so the
+    match is not repeated inside a pushed-down filter.
+    """
     line = F.col(line_col)
+    template = "\u0001" + _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
+    packed = F.regexp_replace(line, LOG_PATTERN, template)
+    matched = lines.select(packed.alias("_packed"))
+    parts = F.split(F.substring(F.col("_packed"), 2, 1 << 30), _SEP, -1)
+    ok = F.coalesce(F.col("_packed").startswith("\u0001") & (F.size(parts) == _GROUPS), F.lit(False))
+    fields = matched.select(F.explode(F.when(ok, F.array(parts))).alias("g"))
 
     def g(i: int) -> Column:
-        return F.regexp_extract(line, LOG_PATTERN, i)
+        return F.get(F.col("g"), i - 1)
 
     month_pos = F.instr(F.lit("".join(MONTHS)), g(4))
     month = F.when((month_pos > 0) & (month_pos % 3 == 1), ((month_pos + 2) / 3).cast("int"))
@@ -46,15 +63,14 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     sign = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = sign * (g(10).try_cast("int") * 3600 + g(11).try_cast("int") * 60)
     start_time = (epoch_local - offset).cast("decimal(16,3)")
-    request = g(12)
-    parts = F.split(request, " ", -1)
-    three = F.size(parts) == 3
-    parsed = lines.where(F.coalesce(line.rlike(LOG_PATTERN), F.lit(False))).select(
+    request_parts = F.split(g(12), " ", -1)
+    three = F.size(request_parts) == 3
+    parsed = fields.select(
         g(1).alias("remote_addr"),
         start_time.alias("start_time"),
-        F.when(three, F.get(parts, 0)).alias("method"),
-        F.when(three, F.get(parts, 1)).alias("uri"),
-        F.when(three, F.get(parts, 2)).alias("protocol"),
+        F.when(three, F.get(request_parts, 0)).alias("method"),
+        F.when(three, F.get(request_parts, 1)).alias("uri"),
+        F.when(three, F.get(request_parts, 2)).alias("protocol"),
         g(13).try_cast("int").alias("status"),
         g(14).try_cast("bigint").alias("body_bytes"),
         _dash_null(g(15)).alias("referer"),
