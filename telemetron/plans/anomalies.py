@@ -31,6 +31,26 @@ FROM v JOIN s USING (id) WHERE s.n >= 10 AND s.std > 0 AND abs(v.value - s.mean)
 """
 
 
+_EVENT_MS = "CASE WHEN regexp_full_match(input_time, '[0-9]{1,13}') THEN CAST(rpad(input_time, 13, '0') AS BIGINT) END"
+
+SENSOR_TREND_FIT_SQL = f"""
+SELECT id, count(*) AS n, regr_slope(value, t) AS slope_per_day, regr_intercept(value, t) AS intercept,
+       CASE WHEN min(value) = max(value) THEN NULL ELSE regr_r2(value, t) END AS r2
+FROM (SELECT id, value, ({_EVENT_MS} - {TREND_ORIGIN_MS}) / {DAY_MS}.0 AS t FROM sensors
+      WHERE {_EVENT_MS} IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan'))
+GROUP BY id HAVING count(DISTINCT t) >= 3
+"""
+
+SENSOR_SILENCE_SQL = f"""
+WITH t AS (SELECT DISTINCT id, {_EVENT_MS} AS ms FROM sensors WHERE {_EVENT_MS} IS NOT NULL),
+     g AS (SELECT id, ms, ms - lag(ms) OVER (PARTITION BY id ORDER BY ms) AS gap,
+                  lag(ms) OVER (PARTITION BY id ORDER BY ms) AS start FROM t)
+SELECT id, count(*) AS readings, max(gap) AS longest_gap_ms,
+       min(start) FILTER (WHERE gap = (SELECT max(gap) FROM g g2 WHERE g2.id = g.id)) AS gap_start_ms
+FROM g GROUP BY id
+"""
+
+
 def _timed_unique(readings: DataFrame) -> DataFrame:
     """Distinct readings with an event time, plus their hourly chunk."""
     timed = with_event_ms(readings.dropDuplicates()).where(F.col("event_ms").isNotNull())

@@ -73,6 +73,23 @@ WHERE (expected IS NOT NULL AND (type IS NULL OR type <> expected))
    OR (expected IS NULL AND (type IS NULL OR type NOT IN ('temperature', 'emission', 'humidity')))
 """
 
+RANGE_VIOLATION_REPORT_SQL = f"""
+WITH t AS (SELECT id, value, ms, {KIND_SQL} AS kind, {SEASON_SQL} AS season
+           FROM (SELECT *, {_EVENT_MS} AS ms, month(epoch_ms({_EVENT_MS})) AS m FROM sensors)),
+     c AS (SELECT t.*, r.lo, r.hi, r.hi_inclusive, r.decimals, {{nan}} AS is_nan
+           FROM t JOIN {_RANGES_SQL} ON t.kind = r.kind AND t.season = r.season),
+     f AS (SELECT *, CASE WHEN is_nan THEN false
+                          ELSE value >= lo AND (CASE WHEN hi_inclusive THEN value <= hi ELSE value < hi END) END AS in_range,
+                     CASE WHEN is_nan THEN false ELSE round_even(value, decimals) = value END AS on_grid FROM c)
+SELECT CAST(epoch_ms(ms) AS DATE) AS day, id, any_value(kind) AS kind, count(*) AS n,
+       count(*) FILTER (WHERE NOT in_range) AS out_of_range,
+       count(*) FILTER (WHERE NOT in_range AND NOT is_nan AND value < lo) AS below,
+       count(*) FILTER (WHERE NOT in_range AND NOT is_nan AND (CASE WHEN hi_inclusive THEN value > hi ELSE value >= hi END)) AS above,
+       count(*) FILTER (WHERE NOT on_grid) AS off_grid
+FROM f GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE NOT in_range) > 0 OR count(*) FILTER (WHERE NOT on_grid) > 0
+""".replace("{nan}", NAN_SQL.format(v="t.value"))
+
 # Bucket widths of the value histogram per kind.
 HISTOGRAM_WIDTHS = {"temperature": 0.5, "humidity": 1.0, "emission": 0.001}
 # Relative rank accuracy of the approximate percentiles (1 / accuracy).

@@ -71,6 +71,21 @@ FROM sensors s JOIN sensor_data d ON s.id = d.id JOIN sensor_location l ON s.id
 GROUP BY l.location, d.type
 """
 
+_NAN = "lower(CAST(value AS VARCHAR)) IN ('nan', '-nan')"
+_KIND = """CASE WHEN regexp_full_match(id, '[TEH][0-9]+') AND TRY_CAST(substr(id, 2) AS BIGINT) IS NOT NULL
+  THEN CASE substr(id, 1, 1) WHEN 'T' THEN 'temperature' WHEN 'E' THEN 'emission' ELSE 'humidity' END END"""
+_SEASON = """CASE WHEN m IN (3, 4, 5) THEN 'spring' WHEN m IN (6, 7, 8) THEN 'summer'
+  WHEN m IN (9, 10, 11) THEN 'autumn' WHEN m IN (12, 1, 2) THEN 'winter' END"""
+
+STATS_BY_KIND_SEASON_SQL = f"""
+SELECT kind, season, count(*) AS n, count(*) FILTER (WHERE is_nan) AS nan_count,
+       max(value) FILTER (WHERE NOT is_nan) AS max, min(value) FILTER (WHERE NOT is_nan) AS min,
+       avg(value) FILTER (WHERE NOT is_nan) AS avg
+FROM (SELECT value, {_NAN} AS is_nan, {_KIND} AS kind, {_SEASON} AS season
+      FROM (SELECT *, month(epoch_ms({EVENT_MS_SQL})) AS m FROM sensors))
+WHERE kind IS NOT NULL AND season IS NOT NULL GROUP BY kind, season
+"""
+
 LATEST_READING_PER_SENSOR_SQL = f"""
 SELECT id, value, input_time, ip, batch_id, ms AS event_ms FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ms DESC, batch_id DESC, value DESC, ip ASC) AS rn

@@ -200,3 +200,59 @@ def run_csv_summary(spark: SparkSession, tables_dir: str, out_path: str | None =
 
 def summary_out_path(work: str) -> str:
     return os.path.join(work, "summary_csv")
+
+
+# SQL statements of the same results, for testing -------------------------------
+
+HIGH_WATER_MARK_SQL = """
+SELECT coalesce((SELECT max(batch_id) FROM sensors), 0) AS readings_mark,
+       coalesce((SELECT max(batch_id) FROM aggregation), 0) AS history_mark,
+       coalesce((SELECT max(batch_id) FROM sensors), 0) > coalesce((SELECT max(batch_id) FROM aggregation), 0) AS pending
+"""
+
+SELECT_NEW_BATCHES_SQL = """
+SELECT id, value, input_time, ip, batch_id FROM sensors
+WHERE batch_id > (SELECT coalesce(max(batch_id), 0) FROM aggregation)
+  AND batch_id <= (SELECT max(batch_id) FROM sensors)
+"""
+
+ENRICH_STATS_SQL = """
+SELECT s.id, d.type, l.location, s.max, s.min, s.avg
+FROM (SELECT id, max(value) AS max, min(value) AS min, avg(value) AS avg FROM sensors GROUP BY id) s
+JOIN sensor_data d ON s.id = d.id JOIN sensor_location l ON s.id = l.id
+"""
+
+# Stamped CSV parsed strictly (every line of the tables is well formed).
+_STAMPED_SQL = """(SELECT f[1] AS id, CAST(f[2] AS DOUBLE) AS value, f[3] AS input_time, f[4] AS ip,
+                          CAST(f[5] AS BIGINT) AS time_bucket
+                   FROM (SELECT string_split(line, ',') AS f FROM stamped_csv))"""
+
+READ_CSV_STRICT_SQL = f"SELECT * FROM {_STAMPED_SQL}"
+
+SENSOR_STATS_LAST_SEEN_SQL = f"""
+SELECT id, avg(value) AS avg, max(value) AS max, min(value) AS min, max(time_bucket) AS max_time
+FROM {_STAMPED_SQL} GROUP BY id
+"""
+
+ONLY_LATEST_SQL = f"""
+SELECT * FROM ({SENSOR_STATS_LAST_SEEN_SQL}) WHERE max_time = (SELECT max(time_bucket) FROM {_STAMPED_SQL})
+"""
+
+LATEST_REPORT_SQL = f"""
+SELECT o.id, d.type, l.location, o.avg, o.max, o.min, o.max_time
+FROM ({ONLY_LATEST_SQL}) o JOIN sensor_data d ON o.id = d.id JOIN sensor_location l ON o.id = l.id
+"""
+
+# Replay CSV parsed leniently: five fields, every numeric field a number of its type or empty.
+_LENIENT_SQL = r"""(SELECT f[1] AS id, TRY_CAST(nullif(f[2], '') AS DOUBLE) AS value,
+                           TRY_CAST(nullif(f[3], '') AS BIGINT) AS input_time, f[4] AS ip,
+                           TRY_CAST(nullif(f[5], '') AS BIGINT) AS batch_id
+                    FROM (SELECT string_split(line, ',') AS f FROM replay_csv)
+                    WHERE len(f) = 5
+                      AND (f[2] = '' OR regexp_full_match(f[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN'))
+                      AND (f[3] = '' OR (regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL))
+                      AND (f[5] = '' OR (regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL)))"""
+
+READ_CSV_LENIENT_SQL = f"SELECT * FROM {_LENIENT_SQL}"
+
+CSV_SUMMARY_SQL = f"SELECT id, min(value) AS min, max(value) AS max, avg(value) AS avg FROM {_LENIENT_SQL} GROUP BY id"

@@ -2,7 +2,8 @@
 
 import pytest
 
-from telemetron.plans import anomalies, checks, dictionaries, readings_reports as R
+from telemetron.plans import anomalies, checks, dictionaries, rollup
+from telemetron.plans import readings_reports as R
 from tests.helpers import assert_same_rows, duck, rows
 
 CASES = {
@@ -25,6 +26,19 @@ CASES = {
     "orphan_dictionary_entries": (dictionaries.run_orphan_dictionary_entries, dictionaries.ORPHAN_DICTIONARY_ENTRIES_SQL),
     "silent_sensors": (dictionaries.run_silent_sensors, dictionaries.SILENT_SENSORS_SQL),
     "zscore_anomalies": (anomalies.run_zscore_anomalies, anomalies.ZSCORE_ANOMALIES_SQL),
+    "sensor_trend_fit": (anomalies.run_sensor_trend_fit, anomalies.SENSOR_TREND_FIT_SQL),
+    "sensor_silence": (anomalies.run_sensor_silence, anomalies.SENSOR_SILENCE_SQL),
+    "high_water_mark": (rollup.run_high_water_mark, rollup.HIGH_WATER_MARK_SQL),
+    "select_new_batches": (rollup.run_select_new_batches, rollup.SELECT_NEW_BATCHES_SQL),
+    "enrich_stats": (rollup.run_enrich_stats, rollup.ENRICH_STATS_SQL),
+    "read_csv_strict": (rollup.run_read_csv_strict, rollup.READ_CSV_STRICT_SQL),
+    "sensor_stats_last_seen": (rollup.run_sensor_stats_last_seen, rollup.SENSOR_STATS_LAST_SEEN_SQL),
+    "only_latest": (rollup.run_only_latest, rollup.ONLY_LATEST_SQL),
+    "latest_report": (rollup.run_latest_report, rollup.LATEST_REPORT_SQL),
+    "read_csv_lenient": (rollup.run_read_csv_lenient, rollup.READ_CSV_LENIENT_SQL),
+    "csv_summary": (rollup.run_csv_summary, rollup.CSV_SUMMARY_SQL),
+    "stats_by_kind_season": (R.run_stats_by_kind_season, R.STATS_BY_KIND_SEASON_SQL),
+    "range_violation_report": (checks.run_range_violation_report, checks.RANGE_VIOLATION_REPORT_SQL),
 }
 
 
@@ -37,5 +51,4 @@ def test_report_matches_sql(spark, request, name, folder):
 
 
 def test_sensor_stats_matches_sql(spark, sf001):
-    from telemetron.plans import rollup
     assert_same_rows(rows(rollup.run_sensor_stats(spark, sf001)), duck(sf001).execute(R.SENSOR_STATS_SQL).fetchall())
