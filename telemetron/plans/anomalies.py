@@ -68,8 +68,9 @@ def stuck_sensors(readings: DataFrame, min_run: int = 5) -> DataFrame:
     prev = Q.with_previous(t, ["id"], ORDER, "_chunk", ["value"])
     starts = F.when(F.col("prev_value").isNull() | ~(F.col("value").eqNullSafe(F.col("prev_value"))), 1).otherwise(0)
     numbered = Q.with_prefix_sum(prev, ["id"], ORDER, "_chunk", starts.cast("bigint"), "run")
+    # Every reading of a run has the same value, so max picks it (NaN included).
     runs = numbered.groupBy("id", "run").agg(
-        F.first("value").alias("value"),
+        F.max("value").alias("value"),
         F.count(F.lit(1)).alias("run_length"),
         F.min("event_ms").alias("first_ms"),
         F.max("event_ms").alias("last_ms"),

@@ -121,8 +121,8 @@ def range_violation_report(readings: DataFrame) -> DataFrame:
     v = F.col("value")
     out = ~F.col("in_range")
     hi_reached = F.when(F.col("kind") == "humidity", v >= F.col("hi")).otherwise(v > F.col("hi"))
-    report = c.groupBy(TF.utc_date(F.col("event_ms")).alias("day"), "id").agg(
-        F.first("kind").alias("kind"),
+    # kind is a function of id, so grouping by it too keeps one row per (day, id).
+    report = c.groupBy(TF.utc_date(F.col("event_ms")).alias("day"), "id", "kind").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(out, 1)).alias("out_of_range"),
         F.count(F.when(out & ~F.isnan(v) & (v < F.col("lo")), 1)).alias("below"),
