@@ -123,8 +123,23 @@ def run_metrics_request_failures(spark: SparkSession, tables_dir: str) -> DataFr
     return metrics_request_failures(read_table(spark, tables_dir, "requests"))
 
 
-def run_gateway_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests_to_messages(read_table(spark, tables_dir, "requests"))
+def run_gateway_to_messages(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
+                            kafka: dict | None = None) -> DataFrame:
+    """Builds the gateway's messages and publishes the labelled ones keyed by sensor id.
+
+    Without Kafka options the topic is a Parquet folder (a new one under the
+    checkpoint root by default).
+    """
+    from telemetron.sinks.topic import publish_messages
+
+    messages = requests_to_messages(read_table(spark, tables_dir, "requests"))
+    if kafka is None and topic_path is None:
+        import os
+
+        from telemetron.session import work_dir
+        topic_path = os.path.join(work_dir(spark, "gateway_to_messages"), "topic")
+    publish_messages(messages, "id", "message", kafka=kafka, path=topic_path)
+    return messages
 
 
 def run_access_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

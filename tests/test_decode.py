@@ -112,3 +112,22 @@ def test_request_argument_rules(spark):
     assert got == {"id=T1", "id=T106"}
     first = [r.message for r in gateway.requests_to_messages(df).collect() if "value=1," in r.message]
     assert first == ["id=T1,value=1,time=1.000,ip=a"]
+
+
+def test_published_messages_are_keyed_by_sensor(spark, sf0001, scratch):
+    import os
+
+    topic = os.path.join(scratch, "topic")
+    built = gateway.run_gateway_to_messages(spark, sf0001, topic_path=topic)
+    published = spark.read.parquet(topic)
+    assert published.count() == built.count()
+    assert published.where(F.col("key").cast("string") != F.split(F.col("value").cast("string"), ",")[0].substr(4, 1000)).count() == 0
+
+
+def test_quarantine_table_round_trip(spark, sf0001, scratch):
+    import os
+
+    from telemetron.plans import topic_reports
+    out = topic_reports.run_quarantine_bad_messages(spark, sf0001, os.path.join(scratch, "q"))
+    direct = M.quarantine_bad_messages(spark.read.parquet(f"{sf0001}/messages.parquet"))
+    assert sorted(rows(out.select("partition", "offset", "reason"))) == sorted(rows(direct.select("partition", "offset", "reason")))
