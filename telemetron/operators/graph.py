@@ -29,11 +29,11 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
     for _ in range(max_rounds):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
         proposed = e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("cand"))
+        new = F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label")))
         updated = labels.join(proposed, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("new")
+            "l", new.alias("new"), (new != F.col("label")).alias("moved")
         ).checkpoint()
-        moved = labels.join(updated, "l").where(F.col("label") != F.col("new")).limit(1).count()
-        labels = updated.withColumnRenamed("new", "label")
-        if moved == 0:
+        labels = updated.select("l", F.col("new").alias("label"))
+        if updated.where(F.col("moved")).isEmpty():
             break
     return labels.withColumnRenamed("l", left)

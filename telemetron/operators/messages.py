@@ -62,6 +62,28 @@ def decode_gateway_messages(messages: DataFrame, keep: tuple[str, ...] = ("parti
     return _keep_rows(d, True, [*keep, *_decoded("format", "id", "value", "input_time", "ip", "event_ms")])
 
 
+def decode_messages(messages: DataFrame, on_error: str = "fail",
+                    forms: tuple[str, ...] = (D.POSITIONAL, D.LABELLED, D.JSON)) -> DataFrame:
+    """Decoded readings with a choice of what a message that does not decode does.
+
+    ``on_error``: ``fail`` stops the job at the first such message, ``drop``
+    skips it, ``keep`` keeps every message with null fields and an ``error``
+    column holding the failure reason.
+    """
+    d = with_decoded(messages, forms)
+    fields = _decoded("id", "value", "input_time", "ip", "event_ms")
+    if on_error == "drop":
+        return _keep_rows(d, True, ["partition", "offset", *fields])
+    if on_error == "keep":
+        return d.select("partition", "offset", *fields, F.col("_d_reason").alias("error"))
+    if on_error == "fail":
+        guard = F.when(F.col("_d_reason").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(
+            F.lit("message does not decode ("), F.col("_d_reason"), F.lit(") at partition "),
+            F.col("partition").cast("string"), F.lit(" offset "), F.col("offset").cast("string"))))
+        return d.where(guard).select("partition", "offset", *fields)
+    raise ValueError(f"on_error must be fail, drop or keep, not {on_error!r}")
+
+
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages no decoder accepts, with the first failure reason and the raw bytes.
 

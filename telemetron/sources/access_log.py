@@ -78,3 +78,8 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
         _dash_null(g(17)).alias("forwarded_for"),
     )
     return parsed.where(F.col("start_time").isNotNull())
+
+
+def access_log_to_requests(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Request rows recovered from access-log lines (see :func:`parse_access_log`)."""
+    return parse_access_log(lines, line_col)

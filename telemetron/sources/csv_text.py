@@ -92,3 +92,17 @@ def parse_lenient(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     fields = _fields(line)
     return lines.where(lenient_line_ok(line)).select(*_typed(fields, LENIENT_COLUMNS, ("input_time", "batch_id")))
+
+
+def _text_lines(spark, path: str) -> DataFrame:
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_csv_strict(spark, path: str) -> DataFrame:
+    """Stamped-CSV files under ``path``; any malformed line fails the read."""
+    return parse_strict(_text_lines(spark, path))
+
+
+def read_csv_lenient(spark, path: str) -> DataFrame:
+    """Replay-CSV files under ``path``; lines that fail in any field are skipped."""
+    return parse_lenient(_text_lines(spark, path))

@@ -77,6 +77,18 @@ def ingest_to_table(messages: DataFrame, table_path: str, quarantine_path: str,
     return _writer(decoded, checkpoint, trigger).foreachBatch(write).start()
 
 
+def resume_ingest(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Restart a stopped ingest from its checkpoint.
+
+    The checkpoint holds the source offsets and the committed micro-batches;
+    restarting on it continues after the last committed batch, and a batch
+    that was written but not committed is replayed with the same stamp, so
+    its partition is replaced rather than doubled.
+    """
+    return ingest_to_table(messages, table_path, quarantine_path, checkpoint, trigger)
+
+
 # Archives -------------------------------------------------------------------
 
 def archived_stream(messages: DataFrame) -> DataFrame:
@@ -149,7 +161,7 @@ def replay_to_csv(messages: DataFrame, root: str, run_id: int, checkpoint: str,
     """Replay the topic into headerless CSV under ``root/runs/<run_id>``, every row stamped ``run_id``.
 
     ``messages`` should start from the earliest offset.  Once the query has
-    finished, :func:`publish_replay` points ``root/CURRENT`` at the new run.
+    finished, :func:`publish_replay` marks the run, and readers switch to it.
     """
     d = M.decode_gateway_messages(messages, keep=())
     rows = d.select("id", "value", "input_time", "ip", F.lit(run_id).cast("bigint").alias("batch_id"))
@@ -169,25 +181,37 @@ def read_replay_csv(spark, path: str) -> DataFrame:
     )
 
 
+PUBLISHED_MARKER = "_PUBLISHED"
+
+
 def publish_replay(spark, root: str, run_id: int) -> str:
-    """Switch the summary input to a finished replay run by rewriting the ``CURRENT`` pointer file."""
+    """Mark a finished replay run as published; readers then switch to it.
+
+    Nothing is deleted or overwritten: each run gets a marker file, and
+    :func:`current_replay` picks the newest published run.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = os.path.join(root, "runs", str(run_id))
-    pointer = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "CURRENT"))
-    staged = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f".CURRENT-{run_id}"))
-    fs = pointer.getFileSystem(conf)
-    out = fs.create(staged, True)
-    out.write(bytearray(target.encode("utf-8")))
-    out.close()
-    fs.delete(pointer, False)
-    fs.rename(staged, pointer)
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, PUBLISHED_MARKER))
+    marker.getFileSystem(conf).create(marker, True).close()
     return target
 
 
 def current_replay(spark, root: str) -> str:
-    """The run folder the ``CURRENT`` pointer names."""
-    return spark.read.text(os.path.join(root, "CURRENT")).first()[0]
+    """The newest published run folder under ``root``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    runs = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "runs"))
+    fs = runs.getFileSystem(conf)
+    published = []
+    for status in fs.listStatus(runs):
+        name = status.getPath().getName()
+        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), PUBLISHED_MARKER)):
+            published.append(int(name))
+    if not published:
+        raise FileNotFoundError(f"no published replay under {root}")
+    return os.path.join(root, "runs", str(max(published)))
 
 
 # Keyed results --------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Decoding of topic payloads, quarantine and the gateway round trip."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from telemetron import schemas
@@ -131,3 +132,28 @@ def test_quarantine_table_round_trip(spark, sf0001, scratch):
     out = topic_reports.run_quarantine_bad_messages(spark, sf0001, os.path.join(scratch, "q"))
     direct = M.quarantine_bad_messages(spark.read.parquet(f"{sf0001}/messages.parquet"))
     assert sorted(rows(out.select("partition", "offset", "reason"))) == sorted(rows(direct.select("partition", "offset", "reason")))
+
+
+def test_decode_error_modes(messages):
+    from pyspark.errors import PySparkException
+
+    assert M.decode_messages(messages, "drop").count() == sum(1 for _, e in CASES if not isinstance(e, str))
+    kept = M.decode_messages(messages, "keep")
+    assert kept.count() == len(CASES) and kept.where(F.col("error") == "encoding").count() == 1
+    with pytest.raises(PySparkException):
+        M.decode_messages(messages, "fail").select("offset").collect()
+    good = messages.where(F.col("offset") < 7)
+    assert M.decode_messages(good, "fail").count() == 7
+
+
+def test_csv_readers_over_files(spark, scratch):
+    import os
+
+    from telemetron.sources import csv_text
+
+    path = os.path.join(scratch, "c.csv")
+    with open(path, "w") as f:
+        f.write("T1,20.0,1,a,1\nT1,x,1,a,1\n")
+    assert csv_text.read_csv_lenient(spark, path).count() == 1
+    with pytest.raises(PySparkException):
+        csv_text.read_csv_strict(spark, path).collect()
