@@ -144,3 +144,40 @@ def run_gateway_to_messages(spark: SparkSession, tables_dir: str, topic_path: st
 
 def run_access_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access_log_backfill(read_table(spark, tables_dir, "access_log"))
+
+
+def gateway_topic_reconciliation(lines: DataFrame, messages: DataFrame, line_col: str = "value") -> DataFrame:
+    """Daily reconciliation of gateway metrics requests with the readings that reached the topic.
+
+    A request and a topic reading (in any payload form) match when they carry
+    the same sensor id, the same measurement value and the same UTC second.  Both sides are first
+    reduced to counts per (id, second, value), so the full outer join works on
+    distinct keys and a hot sensor spreads over many keys; repeated copies
+    match as multisets.  Columns per UTC day (of the request or message
+    second): requests, messages, matched, request_only (accepted by the
+    gateway but never seen on the topic), message_only (on the topic without
+    a logged request).
+    """
+    from telemetron.operators import messages as M
+
+    requests = parse_access_log(lines, line_col)
+    c = metrics_request_columns(F.col("uri"))
+    logged = requests.where(c["is_metrics"] & c["device"].isNotNull() & c["metrics"].isNotNull() & (F.col("status") == 200))
+    req_keys = logged.select(
+        c["device"].alias("id"), F.floor(F.col("start_time")).cast("bigint").alias("sec"), D.number_value(c["metrics"]).alias("v")
+    ).where(F.col("v").isNotNull()).groupBy("id", "sec", "v").agg(F.count(F.lit(1)).alias("r"))
+    on_topic = M.decode_gateway_messages(messages, keep=()).where(F.col("event_ms").isNotNull())
+    msg_keys = on_topic.select(
+        "id", F.floor(F.col("event_ms") / 1000).cast("bigint").alias("sec"), F.col("value").alias("v")
+    ).groupBy("id", "sec", "v").agg(F.count(F.lit(1)).alias("m"))
+    both = req_keys.join(msg_keys, ["id", "sec", "v"], "full_outer").fillna(0, ["r", "m"])
+    day = TF.utc_date(F.col("sec") * 1000)
+    matched = F.least(F.col("r"), F.col("m"))
+    return both.groupBy(day.alias("day")).agg(
+        F.sum("r").alias("requests"), F.sum("m").alias("messages"), F.sum(matched).alias("matched"),
+        F.sum(F.col("r") - matched).alias("request_only"), F.sum(F.col("m") - matched).alias("message_only"),
+    )
+
+
+def run_gateway_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gateway_topic_reconciliation(read_table(spark, tables_dir, "access_log"), read_table(spark, tables_dir, "messages"))

@@ -88,3 +88,20 @@ def test_dedupe_messages_law(spark, odd):
     with_value = out.where(F.col("value").isNotNull())
     assert with_value.count() == with_value.select("value").distinct().count()
     assert with_value.count() == msgs.where(F.col("value").isNotNull()).select("value").distinct().count()
+
+
+def test_reconciliation_matches_as_multisets(spark):
+    from telemetron import schemas
+
+    # Made-up log lines and topic messages: one matched, one lost on the way, one unlogged, one repeated.
+    log = spark.createDataFrame([(line,) for line in [
+        '10.0.0.1 - - [01/Jan/2024:02:00:07 +0200] "GET /metrics/?device=T1&metrics=21.50 HTTP/1.1" 200 32 "-" "a" "-"',
+        '10.0.0.1 - - [01/Jan/2024:02:00:17 +0200] "GET /metrics/?device=T1&metrics=21.60 HTTP/1.1" 200 32 "-" "a" "-"',
+        '10.0.0.2 - - [01/Jan/2024:02:00:20 +0200] "GET /metrics/?device=H1&metrics=40 HTTP/1.1" 200 32 "-" "a" "-"',
+        '10.0.0.2 - - [01/Jan/2024:02:00:20 +0200] "GET /metrics/?device=H1&metrics=40 HTTP/1.1" 200 32 "-" "a" "-"',
+    ]], "value string")
+    payloads = [b"id=T1,value=21.50,time=1704067207.412,ip=10.0.0.1", b"id=H1,value=40,time=1704067220.001,ip=10.0.0.2",
+                b"id=E1,value=0.001,time=1704067230.5,ip=10.0.0.3", b"T9,1,1704067230.5,ip", b"T1;1;1;ip"]
+    msgs = spark.createDataFrame([(None, p, "t", 0, i, None, 0) for i, p in enumerate(payloads)], schemas.MESSAGES)
+    [r] = gateway.gateway_topic_reconciliation(log, msgs).collect()
+    assert (r.requests, r.messages, r.matched, r.request_only, r.message_only) == (4, 4, 2, 2, 2)
