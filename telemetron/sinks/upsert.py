@@ -52,9 +52,28 @@ def read_upserted(spark, path: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def upsert_replacing_keys(updates: DataFrame, path: str, keys: Sequence[str], bucket: Column) -> None:
-    """Like :func:`upsert`, but every row of a key present in ``updates`` is replaced by its new rows.
+def apply_changes(changes: DataFrame, path: str, keys: Sequence[str], bucket: Column, op: str = "op") -> None:
+    """Applies a change set: rows with ``op`` = 'put' are upserted, rows with 'del' remove their key.
 
-    Used where one key owns several result rows (a sensor's sessions).
+    ``bucket`` must be computable from the key columns alone, so that a
+    deletion finds the bucket its row was written to.  Only the buckets named
+    by the change set are rewritten.
     """
-    upsert(updates, path, keys, bucket)
+    spark = changes.sparkSession
+    checkpoint_root(spark)
+    keys = list(keys)
+    fresh = changes.withColumn(BUCKET, bucket)
+    if fresh.isEmpty():
+        return
+    puts = fresh.where(F.col(op) == "put").drop(op)
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path)
+        touched = fresh.select(BUCKET).distinct()
+        kept = existing.join(touched, BUCKET, "left_semi").join(fresh.select(*keys, BUCKET), [*keys, BUCKET], "left_anti")
+        merged = kept.unionByName(puts.select(*existing.columns))
+    else:
+        merged = puts
+    merged = merged.checkpoint()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (merged.repartition(tasks, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))

@@ -288,15 +288,55 @@ def latest_seen_upsert(messages: DataFrame, path: str, checkpoint: str, trigger:
     return _upsert_sink(latest, path, ["id"], U.hash_bucket(["id"], UPSERT_BUCKETS), checkpoint, trigger)
 
 
-def streaming_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """One row per distinct decodable payload, with its first topic timestamp and number of copies."""
+def streaming_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                    lateness: str | None = None) -> list[StreamingQuery]:
+    """Each distinct decodable payload emitted once, with its first topic timestamp and number of copies.
+
+    Two append-only outputs under ``path``:
+
+    * ``first`` — the first copy of each payload to arrive, through streaming
+      de-duplication on the payload bytes (the state remembers every payload,
+      so a copy arriving much later still produces no second row; with
+      ``lateness`` the state is bounded by a watermark on the topic timestamp);
+    * ``copies`` — per micro-batch, each payload's copy count and smallest
+      timestamp, written to the micro-batch's own partition (idempotent on
+      replay).
+
+    :func:`read_streaming_dedup` merges the two on read, so no write ever
+    rewrites earlier output.
+    """
     d = M.decode_gateway_messages(messages.withColumn("payload", F.col("value")), keep=("payload", "timestamp"))
-    per_payload = d.groupBy("payload").agg(
-        F.first("id").alias("id"), F.first("value").alias("value"), F.first("input_time").alias("input_time"),
-        F.first("ip").alias("ip"), F.first("event_ms").alias("event_ms"),
-        F.min("timestamp").alias("first_timestamp"), F.count(F.lit(1)).alias("copies"),
+    if lateness:
+        d = d.withWatermark("timestamp", lateness)
+        first = d.dropDuplicatesWithinWatermark(["payload"])
+    else:
+        first = d.dropDuplicates(["payload"])
+    first_q = (_writer(first.drop("format"), os.path.join(checkpoint, "first"), trigger)
+               .format("parquet").option("path", os.path.join(path, "first")).start())
+    copies_path = os.path.join(path, "copies")
+
+    def write_copies(batch: DataFrame, epoch_id: int) -> None:
+        counts = batch.groupBy("payload").agg(
+            F.min("timestamp").alias("first_timestamp"), F.count(F.lit(1)).alias("copies")
+        ).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(copies_path))
+
+    copies_q = _writer(d.select("payload", "timestamp"), os.path.join(checkpoint, "copies"), trigger).foreachBatch(
+        write_copies).start()
+    return [first_q, copies_q]
+
+
+DEDUP_COLUMNS = ["id", "value", "input_time", "ip", "event_ms", "first_timestamp", "copies"]
+
+
+def read_streaming_dedup(spark, path: str) -> DataFrame:
+    """The de-duplicated readings: one row per payload with its first timestamp and copy count."""
+    first = spark.read.parquet(os.path.join(path, "first"))
+    copies = spark.read.parquet(os.path.join(path, "copies")).groupBy("payload").agg(
+        F.min("first_timestamp").alias("first_timestamp"), F.sum("copies").alias("copies")
     )
-    return _upsert_sink(per_payload, path, ["payload"], U.hash_bucket(["payload"], UPSERT_BUCKETS), checkpoint, trigger)
+    return first.join(copies, "payload").select(*DEDUP_COLUMNS)
 
 
 def streaming_range_alerts(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -320,7 +360,11 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("first_ms", T.LongType()),
     T.StructField("last_ms", T.LongType()),
     T.StructField("n", T.LongType()),
+    T.StructField("op", T.StringType()),
 ])
+# Session rows are bucketed by 30-day period of their start and a hash of the sensor.
+SESSION_PERIOD_MS = 30 * 86_400_000
+SESSION_ID_BUCKETS = 16
 _SESSION_STATE = T.StructType([
     T.StructField("first", T.ArrayType(T.LongType())),
     T.StructField("last", T.ArrayType(T.LongType())),
@@ -363,7 +407,19 @@ def _session_update(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
         first, last, n = [], [], []
     f, lst, cnt = merge_sessions(first, last, n, points)
     state.update((f.tolist(), lst.tolist(), cnt.tolist()))
-    yield pd.DataFrame({"id": [key[0]] * len(f), "first_ms": f, "last_ms": lst, "n": cnt})
+    # Emit only what changed: new or altered sessions, and deletions of sessions merged away.
+    old = set(zip(first, last, n))
+    new = set(zip(f.tolist(), lst.tolist(), cnt.tolist()))
+    new_starts = {s[0] for s in new}
+    puts = sorted(new - old)
+    dels = sorted(s[0] for s in old - new if s[0] not in new_starts)
+    yield pd.DataFrame({
+        "id": [key[0]] * (len(puts) + len(dels)),
+        "first_ms": [p[0] for p in puts] + dels,
+        "last_ms": [p[1] for p in puts] + [None] * len(dels),
+        "n": [p[2] for p in puts] + [None] * len(dels),
+        "op": ["put"] * len(puts) + ["del"] * len(dels),
+    })
 
 
 def _ship_by_value() -> None:
@@ -381,8 +437,9 @@ def sensor_sessions(messages: DataFrame, path: str, checkpoint: str, trigger: di
 
     Copies of a reading (same id and event time) are dropped by streaming
     de-duplication; per sensor, the state holds its sessions and each new
-    batch of points is merged in.  The sensor's full session list replaces its
-    rows in the result table.
+    batch of points is merged in.  Only changed sessions are emitted, with
+    deletions for sessions merged away, and the result table rewrites only
+    the (period, sensor-hash) buckets they fall in.
     """
     _ship_by_value()
     points = _timed(messages).select("id", "event_ms").dropDuplicates(["id", "event_ms"])
@@ -390,7 +447,10 @@ def sensor_sessions(messages: DataFrame, path: str, checkpoint: str, trigger: di
         _session_update, SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
+    bucket = (F.floor(F.col("first_ms") / F.lit(SESSION_PERIOD_MS)) * F.lit(SESSION_ID_BUCKETS)
+              + U.hash_bucket(["id"], SESSION_ID_BUCKETS)).cast("bigint")
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        U.upsert_replacing_keys(batch, path, ["id"], U.hash_bucket(["id"], UPSERT_BUCKETS))
+        U.apply_changes(batch, path, ["id", "first_ms"], bucket)
 
     return _writer(sessions, checkpoint, trigger, mode="update").foreachBatch(write).start()

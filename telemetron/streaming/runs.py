@@ -118,8 +118,10 @@ def run_latest_seen_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_streaming_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _keyed(spark, tables_dir, "streaming_dedup", J.streaming_dedup,
-                  ["id", "value", "input_time", "ip", "event_ms", "first_timestamp", "copies"])
+    work = work_dir(spark, "streaming_dedup")
+    path = os.path.join(work, "result")
+    _await(*J.streaming_dedup(_source(spark, tables_dir), path, os.path.join(work, "checkpoint"), DRAIN))
+    return J.read_streaming_dedup(spark, path)
 
 
 def run_sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ def test_running_stats_latest_and_dedup(spark, topic, scratch):
         feed(staged, source, pieces)
         drain(J.streaming_sensor_stats(read_messages_stream(spark, source), *outs["stats"], DRAIN),
               J.latest_seen_upsert(read_messages_stream(spark, source), *outs["latest"], DRAIN),
-              J.streaming_dedup(read_messages_stream(spark, source), *outs["dedup"], DRAIN))
+              *J.streaming_dedup(read_messages_stream(spark, source), *outs["dedup"], DRAIN))
     d = M.decode_gateway_messages(part, keep=("partition", "offset", "timestamp"))
     stats = d.groupBy("id").agg(F.count(F.lit(1)), F.max("value"), F.min("value"), F.avg("value"), F.max("event_ms"))
     assert_same_rows(rows(read_upserted(spark, outs["stats"][0], ["id", "n", "max", "min", "avg", "last_event_ms"])), rows(stats))
@@ -161,9 +161,10 @@ def test_running_stats_latest_and_dedup(spark, topic, scratch):
                                F.min("event_ms"), F.count(F.lit(1)))
     expected = best.select("id", "m.value", "m.input_time", "m.ip", "m.event_ms", "min(event_ms)", "count(1)")
     assert_same_rows(rows(read_upserted(spark, outs["latest"][0], ["id", "value", "input_time", "ip", "event_ms", "first_seen_ms", "readings"])), rows(expected))
-    dedup = read_upserted(spark, outs["dedup"][0], ["id", "copies"])
-    assert dedup.count() == M.decode_gateway_messages(part.withColumn("p", F.col("value")), keep=("p",)).select("p").distinct().count()
-    assert dedup.agg(F.sum("copies")).first()[0] == M.decode_gateway_messages(part).count()
+    dedup = J.read_streaming_dedup(spark, outs["dedup"][0])
+    per_payload = M.decode_gateway_messages(part.withColumn("p", F.col("value")), keep=("p", "timestamp")).groupBy("p").agg(
+        F.first("id"), F.first("value"), F.first("input_time"), F.first("ip"), F.first("event_ms"), F.min("timestamp"), F.count(F.lit(1)))
+    assert_same_rows(rows(dedup), rows(per_payload.drop("p")))
 
 
 def brute_sessions(pdf, gap=J.SESSION_GAP_MS):
@@ -201,6 +202,22 @@ def test_range_alerts_equal_batch_checks(spark, topic, scratch):
     assert got.select("partition", "offset").distinct().count() == got.count()
 
 
+def test_sessions_table_holds_no_stale_sessions(spark, scratch):
+    # Made-up readings of one sensor: two sessions that a late reading later bridges.
+    source, path, ckpt = (os.path.join(scratch, n) for n in ("s", "r", "c"))
+    def batch(i, times):
+        payloads = [f"T1,20,{t / 1000:.3f},ip".encode() for t in times]
+        df = spark.createDataFrame([(None, p, "t", 0, i * 100 + k, None, 0) for k, p in enumerate(payloads)], schemas.MESSAGES)
+        df.write.mode("append").parquet(source)
+    base = 1_700_000_000_000
+    batch(1, [base, base + 600_000, base + 3_600_000])
+    drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+    assert sorted(rows(read_upserted(spark, path, ["first_ms", "n"]))) == [(base, 2), (base + 3_600_000, 1)]
+    batch(2, [base + 1_800_000, base + 600_000])
+    drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+    assert rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])) == [("T1", base, base + 3_600_000, 4)]
+
+
 def test_merge_sessions_combines_intervals():
     f, last, n = J.merge_sessions([0, 10_000_000], [100, 10_000_100], [2, 2], [1_000_000, 5_000_000, 50])
     assert list(zip(f, last, n)) == [(0, 1_000_000, 4), (5_000_000, 5_000_000, 1), (10_000_000, 10_000_100, 2)]
