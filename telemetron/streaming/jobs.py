@@ -25,6 +25,7 @@ from telemetron.functions import timefmt as TF
 from telemetron.functions.avro import with_avro
 from telemetron.operators import messages as M
 from telemetron.sinks import upsert as U
+from telemetron.sinks.files import register_table
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
 SESSION_GAP_MS = 1_800_000
@@ -48,13 +49,14 @@ def batch_stamp() -> Column:
 # Table ingest ---------------------------------------------------------------
 
 def ingest_to_table(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, table_name: str | None = None) -> StreamingQuery:
     """Decode each micro-batch, stamp it with one batch_id and append it to the readings table.
 
     Messages that do not decode go to the quarantine table with their
     partition, offset, raw bytes and reason.  Both tables are partitioned by
     batch_id and written with dynamic partition overwrite, so a micro-batch
-    replayed after a failure replaces its own partition as a whole.
+    replayed after a failure replaces its own partition as a whole.  With
+    ``table_name`` the readings folder is also registered as that catalog table.
     """
     decoded = M.with_decoded(messages).withColumn("batch_id", batch_stamp())
 
@@ -71,6 +73,10 @@ def ingest_to_table(messages: DataFrame, table_path: str, quarantine_path: str,
             for df, path in ((good, table_path), (bad, quarantine_path)):
                 (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(path))
+            if table_name:
+                stamp = batch.select("batch_id").first()
+                if stamp is not None:
+                    register_table(batch.sparkSession, table_name, table_path, partition=("batch_id", stamp[0]))
         finally:
             batch.unpersist()
 
@@ -78,7 +84,7 @@ def ingest_to_table(messages: DataFrame, table_path: str, quarantine_path: str,
 
 
 def resume_ingest(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, table_name: str | None = None) -> StreamingQuery:
     """Restart a stopped ingest from its checkpoint.
 
     The checkpoint holds the source offsets and the committed micro-batches;
@@ -86,7 +92,7 @@ def resume_ingest(messages: DataFrame, table_path: str, quarantine_path: str, ch
     that was written but not committed is replayed with the same stamp, so
     its partition is replaced rather than doubled.
     """
-    return ingest_to_table(messages, table_path, quarantine_path, checkpoint, trigger)
+    return ingest_to_table(messages, table_path, quarantine_path, checkpoint, trigger, table_name)
 
 
 # Archives -------------------------------------------------------------------

@@ -222,3 +222,15 @@ def test_merge_sessions_combines_intervals():
     f, last, n = J.merge_sessions([0, 10_000_000], [100, 10_000_100], [2, 2], [1_000_000, 5_000_000, 50])
     assert list(zip(f, last, n)) == [(0, 1_000_000, 4), (5_000_000, 5_000_000, 1), (10_000_000, 10_000_100, 2)]
     assert isinstance(pd.DataFrame({"a": f}), pd.DataFrame)
+
+
+def test_ingest_registers_a_catalog_table(spark, topic, scratch):
+    part, staged = topic
+    source = os.path.join(scratch, "source")
+    feed(staged, source, [0, 1, 2, 3])
+    drain(J.ingest_to_table(read_messages_stream(spark, source), os.path.join(scratch, "t"), os.path.join(scratch, "q"),
+                            os.path.join(scratch, "c"), DRAIN, table_name="sensors_ingested"))
+    from telemetron.sources.tables import read_catalog_table
+    table = read_catalog_table(spark, "sensors_ingested")
+    assert table.count() == M.decode_gateway_messages(part).count()
+    assert "batch_id" in table.columns
