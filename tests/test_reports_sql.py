@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetron.plans import anomalies, checks, dictionaries, rollup
+from telemetron.plans import anomalies, checks, dictionaries, rollup, topic_reports as T
 from telemetron.plans import readings_reports as R
 from tests.helpers import assert_same_rows, duck, rows
 
@@ -39,6 +39,16 @@ CASES = {
     "csv_summary": (rollup.run_csv_summary, rollup.CSV_SUMMARY_SQL),
     "stats_by_kind_season": (R.run_stats_by_kind_season, R.STATS_BY_KIND_SEASON_SQL),
     "range_violation_report": (checks.run_range_violation_report, checks.RANGE_VIOLATION_REPORT_SQL),
+    "decode_readings": (T.run_decode_readings, T.DECODE_READINGS_SQL),
+    "decode_gateway_messages": (T.run_decode_gateway_messages, T.DECODE_GATEWAY_MESSAGES_SQL),
+    "stamp_ingest_time": (T.run_stamp_ingest_time, T.STAMP_INGEST_TIME_SQL),
+    "ingest_lag_stats": (T.run_ingest_lag_stats, T.INGEST_LAG_STATS_SQL),
+    "late_readings": (T.run_late_readings, T.LATE_READINGS_SQL),
+    "future_dated_readings": (T.run_future_dated_readings, T.FUTURE_DATED_READINGS_SQL),
+    "hot_sensors_topk": (T.run_hot_sensors_topk, T.HOT_SENSORS_TOPK_SQL),
+    "approx_distinct_sensors_daily": (T.run_approx_distinct_sensors_daily, T.APPROX_DISTINCT_SENSORS_DAILY_SQL),
+    "message_format_census": (T.run_message_format_census, T.MESSAGE_FORMAT_CENSUS_SQL),
+    "archive_bucket_counts": (T.run_archive_bucket_counts, T.ARCHIVE_BUCKET_COUNTS_SQL),
 }
 
 
@@ -50,5 +60,11 @@ def test_report_matches_sql(spark, request, name, folder):
     assert_same_rows(rows(run(spark, tables)), duck(tables).execute(sql).fetchall())
 
 
+def test_quarantine_matches_sql(spark, sf001):
+    from telemetron.operators import messages as M
+    got = M.quarantine_bad_messages(spark.read.parquet(f"{sf001}/messages.parquet"))
+    assert_same_rows(rows(got), duck(sf001).execute(T.QUARANTINE_BAD_MESSAGES_SQL).fetchall())
+
+
 def test_sensor_stats_matches_sql(spark, sf001):
     assert_same_rows(rows(rollup.run_sensor_stats(spark, sf001)), duck(sf001).execute(R.SENSOR_STATS_SQL).fetchall())
