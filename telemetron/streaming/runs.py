@@ -133,3 +133,65 @@ def run_streaming_range_alerts(spark: SparkSession, tables_dir: str) -> DataFram
     path = os.path.join(work, "alerts")
     _await(J.streaming_range_alerts(_source(spark, tables_dir), path, os.path.join(work, "checkpoint"), DRAIN))
     return spark.read.parquet(path)
+
+
+# SQL statements of the final results, for testing -------------------------------
+
+def _sql_statements():
+    from telemetron.plans.checks import KIND_SQL, NAN_SQL, SEASON_SQL, _RANGES_SQL
+    from telemetron.plans.topic_reports import decoded_messages_sql
+
+    decoded = f"(SELECT * FROM ({decoded_messages_sql()}) WHERE reason IS NULL)"
+    hour = "strftime(epoch_ms({ms}), '%Y-%m-%d-%H')"
+    archive = f"""
+SELECT id, value, input_time, ip, arrival_ms AS time_bucket, {hour.format(ms="arrival_ms")} AS dateid,
+       arrival_ms // 60000 AS batchId FROM {decoded}"""
+    stats = "count(*) AS n, max(value) AS max, min(value) AS min, avg(value) AS avg"
+    return {
+        "archive_stream": archive,
+        "split_stream": f"SELECT *, CASE WHEN contains(id, 'T') THEN 'temperature' ELSE 'rest' END AS route FROM ({archive})",
+        "hourly_sensor_stats": f"""
+SELECT epoch_ms(event_ms // 3600000 * 3600000) AS window_start, id, {stats}
+FROM {decoded} WHERE event_ms IS NOT NULL GROUP BY 1, 2""",
+        "sliding_sensor_stats": f"""
+SELECT epoch_ms((event_ms // 900000 - k) * 900000) AS window_start, id, {stats}
+FROM (SELECT *, unnest([0, 1, 2, 3]) AS k FROM {decoded} WHERE event_ms IS NOT NULL) GROUP BY 1, 2""",
+        "sensor_sessions": f"""
+WITH p AS (SELECT DISTINCT id, event_ms FROM {decoded} WHERE event_ms IS NOT NULL),
+     g AS (SELECT *, CASE WHEN lag(event_ms) OVER w IS NULL OR event_ms - lag(event_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS st
+           FROM p WINDOW w AS (PARTITION BY id ORDER BY event_ms)),
+     r AS (SELECT *, sum(st) OVER (PARTITION BY id ORDER BY event_ms) AS sid FROM g)
+SELECT id, min(event_ms) AS first_ms, max(event_ms) AS last_ms, count(*) AS n FROM r GROUP BY id, sid""",
+        "streaming_dedup": f"""
+SELECT any_value(id) AS id, any_value(value) AS value, any_value(input_time) AS input_time, any_value(ip) AS ip,
+       any_value(event_ms) AS event_ms, min("timestamp") AS first_timestamp, count(*) AS copies
+FROM {decoded} GROUP BY raw""",
+        "streaming_sensor_stats": f"SELECT id, {stats}, max(event_ms) AS last_event_ms FROM {decoded} GROUP BY id",
+        "latest_seen_upsert": f"""
+SELECT id, value, input_time, ip, event_ms, first_seen_ms, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ms DESC, "timestamp" DESC, partition DESC, "offset" DESC) AS rn,
+         min(event_ms) OVER (PARTITION BY id) AS first_seen_ms, count(*) OVER (PARTITION BY id) AS readings
+  FROM {decoded} WHERE event_ms IS NOT NULL) WHERE rn = 1""",
+        "streaming_range_alerts": f"""
+WITH d AS (SELECT *, {KIND_SQL} AS kind, {SEASON_SQL} AS season
+           FROM (SELECT *, month(epoch_ms(event_ms)) AS m FROM {decoded})),
+     c AS (SELECT d.partition, d."offset", d.id, d.value, d.event_ms, d.kind, d.season,
+                  CAST(r.lo AS DOUBLE) AS lo, CAST(r.hi AS DOUBLE) AS hi,
+                  CASE WHEN {NAN_SQL.format(v="d.value")} THEN false
+                       ELSE d.value >= r.lo AND (CASE WHEN r.hi_inclusive THEN d.value <= r.hi ELSE d.value < r.hi END) END AS in_range,
+                  CASE WHEN {NAN_SQL.format(v="d.value")} THEN false ELSE round_even(d.value, r.decimals) = d.value END AS on_grid
+           FROM d JOIN {_RANGES_SQL} ON d.kind = r.kind AND d.season = r.season)
+SELECT * FROM c WHERE NOT in_range OR NOT on_grid""",
+    }
+
+
+_SQL = _sql_statements()
+ARCHIVE_STREAM_SQL = _SQL["archive_stream"]
+SPLIT_STREAM_SQL = _SQL["split_stream"]
+HOURLY_SENSOR_STATS_SQL = _SQL["hourly_sensor_stats"]
+SLIDING_SENSOR_STATS_SQL = _SQL["sliding_sensor_stats"]
+SENSOR_SESSIONS_SQL = _SQL["sensor_sessions"]
+STREAMING_DEDUP_SQL = _SQL["streaming_dedup"]
+STREAMING_SENSOR_STATS_SQL = _SQL["streaming_sensor_stats"]
+LATEST_SEEN_UPSERT_SQL = _SQL["latest_seen_upsert"]
+STREAMING_RANGE_ALERTS_SQL = _SQL["streaming_range_alerts"]
