@@ -181,3 +181,70 @@ def gateway_topic_reconciliation(lines: DataFrame, messages: DataFrame, line_col
 
 def run_gateway_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gateway_topic_reconciliation(read_table(spark, tables_dir, "access_log"), read_table(spark, tables_dir, "messages"))
+
+
+# SQL statements of the same results, for testing -------------------------------
+
+# Access-log lines parsed in SQL with the same pattern (RE2 syntax is compatible).
+ACCESS_LOG_REQUESTS_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(value, '^(\S+) - (.*?) \[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*?)" "(.*)"$',
+                        ['addr', 'usr', 'd', 'mon', 'y', 'h', 'mi', 's', 'sg', 'oh', 'om', 'req', 'st', 'b', 'ref', 'agent', 'fwd']) AS g
+  FROM access_log WHERE regexp_matches(value, '^(\S+) - (.*?) \[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*?)" "(.*)"$')),
+t AS (
+  SELECT g, try(make_timestamp(CAST(g.y AS BIGINT), list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], g.mon),
+                               CAST(g.d AS BIGINT), CAST(g.h AS BIGINT), CAST(g.mi AS BIGINT), CAST(g.s AS DOUBLE))) AS local_ts,
+         string_split(g.req, ' ') AS parts
+  FROM m)
+SELECT g.addr AS remote_addr,
+       CAST(epoch(local_ts) - (CASE WHEN g.sg = '-' THEN -1 ELSE 1 END) * (CAST(g.oh AS INT) * 3600 + CAST(g.om AS INT) * 60) AS DECIMAL(16,3)) AS start_time,
+       CASE WHEN len(parts) = 3 THEN parts[1] END AS method, CASE WHEN len(parts) = 3 THEN parts[2] END AS uri,
+       CASE WHEN len(parts) = 3 THEN parts[3] END AS protocol,
+       TRY_CAST(g.st AS INTEGER) AS status, TRY_CAST(g.b AS BIGINT) AS body_bytes, nullif(g.ref, '-') AS referer,
+       g.agent AS user_agent, nullif(g.fwd, '-') AS forwarded_for
+FROM t WHERE local_ts IS NOT NULL
+"""
+
+ACCESS_LOG_TO_REQUESTS_SQL = ACCESS_LOG_REQUESTS_SQL
+
+GATEWAY_STATUS_SUMMARY_SQL = f"""
+SELECT to_timestamp(CAST(floor(start_time / 3600) * 3600 AS BIGINT)) AS hour, status, count(*) AS requests,
+       sum(body_bytes) AS bytes, count(*) FILTER (WHERE starts_with(uri, '/metrics')) AS metrics
+FROM ({ACCESS_LOG_REQUESTS_SQL}) GROUP BY 1, 2
+"""
+
+CLIENT_REQUEST_RATE_SQL = """
+WITH pm AS (SELECT remote_addr, CAST(floor(start_time / 60) * 60 AS BIGINT) AS minute, count(*) AS c
+            FROM requests WHERE remote_addr IS NOT NULL GROUP BY 1, 2)
+SELECT remote_addr, sum(c) AS total, max(c) AS peak, arg_min(minute, (-c, minute)) AS peak_minute FROM pm GROUP BY 1
+"""
+
+# Query arguments of a request uri, in SQL: the first name=value whose name matches case-insensitively.
+_ARG_SQL = """list_filter(string_split(CASE WHEN instr(uri, '?') > 0 THEN substr(uri, instr(uri, '?') + 1) END, '&'),
+                          lambda x: contains(x, '=') AND lower(split_part(x, '=', 1)) = '{name}')"""
+
+METRICS_REQUEST_FAILURES_SQL = f"""
+WITH r AS (SELECT *, {_ARG_SQL.format(name='device')} AS dev, {_ARG_SQL.format(name='metrics')} AS met
+           FROM requests WHERE starts_with(uri, '/metrics')),
+c AS (SELECT CAST(epoch_ms(CAST(floor(start_time * 1000) AS BIGINT)) AS DATE) AS day,
+             CASE WHEN instr(uri, '?') = 0 THEN 'no_query' WHEN len(dev) = 0 THEN 'no_device'
+                  WHEN len(met) = 0 THEN 'no_metrics' WHEN remote_addr IS NULL THEN 'no_address' END AS cause
+      FROM r)
+SELECT day, cause, count(*) AS n FROM c WHERE cause IS NOT NULL GROUP BY 1, 2
+"""
+
+ACCESS_LOG_BACKFILL_SQL = f"""
+WITH r AS (SELECT *, {_ARG_SQL.format(name='device')} AS dev, {_ARG_SQL.format(name='metrics')} AS met
+           FROM ({ACCESS_LOG_REQUESTS_SQL}) WHERE starts_with(uri, '/metrics')),
+msg AS (SELECT 'id=' || substr(dev[1], 8) || ',value=' || substr(met[1], 9) || ',time=' || CAST(start_time AS VARCHAR)
+               || ',ip=' || remote_addr AS message
+        FROM r WHERE len(dev) > 0 AND len(met) > 0 AND remote_addr IS NOT NULL),
+f AS (SELECT string_split(regexp_replace(message, ',+$', ''), ',') AS f FROM msg),
+l AS (SELECT substr(f[1], 4) AS id, substr(f[2], 7) AS value_t, substr(f[3], 6) AS time_t, substr(f[4], 4) AS ip
+      FROM f WHERE len(f) >= 4 AND starts_with(f[1], 'id=') AND starts_with(f[2], 'value=')
+        AND starts_with(f[3], 'time=') AND starts_with(f[4], 'ip='))
+SELECT id, CAST(regexp_replace(value_t, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS value, replace(time_t, '.', '') AS input_time, ip,
+       CASE WHEN regexp_full_match(time_t, '[0-9]+(\\.[0-9]+)?')
+            THEN CAST(split_part(time_t, '.', 1) AS BIGINT) * 1000 + CAST(rpad(substr(split_part(time_t, '.', 2), 1, 3), 3, '0') AS BIGINT) END AS event_ms
+FROM l WHERE regexp_full_match(value_t, '\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\\s*')
+"""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from telemetron.plans import anomalies, checks, dictionaries, rollup, topic_reports as T
+from telemetron.plans import anomalies, checks, dictionaries, gateway, rollup
+from telemetron.plans import topic_reports as T
 from telemetron.plans import readings_reports as R
 from tests.helpers import assert_same_rows, duck, rows
 
@@ -49,6 +50,12 @@ CASES = {
     "approx_distinct_sensors_daily": (T.run_approx_distinct_sensors_daily, T.APPROX_DISTINCT_SENSORS_DAILY_SQL),
     "message_format_census": (T.run_message_format_census, T.MESSAGE_FORMAT_CENSUS_SQL),
     "archive_bucket_counts": (T.run_archive_bucket_counts, T.ARCHIVE_BUCKET_COUNTS_SQL),
+    "heavy_hitter_sensors": (T.run_heavy_hitter_sensors, T.HEAVY_HITTER_SENSORS_SQL),
+    "access_log_to_requests": (gateway.run_access_log_to_requests, gateway.ACCESS_LOG_TO_REQUESTS_SQL),
+    "gateway_status_summary": (gateway.run_gateway_status_summary, gateway.GATEWAY_STATUS_SUMMARY_SQL),
+    "client_request_rate": (gateway.run_client_request_rate, gateway.CLIENT_REQUEST_RATE_SQL),
+    "metrics_request_failures": (gateway.run_metrics_request_failures, gateway.METRICS_REQUEST_FAILURES_SQL),
+    "access_log_backfill": (gateway.run_access_log_backfill, gateway.ACCESS_LOG_BACKFILL_SQL),
 }
 
 
@@ -66,5 +73,10 @@ def test_quarantine_matches_sql(spark, sf001):
     assert_same_rows(rows(got), duck(sf001).execute(T.QUARANTINE_BAD_MESSAGES_SQL).fetchall())
 
 
+def test_dedupe_matches_sql(spark, sf001):
+    got = T.dedupe_messages(spark.read.parquet(f"{sf001}/messages.parquet"))
+    assert_same_rows(rows(got), duck(sf001).execute(T.DEDUPE_MESSAGES_SQL).fetchall())
+
+
 def test_sensor_stats_matches_sql(spark, sf001):
     assert_same_rows(rows(rollup.run_sensor_stats(spark, sf001)), duck(sf001).execute(R.SENSOR_STATS_SQL).fetchall())

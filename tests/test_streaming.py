@@ -234,3 +234,15 @@ def test_ingest_registers_a_catalog_table(spark, topic, scratch):
     table = read_catalog_table(spark, "sensors_ingested")
     assert table.count() == M.decode_gateway_messages(part).count()
     assert "batch_id" in table.columns
+
+
+def test_drained_results_match_sql(spark, sf0001):
+    from telemetron.streaming import runs
+    from tests.helpers import duck
+
+    for run, sql in ((runs.run_hourly_sensor_stats, runs.HOURLY_SENSOR_STATS_SQL),
+                     (runs.run_sensor_sessions, runs.SENSOR_SESSIONS_SQL),
+                     (runs.run_streaming_dedup, runs.STREAMING_DEDUP_SQL),
+                     (runs.run_latest_seen_upsert, runs.LATEST_SEEN_UPSERT_SQL),
+                     (runs.run_streaming_range_alerts, runs.STREAMING_RANGE_ALERTS_SQL)):
+        assert_same_rows(rows(run(spark, sf0001)), duck(sf0001).execute(sql).fetchall())
