@@ -177,6 +177,18 @@ def run_read_csv_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_text.parse_lenient(read_lines(spark, tables_dir, "replay_csv"))
 
 
+def run_assign_time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamped readings with their archive directory: UTC hour label and epoch minute."""
+    from telemetron.operators.messages import assign_time_buckets
+    return assign_time_buckets(_stamped(spark, tables_dir))
+
+
+def run_route_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reading labelled with its branch, temperature or rest."""
+    from telemetron.operators.messages import route_readings
+    return route_readings(read_table(spark, tables_dir, "sensors"))
+
+
 def run_sensor_stats_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sensor_stats_last_seen(_stamped(spark, tables_dir))
 
@@ -256,3 +268,12 @@ _LENIENT_SQL = r"""(SELECT f[1] AS id, TRY_CAST(nullif(f[2], '') AS DOUBLE) AS v
 READ_CSV_LENIENT_SQL = f"SELECT * FROM {_LENIENT_SQL}"
 
 CSV_SUMMARY_SQL = f"SELECT id, min(value) AS min, max(value) AS max, avg(value) AS avg FROM {_LENIENT_SQL} GROUP BY id"
+
+ASSIGN_TIME_BUCKETS_SQL = f"""
+SELECT *, strftime(epoch_ms(time_bucket), '%Y-%m-%d-%H') AS dateid, time_bucket // 60000 AS batchId FROM {_STAMPED_SQL}
+"""
+
+ROUTE_READINGS_SQL = """
+SELECT id, value, input_time, ip, batch_id, CASE WHEN contains(id, 'T') THEN 'temperature' ELSE 'rest' END AS route
+FROM sensors
+"""
