@@ -51,6 +51,28 @@ FROM g GROUP BY id
 """
 
 
+_NAN = "(lower(CAST({v} AS VARCHAR)) IN ('nan', '-nan'))"
+_ORDERED_SQL = f"""
+WITH t AS (SELECT *, {_EVENT_MS} AS ms FROM (SELECT DISTINCT id, value, input_time, ip, batch_id FROM sensors)),
+     o AS (SELECT *, lag(value) OVER (PARTITION BY id ORDER BY ms, batch_id, value) AS pv FROM t WHERE ms IS NOT NULL)
+"""
+
+STUCK_SENSORS_SQL = _ORDERED_SQL + """,
+     r AS (SELECT *, sum(CASE WHEN pv IS NULL OR NOT (value = pv) THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY id ORDER BY ms, batch_id, value ROWS UNBOUNDED PRECEDING) AS run FROM o)
+SELECT id, any_value(value) AS value, count(*) AS run_length, min(ms) AS first_ms, max(ms) AS last_ms
+FROM r GROUP BY id, run HAVING count(*) >= 5
+"""
+
+SPIKE_DETECTION_SQL = _ORDERED_SQL + f""",
+     k AS (SELECT *, CASE WHEN regexp_full_match(id, '[TEH][0-9]+') AND TRY_CAST(substr(id, 2) AS BIGINT) IS NOT NULL
+                          THEN CASE substr(id, 1, 1) WHEN 'T' THEN {JUMP_LIMITS['temperature']} WHEN 'E' THEN {JUMP_LIMITS['emission']}
+                               ELSE {JUMP_LIMITS['humidity']} END END AS lim FROM o)
+SELECT id, ms AS event_ms, value, pv AS previous, value - pv AS delta FROM k
+WHERE lim IS NOT NULL AND pv IS NOT NULL AND NOT {_NAN.format(v="value")} AND NOT {_NAN.format(v="pv")} AND abs(value - pv) > lim
+"""
+
+
 def _timed_unique(readings: DataFrame) -> DataFrame:
     """Distinct readings with an event time, plus their hourly chunk."""
     timed = with_event_ms(readings.dropDuplicates()).where(F.col("event_ms").isNotNull())

@@ -29,6 +29,8 @@ CASES = {
     "zscore_anomalies": (anomalies.run_zscore_anomalies, anomalies.ZSCORE_ANOMALIES_SQL),
     "sensor_trend_fit": (anomalies.run_sensor_trend_fit, anomalies.SENSOR_TREND_FIT_SQL),
     "sensor_silence": (anomalies.run_sensor_silence, anomalies.SENSOR_SILENCE_SQL),
+    "stuck_sensors": (anomalies.run_stuck_sensors, anomalies.STUCK_SENSORS_SQL),
+    "spike_detection": (anomalies.run_spike_detection, anomalies.SPIKE_DETECTION_SQL),
     "high_water_mark": (rollup.run_high_water_mark, rollup.HIGH_WATER_MARK_SQL),
     "select_new_batches": (rollup.run_select_new_batches, rollup.SELECT_NEW_BATCHES_SQL),
     "enrich_stats": (rollup.run_enrich_stats, rollup.ENRICH_STATS_SQL),
