@@ -9,6 +9,16 @@ from telemetron.operators.graph import connected_components
 from telemetron.sources.tables import read_table
 
 
+# Reachability between sensors through shared addresses, as a recursive SQL statement (for testing).
+SHARED_ADDRESS_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT id, ip FROM sensors WHERE id IS NOT NULL AND ip IS NOT NULL),
+     pairs AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM e a JOIN e b ON a.ip = b.ip),
+     reach(src, dst) AS (SELECT src, dst FROM pairs UNION SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src)
+SELECT r.src AS id, min(r.dst) AS group_id, count(DISTINCT r.dst) AS group_size, count(DISTINCT e.ip) AS addresses
+FROM reach r JOIN e ON e.id = r.dst GROUP BY r.src
+"""
+
+
 def shared_address_groups(readings: DataFrame) -> DataFrame:
     """Groups of sensors linked through shared client addresses (connected components).
 

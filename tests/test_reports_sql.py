@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetron.plans import anomalies, checks, dictionaries, gateway, rollup
+from telemetron.plans import addresses, anomalies, checks, dictionaries, gateway, rollup
 from telemetron.plans import topic_reports as T
 from telemetron.plans import readings_reports as R
 from tests.helpers import assert_same_rows, duck, rows
@@ -30,6 +30,7 @@ CASES = {
     "sensor_trend_fit": (anomalies.run_sensor_trend_fit, anomalies.SENSOR_TREND_FIT_SQL),
     "sensor_silence": (anomalies.run_sensor_silence, anomalies.SENSOR_SILENCE_SQL),
     "stuck_sensors": (anomalies.run_stuck_sensors, anomalies.STUCK_SENSORS_SQL),
+    "shared_address_groups": (addresses.run_shared_address_groups, addresses.SHARED_ADDRESS_GROUPS_SQL),
     "spike_detection": (anomalies.run_spike_detection, anomalies.SPIKE_DETECTION_SQL),
     "high_water_mark": (rollup.run_high_water_mark, rollup.HIGH_WATER_MARK_SQL),
     "select_new_batches": (rollup.run_select_new_batches, rollup.SELECT_NEW_BATCHES_SQL),
