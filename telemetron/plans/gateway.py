@@ -248,3 +248,14 @@ SELECT id, CAST(regexp_replace(value_t, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS va
             THEN CAST(split_part(time_t, '.', 1) AS BIGINT) * 1000 + CAST(rpad(substr(split_part(time_t, '.', 2), 1, 3), 3, '0') AS BIGINT) END AS event_ms
 FROM l WHERE regexp_full_match(value_t, '\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\\s*')
 """
+
+GATEWAY_TO_MESSAGES_SQL = f"""
+WITH r AS (SELECT *, {_ARG_SQL.format(name='device')} AS dev, {_ARG_SQL.format(name='metrics')} AS met FROM requests
+           WHERE starts_with(uri, '/metrics')),
+a AS (SELECT substr(dev[1], 8) AS device, substr(met[1], 9) AS metrics, CAST(start_time AS VARCHAR) AS t, remote_addr
+      FROM r WHERE len(dev) > 0 AND len(met) > 0 AND remote_addr IS NOT NULL)
+SELECT device AS id, 'id=' || device || ',value=' || metrics || ',time=' || t || ',ip=' || remote_addr AS message,
+       '{{"id":' || to_json(device) || ',"value":' || to_json(metrics) || ',"ip":' || to_json(remote_addr)
+       || ',"time":' || t || '}}' AS json_message
+FROM a
+"""

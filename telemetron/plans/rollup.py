@@ -88,16 +88,18 @@ def rollup_catch_up(spark: SparkSession, readings: DataFrame, history_path: str,
     appended_marks: list[int] = []
     with ExclusiveLock(spark, history_path.rstrip("/") + ".lock"):
         new = S.mark_value(readings)
-        while True:
-            old = S.mark_value(_read_history(spark, history_path))
-            if new <= old:
-                break
+        old = S.mark_value(_read_history(spark, history_path))
+        while new > old:
             bound = _next_bound(readings, old, new)
             rows = rollup_increment(readings, sensor_data, sensor_location, old, bound)
             append_table(rows, history_path, HISTORY_COLUMNS)
-            if S.mark_value(_read_history(spark, history_path)) <= old:
+            # The history's mark is now the bound if this run appended anything
+            # (checked with a pushed-down filter rather than a full scan).
+            stamped = spark.read.schema(schemas.AGGREGATION).parquet(history_path).where(F.col("batch_id") == F.lit(bound))
+            if stamped.isEmpty():
                 break
             appended_marks.append(bound)
+            old = bound
     if not appended_marks:
         return spark.createDataFrame([], schemas.AGGREGATION)
     history = spark.read.schema(schemas.AGGREGATION).parquet(history_path)
