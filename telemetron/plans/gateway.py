@@ -259,3 +259,27 @@ SELECT device AS id, 'id=' || device || ',value=' || metrics || ',time=' || t ||
        || ',"time":' || t || '}}' AS json_message
 FROM a
 """
+
+
+def _reconciliation_sql() -> str:
+    from telemetron.plans.topic_reports import decoded_messages_sql
+
+    number = r"\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*"
+    return f"""
+WITH r AS (SELECT *, {_ARG_SQL.format(name='device')} AS dev, {_ARG_SQL.format(name='metrics')} AS met
+           FROM ({ACCESS_LOG_REQUESTS_SQL}) WHERE starts_with(uri, '/metrics') AND status = 200),
+req AS (SELECT substr(dev[1], 8) AS id, CAST(floor(start_time) AS BIGINT) AS sec,
+               CAST(regexp_replace(substr(met[1], 9), '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS v
+        FROM r WHERE len(dev) > 0 AND len(met) > 0 AND regexp_full_match(substr(met[1], 9), '{number}')),
+rk AS (SELECT id, sec, v, count(*) AS r FROM req GROUP BY id, sec, v),
+mk AS (SELECT id, event_ms // 1000 AS sec, value AS v, count(*) AS m
+       FROM ({decoded_messages_sql()}) WHERE reason IS NULL AND event_ms IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT coalesce(rk.sec, mk.sec) AS sec, coalesce(rk.r, 0) AS r, coalesce(mk.m, 0) AS m
+      FROM rk FULL OUTER JOIN mk ON rk.id = mk.id AND rk.sec = mk.sec AND rk.v = mk.v)
+SELECT CAST(epoch_ms(sec * 1000) AS DATE) AS day, sum(r) AS requests, sum(m) AS messages, sum(least(r, m)) AS matched,
+       sum(r - least(r, m)) AS request_only, sum(m - least(r, m)) AS message_only
+FROM b GROUP BY 1
+"""
+
+
+GATEWAY_TOPIC_RECONCILIATION_SQL = _reconciliation_sql()

@@ -61,6 +61,7 @@ CASES = {
     "client_request_rate": (gateway.run_client_request_rate, gateway.CLIENT_REQUEST_RATE_SQL),
     "metrics_request_failures": (gateway.run_metrics_request_failures, gateway.METRICS_REQUEST_FAILURES_SQL),
     "access_log_backfill": (gateway.run_access_log_backfill, gateway.ACCESS_LOG_BACKFILL_SQL),
+    "gateway_topic_reconciliation": (gateway.run_gateway_topic_reconciliation, gateway.GATEWAY_TOPIC_RECONCILIATION_SQL),
 }
 
 
@@ -78,6 +79,11 @@ def test_quarantine_matches_sql(spark, sf001):
     assert_same_rows(rows(got), duck(sf001).execute(T.QUARANTINE_BAD_MESSAGES_SQL).fetchall())
 
 
+def test_gateway_messages_match_sql(spark, sf001):
+    got = gateway.requests_to_messages(spark.read.parquet(f"{sf001}/requests.parquet"))
+    assert_same_rows(rows(got), duck(sf001).execute(gateway.GATEWAY_TO_MESSAGES_SQL).fetchall())
+
+
 def test_dedupe_matches_sql(spark, sf001):
     got = T.dedupe_messages(spark.read.parquet(f"{sf001}/messages.parquet"))
     assert_same_rows(rows(got), duck(sf001).execute(T.DEDUPE_MESSAGES_SQL).fetchall())
