@@ -78,7 +78,9 @@ def run_archive_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive, topic = os.path.join(work, "archive"), os.path.join(work, "topic")
     _await(*J.archive_and_publish(_source(spark, tables_dir), archive, topic, os.path.join(work, "checkpoint"), DRAIN))
     rows = read_archive(spark, archive, "json").select("id", "value", "input_time", "ip", "time_bucket")
-    return with_avro(rows)
+    # The archive holds one small file per minute directory; merge the read
+    # splits so the Arrow encoder runs in a bounded number of Python tasks.
+    return with_avro(rows.coalesce(J.writer_tasks(rows)))
 
 
 def run_replay_to_csv(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
