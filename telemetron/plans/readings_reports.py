@@ -93,6 +93,17 @@ SELECT id, value, input_time, ip, batch_id, ms AS event_ms FROM (
 """
 
 
+# Sensors report every five seconds, so a UTC day has 17,280 reporting slots.
+REPORT_PERIOD_MS = 5_000
+SLOTS_PER_DAY = 86_400_000 // REPORT_PERIOD_MS
+
+SENSOR_UPTIME_SQL = f"""
+SELECT CAST(epoch_ms(ms) AS DATE) AS day, id, count(*) AS readings, count(DISTINCT ms // {REPORT_PERIOD_MS}) AS slots,
+       count(DISTINCT ms // {REPORT_PERIOD_MS}) / {SLOTS_PER_DAY}.0 AS uptime
+FROM (SELECT *, {EVENT_MS_SQL} AS ms FROM sensors) WHERE ms IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def _sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensors")
 
@@ -239,6 +250,20 @@ def latest_reading_per_sensor(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_uptime(readings: DataFrame, period_ms: int = REPORT_PERIOD_MS) -> DataFrame:
+    """Per UTC day and sensor: readings, reporting slots with at least one reading, and their share of the day's slots.
+
+    Distinct slots are counted with a two-level aggregate (day, sensor, slot
+    first), so a hot sensor is reduced map-side like any other.
+    """
+    timed = with_event_ms(readings).where(F.col("event_ms").isNotNull())
+    slots = timed.groupBy(
+        TF.utc_date(F.col("event_ms")).alias("day"), "id", F.floor(F.col("event_ms") / F.lit(period_ms)).alias("slot")
+    ).agg(F.count(F.lit(1)).alias("c"))
+    per_day = slots.groupBy("day", "id").agg(F.sum("c").alias("readings"), F.count(F.lit(1)).alias("slots"))
+    return per_day.withColumn("uptime", F.col("slots") / F.lit(float(86_400_000 // period_ms)))
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 def run_client_address_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,3 +310,7 @@ def run_latest_reading_per_sensor(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_checked_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked_readings(_sensors(spark, tables_dir))
+
+
+def run_sensor_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensor_uptime(_sensors(spark, tables_dir))

@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows, duck, rows
 
 CASES = {
     "client_address_stats": (R.run_client_address_stats, R.CLIENT_ADDRESS_STATS_SQL),
+    "sensor_uptime": (R.run_sensor_uptime, R.SENSOR_UPTIME_SQL),
     "sensor_address_changes": (R.run_sensor_address_changes, R.SENSOR_ADDRESS_CHANGES_SQL),
     "per_batch_stats": (R.run_per_batch_stats, R.PER_BATCH_STATS_SQL),
     "daily_sensor_stats": (R.run_daily_sensor_stats, R.DAILY_SENSOR_STATS_SQL),
