@@ -115,10 +115,16 @@ def stamp_batch(df: DataFrame, batch_id, column: str = "batch_id") -> DataFrame:
     return df.withColumn(column, value)
 
 
-def assign_time_buckets(df: DataFrame, millis: str = "time_bucket") -> DataFrame:
-    """Adds the archive directory columns from one ms stamp: ``dateid`` (UTC hour) and ``batchId`` (epoch minute)."""
+def assign_time_buckets(df: DataFrame, millis: str = "time_bucket", tz: str = "UTC") -> DataFrame:
+    """Adds the archive directory columns from one ms stamp: ``dateid`` and ``batchId``.
+
+    ``dateid`` is the hour of the stamp (``yyyy-MM-dd-HH``) in time zone
+    ``tz`` (UTC by default) and ``batchId`` the epoch minute.  Both come from
+    the same column, so a minute always lies within its hour directory.
+    """
     ms = F.col(millis)
-    return df.withColumn("dateid", TF.utc_hour_label(ms)).withColumn("batchId", TF.epoch_minute(ms))
+    local = TF.utc_ntz(ms) if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), TF.utc_ntz(ms))
+    return df.withColumn("dateid", F.date_format(local, "yyyy-MM-dd-HH")).withColumn("batchId", TF.epoch_minute(ms))
 
 
 def route_readings(df: DataFrame) -> DataFrame:

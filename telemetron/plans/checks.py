@@ -108,11 +108,45 @@ def tag_season(readings: DataFrame) -> DataFrame:
     return tagged.select("id", "value", "input_time", "batch_id", "month", "season")
 
 
-def check_ranges(readings: DataFrame) -> DataFrame:
-    """Every reading with kind, season, its comfort range and in-range / on-grid flags."""
-    return checked_readings(readings).select(
-        "id", "value", "batch_id", "kind", "season", "lo", "hi", "in_range", "on_grid"
-    )
+# A ranges table is broadcast only up to this many rows; larger ones are joined with a shuffle.
+RANGES_BROADCAST_ROWS = 10_000
+
+
+def check_ranges(readings: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Every reading with kind, season, its comfort range and in-range / on-grid flags.
+
+    By default the built-in comfort ranges are used (as expressions).  A
+    ``ranges`` table (kind, season, lo, hi, hi_inclusive, decimals) replaces
+    them; it is broadcast when its row count is within
+    ``RANGES_BROADCAST_ROWS`` and shuffle-joined otherwise.
+    """
+    if ranges is None:
+        return checked_readings(readings).select(
+            "id", "value", "batch_id", "kind", "season", "lo", "hi", "in_range", "on_grid"
+        )
+    tagged = with_season(with_kind(with_event_ms(readings)))
+    table = ranges.select("kind", "season", "lo", "hi", "hi_inclusive", "decimals")
+    small = table.limit(RANGES_BROADCAST_ROWS + 1).count() <= RANGES_BROADCAST_ROWS
+    joined = tagged.join(F.broadcast(table) if small else table, ["kind", "season"], "left")
+    v = F.col("value")
+    known = F.col("lo").isNotNull()
+    upper = F.when(F.col("hi_inclusive"), v <= F.col("hi")).otherwise(v < F.col("hi"))
+    in_range = F.when(known, ~F.isnan(v) & (v >= F.col("lo")) & upper)
+    # bround needs a constant scale; a double carries at most 15 significant decimals.
+    rounded = None
+    for d in range(16):
+        cond = F.col("decimals") == d
+        rounded = F.when(cond, F.bround(v, d)) if rounded is None else rounded.when(cond, F.bround(v, d))
+    on_grid = F.when(known, ~F.isnan(v) & F.coalesce(rounded == v, F.lit(False)))
+    return joined.select("id", "value", "batch_id", "kind", "season", "lo", "hi",
+                         in_range.alias("in_range"), on_grid.alias("on_grid"))
+
+
+def comfort_ranges_table(spark) -> DataFrame:
+    """The built-in comfort ranges as a table (kind, season, lo, hi, hi_inclusive, decimals)."""
+    rows = [(k, s, lo, hi, SN.HI_INCLUSIVE[k], SN.DECIMALS[k])
+            for k, seasons in SN.COMFORT_RANGES.items() for s, (lo, hi) in seasons.items()]
+    return spark.createDataFrame(rows, "kind string, season string, lo double, hi double, hi_inclusive boolean, decimals int")
 
 
 def range_violation_report(readings: DataFrame) -> DataFrame:

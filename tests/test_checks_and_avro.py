@@ -122,3 +122,19 @@ def test_no_python_in_decode_plan(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert rows(df.limit(1))
+
+
+def test_ranges_table_gives_the_same_checks(spark, sf0001):
+    from telemetron.plans import checks
+
+    readings = spark.read.parquet(f"{sf0001}/sensors.parquet")
+    by_expr = checks.check_ranges(readings)
+    by_table = checks.check_ranges(readings, checks.comfort_ranges_table(spark))
+    assert sorted(map(tuple, by_expr.collect()), key=repr) == sorted(map(tuple, by_table.collect()), key=repr)
+    assert "BroadcastHashJoin" in by_table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_time_buckets_in_another_zone(spark):
+    df = spark.createDataFrame([(1704070799999,)], "time_bucket bigint")
+    r = M.assign_time_buckets(df, tz="Europe/Kyiv").first()
+    assert (r.dateid, r.batchId) == ("2024-01-01-02", 28401179)
