@@ -102,9 +102,13 @@ def classify_sensors(readings: DataFrame) -> DataFrame:
     return ids.select("id", SN.sensor_kind(F.col("id")).alias("kind"), SN.sensor_ordinal(F.col("id")).alias("ordinal"))
 
 
-def tag_season(readings: DataFrame) -> DataFrame:
-    """Every reading with the UTC month and season of its own event time."""
-    tagged = with_season(with_event_ms(readings))
+def tag_season(readings: DataFrame, time_ms: str | None = None) -> DataFrame:
+    """Every reading with the UTC month and season of its own event time.
+
+    The event time is recovered from ``input_time`` unless ``time_ms`` names
+    an epoch-millisecond column to use instead.
+    """
+    tagged = with_season(readings.withColumn("event_ms", F.col(time_ms)) if time_ms else with_event_ms(readings))
     return tagged.select("id", "value", "input_time", "batch_id", "month", "season")
 
 

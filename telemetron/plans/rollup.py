@@ -107,14 +107,16 @@ def rollup_catch_up(spark: SparkSession, readings: DataFrame, history_path: str,
 
 
 def latest_report(stamped: DataFrame, sensor_data: DataFrame, sensor_location: DataFrame,
-                  stats_out: str | None = None) -> DataFrame:
+                  stats_out: str | None = None, stamp: str = "time_bucket") -> DataFrame:
     """All-history statistics of the sensors whose newest stamp is the newest overall, enriched.
 
-    ``stamped`` holds parsed stamped-CSV rows.  When ``stats_out`` is given,
-    the unjoined, unfiltered per-sensor statistics are also written there as
-    headerless CSV ``id,avg,max,min,time_bucket``.
+    ``stamped`` holds parsed stamped-CSV rows; ``stamp`` names the processing
+    stamp that decides which sensors are the latest (the per-record
+    ``time_bucket`` by default, or for example a batch stamp).  When
+    ``stats_out`` is given, the unjoined, unfiltered per-sensor statistics are
+    also written there as headerless CSV ``id,avg,max,min,time_bucket``.
     """
-    stats = S.sensor_stats_last_seen(stamped, "time_bucket")
+    stats = S.sensor_stats_last_seen(stamped, stamp)
     if stats_out is not None:
         write_csv(stats.select("id", "avg", "max", "min", F.col("max_time").alias("time_bucket")), stats_out)
     latest = S.only_latest(stats, "max_time")
@@ -123,6 +125,11 @@ def latest_report(stamped: DataFrame, sensor_data: DataFrame, sensor_location: D
     )
 
 
+def summarize_csv_files(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
+    """:func:`csv_summary` over the replay CSV files under ``in_path``, written to ``out_path``."""
+    return csv_summary(spark.read.text(in_path).withColumnRenamed("value", "line"), out_path)
+
+
 def csv_summary(lines: DataFrame, out_path: str | None = None) -> DataFrame:
     """Per-sensor min, max, avg of the lenient replay CSV, sorted by id, as one CSV file."""
     parsed = csv_text.parse_lenient(lines)

@@ -140,3 +140,15 @@ def test_select_new_batches_reaches_the_scan(spark, sf001):
     readings = spark.read.parquet(f"{sf001}/sensors.parquet")
     plan = S.select_new_batches(readings, 10, 20)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(batch_id,10)" in plan
+
+
+def test_latest_report_on_another_stamp_and_summary_files(spark, scratch, rollup_tables):
+    readings, sd, sl = rollup_tables
+    stamped = readings.withColumn("time_bucket", F.lit(1).cast("bigint"))
+    got = rows(rollup.latest_report(stamped, sd, sl, stamp="batch_id"))
+    assert got == [("T1", "temperature", "kitchen", 22.0, 24.0, 20.0, 3000)]
+    src = os.path.join(scratch, "in.csv")
+    with open(src, "w") as f:
+        f.write("T1,20.0,1,a,1\nT1,bad,1,a,1\nT1,30.0,1,a,2\n")
+    out = rows(rollup.summarize_csv_files(spark, src, os.path.join(scratch, "out")))
+    assert out == [("T1", 20.0, 30.0, 25.0)]
