@@ -438,17 +438,25 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sensor_sessions(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def sensor_sessions(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                    lateness: str | None = None) -> StreamingQuery:
     """Activity sessions per sensor (gaps of at most 30 minutes), corrected by late readings.
 
     Copies of a reading (same id and event time) are dropped by streaming
     de-duplication; per sensor, the state holds its sessions and each new
     batch of points is merged in.  Only changed sessions are emitted, with
     deletions for sessions merged away, and the result table rewrites only
-    the (period, sensor-hash) buckets they fall in.
+    the (period, sensor-hash) buckets they fall in.  With ``lateness`` the
+    de-duplication state is bounded by a watermark on event time; copies later
+    than that may then count twice.
     """
     _ship_by_value()
-    points = _timed(messages).select("id", "event_ms").dropDuplicates(["id", "event_ms"])
+    timed = _timed(messages).select("id", "event_ms", "event_ts")
+    if lateness:
+        points = timed.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["id", "event_ms"])
+    else:
+        points = timed.dropDuplicates(["id", "event_ms"])
+    points = points.select("id", "event_ms")
     sessions = points.groupBy("id").applyInPandasWithState(
         _session_update, SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )

@@ -246,3 +246,12 @@ def test_drained_results_match_sql(spark, sf0001):
                      (runs.run_latest_seen_upsert, runs.LATEST_SEEN_UPSERT_SQL),
                      (runs.run_streaming_range_alerts, runs.STREAMING_RANGE_ALERTS_SQL)):
         assert_same_rows(rows(run(spark, sf0001)), duck(sf0001).execute(sql).fetchall())
+
+
+def test_sessions_with_bounded_state_on_ordered_input(spark, topic, scratch):
+    part, _ = topic
+    path = os.path.join(scratch, "r")
+    drain(J.sensor_sessions(read_messages_stream(spark, _file(part, scratch)), path, os.path.join(scratch, "c"), DRAIN,
+                            lateness="30 days"))
+    pdf = M.decode_gateway_messages(part).where(F.col("event_ms").isNotNull()).select("id", "event_ms").toPandas()
+    assert_same_rows(rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])), brute_sessions(pdf))
