@@ -109,11 +109,12 @@ def writer_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _archive_writer(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet"):
+def _archive_writer(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet",
+                    tasks: int | None = None):
     # Hash-clustering by directory gives one file per minute directory and
     # micro-batch; an explicit task count keeps adaptive execution from
     # folding the many small directories into one writer task.
-    clustered = rows.repartition(writer_tasks(rows), "dateid", "batchId")
+    clustered = rows.repartition(tasks or writer_tasks(rows), "dateid", "batchId")
     return (_writer(clustered, checkpoint, trigger).format(fmt).partitionBy("dateid", "batchId")
             .option("path", path).start())
 
@@ -125,17 +126,21 @@ def archive_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dic
 
 
 def split_stream(messages: DataFrame, paths: dict[str, str], checkpoint: str,
-                 trigger: dict | None = None) -> list[StreamingQuery]:
+                 trigger: dict | None = None, parallelism: dict[str, int] | None = None) -> list[StreamingQuery]:
     """Route stamped readings to the temperature or rest archive, each laid out by hour and minute.
 
     ``paths`` maps the route names 'temperature' and 'rest' to archive roots;
     each branch is its own exactly-once file sink with its own checkpoint.
+    ``parallelism`` optionally sets each branch's number of writer tasks (for
+    example more for the busier temperature branch); by default both use the
+    session's shuffle partitions.
     """
     rows = M.route_readings(archived_stream(messages).drop("event_ms"))
     queries = []
     for route in ("temperature", "rest"):
         branch = rows.where(F.col("route") == route).drop("route")
-        queries.append(_archive_writer(branch, paths[route], os.path.join(checkpoint, route), trigger))
+        tasks = (parallelism or {}).get(route)
+        queries.append(_archive_writer(branch, paths[route], os.path.join(checkpoint, route), trigger, tasks=tasks))
     return queries
 
 

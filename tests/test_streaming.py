@@ -95,7 +95,8 @@ def _file(df, scratch):
 def test_split_routes_partition_the_archive(spark, topic, scratch):
     part, _ = topic
     paths = {r: os.path.join(scratch, r) for r in ("temperature", "rest")}
-    drain(*J.split_stream(read_messages_stream(spark, _file(part, scratch)), paths, os.path.join(scratch, "c"), DRAIN))
+    drain(*J.split_stream(read_messages_stream(spark, _file(part, scratch)), paths, os.path.join(scratch, "c"), DRAIN,
+                          parallelism={"temperature": 4, "rest": 2}))
     t, r = read_archive(spark, paths["temperature"]), read_archive(spark, paths["rest"])
     assert t.where(~F.col("id").contains("T")).count() == 0 and r.where(F.col("id").contains("T")).count() == 0
     assert_same_rows(rows(t.unionByName(r)), rows(topic_reports.archived_rows(part).select(*t.columns)))
