@@ -49,34 +49,44 @@ def batch_stamp() -> Column:
 # Table ingest ---------------------------------------------------------------
 
 def ingest_to_table(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                    trigger: dict | None = None, table_name: str | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, table_name: str | None = None, by_day: bool = False) -> StreamingQuery:
     """Decode each micro-batch, stamp it with one batch_id and append it to the readings table.
 
     Messages that do not decode go to the quarantine table with their
     partition, offset, raw bytes and reason.  Both tables are partitioned by
     batch_id and written with dynamic partition overwrite, so a micro-batch
     replayed after a failure replaces its own partition as a whole.  With
-    ``table_name`` the readings folder is also registered as that catalog table.
+    ``by_day`` the batch partitions are nested under ``day=yyyy-MM-dd`` (UTC
+    day of the batch stamp), so readers prune whole days while a replay still
+    replaces exactly its own batch.  With ``table_name`` the readings folder is
+    also registered as that catalog table.
     """
     decoded = M.with_decoded(messages).withColumn("batch_id", batch_stamp())
+    parts = ["batch_id"]
+    if by_day:
+        decoded = decoded.withColumn("day", TF.utc_date(F.col("batch_id")))
+        parts = ["day", "batch_id"]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             good = batch.where(F.col("_d_reason").isNull()).select(
                 F.col("_d_id").alias("id"), F.col("_d_value").alias("value"),
-                F.col("_d_input_time").alias("input_time"), F.col("_d_ip").alias("ip"), "batch_id",
+                F.col("_d_input_time").alias("input_time"), F.col("_d_ip").alias("ip"), *parts,
             )
             bad = batch.where(F.col("_d_reason").isNotNull()).select(
-                "partition", "offset", "timestamp", F.col("value").alias("raw"), F.col("_d_reason").alias("reason"), "batch_id"
+                "partition", "offset", "timestamp", F.col("value").alias("raw"), F.col("_d_reason").alias("reason"), *parts
             )
             for df, path in ((good, table_path), (bad, quarantine_path)):
                 (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(path))
+                 .partitionBy(*parts).parquet(path))
             if table_name:
                 stamp = batch.select("batch_id").first()
-                if stamp is not None:
+                if stamp is not None and not by_day:
                     register_table(batch.sparkSession, table_name, table_path, partition=("batch_id", stamp[0]))
+                elif stamp is not None:
+                    register_table(batch.sparkSession, table_name, table_path)
+                    batch.sparkSession.catalog.recoverPartitions(table_name)
         finally:
             batch.unpersist()
 

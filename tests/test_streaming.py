@@ -256,3 +256,22 @@ def test_sessions_with_bounded_state_on_ordered_input(spark, topic, scratch):
                             lateness="30 days"))
     pdf = M.decode_gateway_messages(part).where(F.col("event_ms").isNotNull()).select("id", "event_ms").toPandas()
     assert_same_rows(rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])), brute_sessions(pdf))
+
+
+def test_ingest_partitioned_by_day_survives_replay(spark, topic, scratch):
+    part, staged = topic
+    source = os.path.join(scratch, "source")
+    table, quarantine, ckpt = (os.path.join(scratch, n) for n in ("t", "q", "c"))
+    for pieces in ([0, 1], [2, 3]):
+        feed(staged, source, pieces)
+        drain(J.ingest_to_table(read_messages_stream(spark, source, max_files_per_trigger=1), table, quarantine, ckpt,
+                                DRAIN, by_day=True))
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    drain(J.ingest_to_table(read_messages_stream(spark, source), table, quarantine, ckpt, DRAIN, by_day=True))
+    assert all(d.startswith("day=") for d in os.listdir(table) if not d.startswith(("_", ".")))
+    stored = spark.read.parquet(table)
+    assert_same_rows(rows(stored.select("id", "value", "input_time", "ip")), decoded_rows(part))
