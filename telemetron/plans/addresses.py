@@ -26,7 +26,11 @@ def shared_address_groups(readings: DataFrame) -> DataFrame:
     counts its ids and addresses its distinct client addresses.
     """
     edges = readings.select("id", "ip").where(F.col("id").isNotNull() & F.col("ip").isNotNull()).distinct()
-    labels = connected_components(edges, "id", "ip").withColumnRenamed("label", "group_id")
+    # Ids and addresses are nodes of one graph; the first letter keeps them apart and puts ids first.
+    nodes = connected_components(edges.select(F.concat(F.lit("i"), "id").alias("src"), F.concat(F.lit("n"), "ip").alias("dst")))
+    labels = nodes.where(F.col("node").startswith("i")).select(
+        F.col("node").substr(F.lit(2), F.length("node")).alias("id"),
+        F.col("component").substr(F.lit(2), F.length("component")).alias("group_id"))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     addresses = edges.join(labels, "id").select("group_id", "ip").distinct().groupBy("group_id").agg(
         F.count(F.lit(1)).alias("addresses")
