@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+            steps = np.full(max(n * 5 // 4, SLICE_BYTES + 1), base, np.uint64)
             steps[0] = 1
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
     return _powers
@@ -47,9 +47,12 @@ class Rule(NamedTuple):
     value: np.ndarray
 
 
-def rule(separators: bytes) -> Rule:
-    value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
-    value[65:91] = value[97:123]
+#: Hash values of bytes as they are, and with A-Z as a-z.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
+FOLDED = np.concatenate((EXACT[:65], EXACT[97:123], EXACT[91:]))
+
+
+def rule(separators: bytes, value: np.ndarray = FOLDED) -> Rule:
     separator = np.zeros(256, bool)
     separator[list(separators)] = True
     return Rule(separator, value)
@@ -61,6 +64,14 @@ WHITE_SPACE = rule(b" \t\n\x0b\x0c\r")
 LETTERS_AND_DIGITS = rule(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans; equal bytes (by ``value``) have equal hashes wherever they stand."""
+    power, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(value[data] * power[:len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 class Words(NamedTuple):
     """``hashes[first[i]:first[i + 1]]`` are the words of text i; start and end are byte places."""
 
@@ -99,11 +110,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, by: Rule) -> Words:
     edges = offsets[(offsets > 0) & (offsets < n)]
     opens[edges], closes[edges - 1] = inside[edges], inside[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _power_tables(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(by.value[data] * power[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * inverse[start])
-    return Words(hashes, start, end, np.searchsorted(start, offsets))
+    return Words(span_hashes(data, start, end, by.value), start, end, np.searchsorted(start, offsets))
 
 
 class Lookup:
