@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows up to which a list of places is broadcast (8 bytes each, and a few small columns).
@@ -22,3 +22,17 @@ def small(rows: DataFrame) -> DataFrame:
 def without_places(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose place isn't among the places of ``dropped``, with the columns of ``docs``."""
     return with_place(docs).join(small(dropped.select("place")), "place", "left_anti").select(*docs.columns)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, learn: Column, id_column: str = "doc_id",
+                    text_column: str = "text", each_class: bool = False) -> DataFrame:
+    """(text, label) of up to ``most`` labelled rows, of each class if wanted, that meet ``learn``; always the same ones.
+
+    Null labels and ids are left out.  The bound keeps what is fitted on the driver small.
+    """
+    rows = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).dropna().where(learn)
+    parts = [rows.where(F.col("label") == k) for k in (0, 1)] if each_class else [rows.where("label in (0, 1)")]
+    chosen = [part.orderBy(F.xxhash64("id"), "label").limit(most) for part in parts]
+    wanted = chosen[0] if len(chosen) == 1 else chosen[0].union(chosen[1])
+    return docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(
+        F.broadcast(wanted), "id").select("text", "label")
