@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.llm.rows import labelled_sample
-from telemetron.llm.words import EXACT, mix, span_hashes, text_slices
+from telemetron.llm.words import EXACT, WHITE_SPACE, mix, span_hashes, split_words, text_slices
 from telemetron.sources.tables import read_table
 
 #: Labelled documents that the field is fitted on.
@@ -32,7 +32,7 @@ _KINDS = np.zeros((256, len(_GROUPS) + 1), np.float32)
 for _k, _group in enumerate(_GROUPS):
     _KINDS[list(_group), _k] = 1
 _KINDS[128:, -1] = 1
-FEATURES = 1 + (_KINDS.shape[1] + 3) * len(STEPS)
+FEATURES = 1 + (_KINDS.shape[1] + 4) * len(STEPS)
 
 
 class Lines(NamedTuple):
@@ -60,8 +60,12 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> Lines:
         sums[:, k] = total[end] - total[start]
     same = mix(span_hashes(data, start, end, EXACT) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     _, group, times = np.unique(same, return_inverse=True, return_counts=True)
-    words = sums[:, 2] + 1
-    values = np.column_stack((sums / np.maximum(size, 1)[:, None], size / 1000, size / words / 25, (times[group] - 1) / 5))
+    words = split_words(data, offsets, WHITE_SPACE)
+    again = np.concatenate(([0], np.cumsum(words.hashes[1:] == words.hashes[:-1]), [0]))  # words like the one before them
+    from_word, to_word = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
+    n = to_word - from_word
+    repeated = np.where(n > 1, again[np.maximum(to_word - 1, 0)] - again[np.minimum(from_word, len(again) - 2)], 0) / np.maximum(n, 1)
+    values = np.column_stack((sums / np.maximum(size, 1)[:, None], size / 1000, size / np.maximum(n, 1) / 25, (times[group] - 1) / 5, repeated))
     steps = (values[:, :, None] >= STEPS).reshape(len(end), -1)
     return Lines(np.column_stack((np.ones(len(end), np.float32), steps.astype(np.float32))), size + 1, first)
 
