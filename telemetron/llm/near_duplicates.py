@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetron.llm.rows import small, with_place
 from telemetron.llm.words import WHITE_SPACE, Lookup, mix, split_words, text_slices
 from telemetron.operators.graph import connected_components
 from telemetron.session import work_dir
@@ -37,8 +38,6 @@ from telemetron.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Documents of the sample that finds common shingles, and in how many of them a shingle is common.
 ORDER_SAMPLE, COMMON_IN = 10_000, 5
-#: Rows up to which a list of documents to read again is broadcast (8 bytes each).
-BROADCAST_IDS = 2_000_000
 SKETCH_LONGS = 16
 
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -102,16 +101,20 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
 
 
 def _members(texts: DataFrame) -> DataFrame:
-    """(id, node, n): the hash and size of each document's shingle set; node is null for an empty one."""
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, node long, n long"
+    """(id, place, node, n): the hash and size of each document's shingle set; node is null for an empty one."""
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, place long, node long, n long"
 
-    def rows_of(ids, sets):
+    def run(batches):
+        for batch in batches:
+            yield from rows_of(batch.column(0), batch.column(2), shingle_sets(batch.column(1)))
+
+    def rows_of(ids, places, sets):
         sizes, nodes = [], []
         for s in sets:
             sizes.append(len(s))
             nodes.append(set_hash(s) if len(s) else None)
-        yield _batch(schema, ids, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()))
-    return _scan(texts, schema, rows_of)
+        yield _batch(schema, ids, places, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()))
+    return texts.mapInArrow(run, schema)
 
 
 def _common_shingles(texts: DataFrame, documents: int) -> Lookup:
@@ -210,13 +213,15 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) for every row of ``docs``.
+    """(id, n_shingles, component_id, stays, place) for every row of ``docs``.
 
     n_shingles is the number of distinct shingles.  component_id is the smallest
     id that links lead to, the row's own included.  Null and empty texts have no
     shingles and no links.  Rows with equal ids stay separate rows.  A null id is
     never the smallest, and a null-id row without links has a null component.
-    Other columns are not read.
+    ``stays`` marks one row of each group: that with the smallest id, and of rows
+    with that same id the first one read.  ``place`` is the row's number by
+    ``with_place``.  Other columns are not read.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
@@ -225,14 +230,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
-    members = stored(_members(texts), "members")
+    members = stored(_members(with_place(texts)), "members")
     meetings = stored(_meetings(texts, _common_shingles(texts, members.count())), "meetings")
 
     met = meetings.groupBy("node").agg(F.count("*").alias("times"))
-    again = stored(members.join(met, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "again")
-    if again.count() <= BROADCAST_IDS:
-        again = F.broadcast(again)
-    sets = stored(_whole_sets(texts.join(again, texts["id"].eqNullSafe(again["id"]), "left_semi")), "sets")
+    again = stored(members.join(met, "node").groupBy("node").agg(F.min("place").alias("place")), "again")
+    sets = stored(_whole_sets(with_place(texts).join(small(again), "place", "left_semi").select("id", "text")), "sets")
 
     centres = meetings.join(met, "node").groupBy("meeting").agg(F.max(F.struct("times", "node"))["node"].alias("b"))
     near = _bounded(meetings.join(centres, "meeting").where("node != b").select(F.col("node").alias("a"), "b").distinct(), sets)
@@ -255,12 +258,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         groups = connected_components(links.union(more), "a", "b")
 
     placed = members.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    smallest = placed.where("part is not null").groupBy("part").agg(F.min("id").alias("smallest"))
+    order = F.struct(F.col("id").isNull().alias("none"), "id", "place")
+    smallest = placed.where("part is not null").groupBy("part").agg(F.min(order).alias("smallest"))
     return placed.join(smallest, "part", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-        F.when(F.col("part").isNull(), F.col("id")).otherwise(F.col("smallest")).alias("component_id"))
+        F.when(F.col("part").isNull(), F.col("id")).otherwise(F.col("smallest.id")).alias("component_id"),
+        F.coalesce(F.col("place") == F.col("smallest.place"), F.lit(True)).alias("stays"), "place")
 
 
 def run_near_duplicates(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("stays", "place")

@@ -143,14 +143,14 @@ def fit(texts: list[str], good: np.ndarray) -> Field:
     seen = np.array([[np.sum(label[inner] == 0), 0], [0, np.sum(label[inner] == 1)]], np.float64)
     weights, follow = np.zeros(3 * FEATURES), np.zeros((2, 2))
     squares = np.full(3 * FEATURES, 1e-8), np.full((2, 2), 1e-8)
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         expected, pairs = marginals(every @ weights, lines.first, follow)
         steps = (((label - expected) * share) @ every / len(texts) - PENALTY * weights,
                  (seen - pairs) / max(1, len(inner)) - PENALTY * follow)
         for value, square, step in zip((weights, follow), squares, steps, strict=True):
             square *= 0.95
             square += 0.05 * step * step
-            value += RATE * step / np.sqrt(square)
+            value += RATE * (1 - turn / ROUNDS) * step / np.sqrt(square)
     return Field(*np.split(weights.astype(np.float32), 3), follow)
 
 

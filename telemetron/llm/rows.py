@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetron.session import work_dir
+
 #: Rows up to which a list of places is broadcast (8 bytes each, and a few small columns).
 BROADCAST_ROWS = 2_000_000
 
@@ -20,8 +22,19 @@ def small(rows: DataFrame) -> DataFrame:
 
 
 def without_places(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose place isn't among the places of ``dropped``, with the columns of ``docs``."""
-    return with_place(docs).join(small(dropped.select("place")), "place", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose place isn't among the places of ``dropped``, with the columns of ``docs``.
+
+    ``dropped`` is stored first, as it may be costly to compute.
+    """
+    gone = stored(dropped.select(F.col("place").alias("_dropped_place")).distinct(), f"{work_dir(docs.sparkSession, 'dropped')}/places")
+    rows = docs.withColumn("_row_place", F.monotonically_increasing_id())
+    return rows.join(small(gone), F.col("_row_place") == F.col("_dropped_place"), "left_anti").drop("_row_place")
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """Writes a table and reads it back, so that later steps don't compute it again."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, learn: Column, id_column: str = "doc_id",
