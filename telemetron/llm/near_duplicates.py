@@ -157,35 +157,69 @@ def _meetings(texts: DataFrame, common: Lookup) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame) -> DataFrame:
-    """(node, n, shingles, s0 ... s15): whole sets and their parity in 1024 bits."""
-    names = [f"s{i}" for i in range(SKETCH_LONGS)]
-    schema = "node long, n long, shingles binary, " + ", ".join(f"{c} long" for c in names)
+    """(node, shingles): whole sets, as bytes."""
+    schema = "node long, shingles binary"
 
     def rows_of(_, sets):
-        rows, size = [], 0
+        for some in _portions(sets):
+            yield _batch(schema, [set_hash(s) for s in some], pa.array([s.tobytes() for s in some], pa.binary()))
+    return _scan(texts, schema, rows_of)
 
-        def packed():
-            bits = np.array([r[3] for r in rows], np.uint8).reshape(len(rows), -1)
-            longs = np.packbits(bits, axis=1).view(np.int64)
-            return _batch(schema, [r[0] for r in rows], [r[1] for r in rows], pa.array([r[2] for r in rows], pa.binary()),
-                          *np.ascontiguousarray(longs.T))
-        for s in sets:
-            if len(s):
-                places = (mix(s) >> np.uint64(54)).astype(np.int64)
-                rows.append((set_hash(s), len(s), s.tobytes(), np.bincount(places, minlength=64 * SKETCH_LONGS) & 1))
-                size += len(s)
-            if size > 1_000_000:
-                yield packed()
-                rows, size = [], 0
-        if rows:
-            yield packed()
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """(node, n, parity, s0 ... s15): the size of each set and its parity, in at least twice as many bits and in 1024 bits."""
+    schema = "node long, n long, parity binary, " + ", ".join(f"s{i} long" for i in range(SKETCH_LONGS))
+
+    def rows_of(_, sets):
+        for some in _portions(sets):
+            bits = [np.bincount((mix(s) >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1 for s in some]
+            longs = np.packbits(np.array(bits, np.uint8), axis=1).view(np.int64)
+            yield _batch(schema, [set_hash(s) for s in some], [len(s) for s in some],
+                         pa.array([_parity(s) for s in some], pa.binary()), *np.ascontiguousarray(longs.T))
     return _scan(texts, schema, rows_of)
 
 
-def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _parity(shingles: np.ndarray) -> bytes:
+    """Parity bits, four times the largest power of two within the set's size; its halves XORed are the next smaller sketch."""
+    bits = max(64, 4 << len(shingles).bit_length() - 1)
+    places = (mix(shingles) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) that their size-proportional sketches don't rule out."""
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for x, y, sizes in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), strict=True):
+                x, y = sorted((np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)), key=len)
+                while len(y) > len(x):
+                    y = y[:len(y) // 2] ^ y[len(y) // 2:]
+                keep.append(9 * int(np.bitwise_count(x ^ y).sum()) <= sizes)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    one, other = (sketches.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("parity").alias(f"{x}_parity")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "a_parity", "b_parity", F.col("a_n") + F.col("b_n")).mapInArrow(
+        run, "a long, b long")
+
+
+def _portions(sets: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Non-empty sets in lists of about a million shingles."""
+    some, size = [], 0
+    for s in sets:
+        if len(s):
+            some.append(s)
+            size += len(s)
+        if size > 1_000_000:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def _bounded(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) that their sketches don't rule out, with the sketch bound ``differ``."""
     longs = [f"s{i}" for i in range(SKETCH_LONGS)]
-    one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), *[F.col(c).alias(f"{x}_{c}") for c in longs])
+    one, other = (sketches.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), *[F.col(c).alias(f"{x}_{c}") for c in longs])
                   for x in "ab")
     return pairs.join(one, "a").join(other, "b").select("a", "b", _differing("a_", "b_").alias("differ"), "a_n", "b_n").where(
         "9 * differ <= a_n + b_n and 5 * least(a_n, b_n) >= 4 * greatest(a_n, b_n)").select("a", "b", "differ")
@@ -234,26 +268,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     meetings = stored(_meetings(texts, _common_shingles(texts, members.count())), "meetings")
 
     met = meetings.groupBy("node").agg(F.count("*").alias("times"))
-    again = stored(members.join(met, "node").groupBy("node").agg(F.min("place").alias("place")), "again")
-    sets = stored(_whole_sets(with_place(texts).join(small(again), "place", "left_semi").select("id", "text")), "sets")
+    places = members.groupBy("node").agg(F.min("place").alias("place"))
+
+    def texts_of(nodes: DataFrame, name: str) -> DataFrame:
+        """One text for each node, read again."""
+        chosen = stored(places.join(nodes, "node", "left_semi").select("place"), name)
+        return with_place(texts).join(small(chosen), "place", "left_semi").select("id", "text")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(_possible(pairs.select("a", "b"), sketches), f"{name}_pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return stored(_linked(pairs, stored(_whole_sets(texts_of(nodes, f"{name}_places")), f"{name}_sets")), name)
+    sketches = stored(_sketches(texts_of(met, "met")), "sketches")
 
     centres = meetings.join(met, "node").groupBy("meeting").agg(F.max(F.struct("times", "node"))["node"].alias("b"))
-    near = _bounded(meetings.join(centres, "meeting").where("node != b").select(F.col("node").alias("a"), "b").distinct(), sets)
+    near = _bounded(meetings.join(centres, "meeting").where("node != b").select(F.col("node").alias("a"), "b").distinct(), sketches)
     closest = near.groupBy("a").agg(F.min(F.struct("differ", "b"))["b"].alias("b"))
-    links = stored(_linked(closest, sets), "links")
+    links = linked(closest, "links")
 
     groups = stored(connected_components(links, "a", "b"), "groups")
     placed = meetings.join(groups, "node", "left").select("meeting", "node", F.coalesce("component", "node").alias("part"))
     parts = placed.groupBy("meeting", "part").count().groupBy("meeting").agg(
         F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_ = placed.join(parts.select("meeting", "main"), "meeting").join(sets.drop("shingles"), "node")
+    open_ = placed.join(parts.select("meeting", "main"), "meeting").join(sketches.drop("parity"), "node")
     one, other = (open_.select("meeting", *[F.col(c).alias(f"{x}_{c}") for c in open_.columns if c != "meeting"]) for x in "ab")
     rest = one.where("a_part != a_main").join(other, "meeting").where(
         "a_part != b_part and (b_part = b_main or a_part < b_part) and "
         "5 * least(a_n, b_n) >= 4 * greatest(a_n, b_n)").where(
         9 * _differing("a_", "b_") <= F.col("a_n") + F.col("b_n")).select(
         F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    more = stored(_linked(rest, sets), "more_links")
+    more = linked(rest, "more_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), "a", "b")
 
