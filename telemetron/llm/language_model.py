@@ -29,8 +29,8 @@ from telemetron.sources.tables import read_table
 SLOTS, ENDINGS = 1024, 64
 #: Slots of the place before a text and of its end.
 START, END = 0, 1
-#: Words whose counts every task holds (12 bytes each); counts of all others are joined.
-HELD_WORDS = 500_000
+#: Frequent words whose counts every task holds (16 bytes each); counts of all others are joined.
+HELD_WORDS = 200_000
 #: Training documents that the slot model is fitted on.
 SAMPLE_DOCUMENTS = 3000
 DIMENSIONS, NOISE, BATCH, EPOCHS, RATE = 32, 256, 2048, 4, 0.1
@@ -86,7 +86,11 @@ class Words(NamedTuple):
 
 def known_words(counts: DataFrame) -> Words:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    # Words are held from the least count on that few enough words reach, in steps of a fifth.
+    step = F.floor(4 * F.log2("n"))
+    kinds = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    held = [r[0] for r, reached in zip(kinds, np.cumsum([r[1] for r in kinds]), strict=True) if reached <= HELD_WORDS]
+    top = counts.where(step >= min(held, default=1000)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     own = words[words != END_WORD][:SLOTS - ENDINGS - 2]
     slot = Lookup(np.append(own, END_WORD), np.append(np.arange(2, len(own) + 2), END).astype(np.int32))
