@@ -155,9 +155,14 @@ def add_decoded(df: DataFrame, value: str = "value", forms: tuple[str, ...] = (P
         & F.coalesce(_is_json_number(_variant_type(v, "$.time")), F.lit(False))
     )
 
+    # A parsed number loses its trailing zeros, so the time is taken as written if it is the number that was parsed.
+    parsed_time = _variant_text(v, "$.time")
+    written_time = F.regexp_extract(text, r'"time"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?)\s*[,}]', 1)
+    json_time = F.when(written_time.try_cast("double") == parsed_time.try_cast("double"), written_time).otherwise(parsed_time)
+
     def pick(i: int, member: str) -> Column:
         lab = F.substring(F.get(fields, i), len(prefixes[i]) + 1, 1 << 30)
-        return F.when(is_json, _variant_text(v, f"$.{member}")).when(is_lab, lab).otherwise(F.get(fields, i))
+        return F.when(is_json, json_time if member == "time" else _variant_text(v, f"$.{member}")).when(is_lab, lab).otherwise(F.get(fields, i))
 
     stage3 = stage2.withColumns({
         f"{p}shape": F.when(is_json, json_ok).when(is_lab, lab_ok).otherwise(enough),

@@ -112,17 +112,12 @@ def tag_season(readings: DataFrame, time_ms: str | None = None) -> DataFrame:
     return tagged.select("id", "value", "input_time", "batch_id", "month", "season")
 
 
-# A ranges table is broadcast only up to this many rows; larger ones are joined with a shuffle.
-RANGES_BROADCAST_ROWS = 10_000
-
-
 def check_ranges(readings: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Every reading with kind, season, its comfort range and in-range / on-grid flags.
 
     By default the built-in comfort ranges are used (as expressions).  A
     ``ranges`` table (kind, season, lo, hi, hi_inclusive, decimals) replaces
-    them; it is broadcast when its row count is within
-    ``RANGES_BROADCAST_ROWS`` and shuffle-joined otherwise.
+    them; Spark chooses the join from the table's real size.
     """
     if ranges is None:
         return checked_readings(readings).select(
@@ -130,8 +125,7 @@ def check_ranges(readings: DataFrame, ranges: DataFrame | None = None) -> DataFr
         )
     tagged = with_season(with_kind(with_event_ms(readings)))
     table = ranges.select("kind", "season", "lo", "hi", "hi_inclusive", "decimals")
-    small = table.limit(RANGES_BROADCAST_ROWS + 1).count() <= RANGES_BROADCAST_ROWS
-    joined = tagged.join(F.broadcast(table) if small else table, ["kind", "season"], "left")
+    joined = tagged.join(table, ["kind", "season"], "left")
     v = F.col("value")
     known = F.col("lo").isNotNull()
     upper = F.when(F.col("hi_inclusive"), v <= F.col("hi")).otherwise(v < F.col("hi"))

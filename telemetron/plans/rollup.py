@@ -17,13 +17,13 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron import schemas
 from telemetron.operators import stats as S
+from telemetron.session import work_dir
 from telemetron.sinks.files import ExclusiveLock, append_table, path_exists, write_csv
 from telemetron.sources import csv_text
 from telemetron.sources.tables import read_lines, read_table
@@ -211,16 +211,12 @@ def run_latest_report(spark: SparkSession, tables_dir: str, stats_out: str | Non
         _stamped(spark, tables_dir),
         read_table(spark, tables_dir, "sensor_data"),
         read_table(spark, tables_dir, "sensor_location"),
-        stats_out,
+        stats_out or f"{work_dir(spark, 'latest_report')}/stats_csv",
     )
 
 
 def run_csv_summary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    return csv_summary(read_lines(spark, tables_dir, "replay_csv"), out_path)
-
-
-def summary_out_path(work: str) -> str:
-    return os.path.join(work, "summary_csv")
+    return csv_summary(read_lines(spark, tables_dir, "replay_csv"), out_path or f"{work_dir(spark, 'csv_summary')}/summary_csv")
 
 
 # SQL statements of the same results, for testing -------------------------------

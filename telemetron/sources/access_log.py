@@ -30,8 +30,9 @@ def _dash_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
 
-# Separator for the matched groups packed into one string; log lines never contain NUL.
-_SEP = "\u0000"
+# Separator for the matched groups packed into one string.  A NUL of the line itself is marked, so it can't be taken for one.
+_SEP = "\u0000\u0001"
+_NUL, _MARKED_NUL = "\u0000", "\u0000\u0002"
 _GROUPS = 17
 
 
@@ -43,7 +44,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     Rows are emitted through ``explode`` of a zero-or-one element array so the
     match is not repeated inside a pushed-down filter.
     """
-    line = F.col(line_col)
+    line = F.replace(F.col(line_col), F.lit(_NUL), F.lit(_MARKED_NUL))
     template = "\u0001" + _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
     packed = F.regexp_replace(line, LOG_PATTERN, template)
     matched = lines.select(packed.alias("_packed"))
@@ -54,6 +55,9 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     def g(i: int) -> Column:
         return F.get(F.col("g"), i - 1)
 
+    def text(i: int) -> Column:
+        return F.replace(g(i), F.lit(_MARKED_NUL), F.lit(_NUL))
+
     month_pos = F.instr(F.lit("".join(MONTHS)), g(4))
     month = F.when((month_pos > 0) & (month_pos % 3 == 1), ((month_pos + 2) / 3).cast("int"))
     local = F.try_make_timestamp_ntz(
@@ -63,19 +67,19 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     sign = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = sign * (g(10).try_cast("int") * 3600 + g(11).try_cast("int") * 60)
     start_time = (epoch_local - offset).cast("decimal(16,3)")
-    request_parts = F.split(g(12), " ", -1)
+    request_parts = F.split(text(12), " ", -1)
     three = F.size(request_parts) == 3
     parsed = fields.select(
-        g(1).alias("remote_addr"),
+        text(1).alias("remote_addr"),
         start_time.alias("start_time"),
         F.when(three, F.get(request_parts, 0)).alias("method"),
         F.when(three, F.get(request_parts, 1)).alias("uri"),
         F.when(three, F.get(request_parts, 2)).alias("protocol"),
         g(13).try_cast("int").alias("status"),
         g(14).try_cast("bigint").alias("body_bytes"),
-        _dash_null(g(15)).alias("referer"),
-        g(16).alias("user_agent"),
-        _dash_null(g(17)).alias("forwarded_for"),
+        _dash_null(text(15)).alias("referer"),
+        text(16).alias("user_agent"),
+        _dash_null(text(17)).alias("forwarded_for"),
     )
     return parsed.where(F.col("start_time").isNotNull())
 

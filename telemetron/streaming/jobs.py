@@ -25,7 +25,7 @@ from telemetron.functions import timefmt as TF
 from telemetron.functions.avro import with_avro
 from telemetron.operators import messages as M
 from telemetron.sinks import upsert as U
-from telemetron.sinks.files import register_table
+from telemetron.sinks.files import csv_line, register_table
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
 SESSION_GAP_MS = 1_800_000
@@ -187,10 +187,8 @@ def replay_to_csv(messages: DataFrame, root: str, run_id: int, checkpoint: str,
     d = M.decode_gateway_messages(messages, keep=())
     rows = d.select("id", "value", "input_time", "ip", F.lit(run_id).cast("bigint").alias("batch_id"))
     out = os.path.join(root, "runs", str(run_id))
-    # Plain text fields: no quoting, and an empty string stays an empty field.
-    return (_writer(rows, checkpoint, trigger or {"availableNow": True}).format("csv")
-            .option("header", "false").option("quote", "").option("emptyValue", "")
-            .option("path", out).start())
+    return (_writer(rows.select(csv_line(*rows.columns)), checkpoint, trigger or {"availableNow": True})
+            .format("text").option("path", out).start())
 
 
 def read_replay_csv(spark, path: str) -> DataFrame:

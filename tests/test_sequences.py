@@ -176,3 +176,10 @@ def test_shared_address_groups_long_chain(spark):
     df = spark.createDataFrame(data, schemas.SENSORS)
     got = rows(addresses.shared_address_groups(df))
     assert_same_rows(got, brute_groups(df.toPandas()))
+
+
+def test_shared_address_groups_connect_a_chain_of_300_sensors(spark):
+    # Sensor i shares one address with i - 1 and another one with i + 1.
+    data = [(f"S{i:03d}", 1.0, "1", f"ip{k}", 1) for i in range(300) for k in (i, i + 1)]
+    got = rows(addresses.shared_address_groups(spark.createDataFrame(data, schemas.SENSORS)))
+    assert {r[1:] for r in got} == {("S000", 300, 301)} and len(got) == 300
