@@ -86,6 +86,16 @@ FROM (SELECT value, {_NAN} AS is_nan, {_KIND} AS kind, {_SEASON} AS season
 WHERE kind IS NOT NULL AND season IS NOT NULL GROUP BY kind, season
 """
 
+ROOM_PEER_COMPARISON_SQL = f"""
+WITH means AS (SELECT id, kind, CAST(epoch_ms(ms) AS DATE) AS day, avg(value) AS mean
+               FROM (SELECT *, {EVENT_MS_SQL} AS ms, {_KIND} AS kind FROM sensors)
+               WHERE ms IS NOT NULL AND kind IS NOT NULL AND NOT {_NAN} GROUP BY ALL),
+     placed AS (SELECT * FROM means JOIN (SELECT DISTINCT id, location FROM sensor_location WHERE location IS NOT NULL) USING (id)),
+     days AS (SELECT a.location, a.id, a.kind, a.day, any_value(a.mean) AS own, avg(b.mean) AS peers
+              FROM placed a JOIN placed b ON a.location = b.location AND a.kind = b.kind AND a.day = b.day AND a.id <> b.id GROUP BY ALL)
+SELECT location, id, kind, count(*) AS days, avg(own) AS own_mean, avg(peers) AS peer_mean FROM days GROUP BY ALL
+"""
+
 LATEST_READING_PER_SENSOR_SQL = f"""
 SELECT id, value, input_time, ip, batch_id, ms AS event_ms FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ms DESC, batch_id DESC, value DESC, ip ASC) AS rn
@@ -222,6 +232,24 @@ def stats_by_kind_season(readings: DataFrame) -> DataFrame:
     )
 
 
+def room_peer_comparison(readings: DataFrame, sensor_location: DataFrame) -> DataFrame:
+    """Each sensor's daily means beside those of the other sensors of its kind in the same room.
+
+    One row per (location, id) with at least one day on which peers reported:
+    the number of such days and, over them, the mean of the sensor's own daily
+    means and of its peers' average.  Readings are reduced to one row per
+    sensor and day before they meet the dictionary.
+    """
+    known = with_kind(with_event_ms(readings)).where("kind is not null and event_ms is not null and not isnan(value)")
+    means = known.groupBy("id", "kind", TF.utc_date(F.col("event_ms")).alias("day")).agg(F.avg("value").alias("own"))
+    placed = means.join(sensor_location.select("id", "location").where("location is not null").distinct(), "id")
+    room = Window.partitionBy("location", "kind", "day")
+    beside = placed.select("*", (F.count("own").over(room) - 1).alias("peers"), F.sum("own").over(room).alias("total")).where("peers > 0")
+    return beside.groupBy("location", "id", "kind").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("own").alias("own_mean"),
+        F.avg((F.col("total") - F.col("own")) / F.col("peers")).alias("peer_mean"))
+
+
 def latest_reading_per_sensor(readings: DataFrame) -> DataFrame:
     """Each sensor's reading with the newest event time.
 
@@ -300,6 +328,10 @@ def run_stats_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_room_peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return room_peer_comparison(_sensors(spark, tables_dir), read_table(spark, tables_dir, "sensor_location"))
+
+
 def run_stats_by_kind_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats_by_kind_season(_sensors(spark, tables_dir))
 

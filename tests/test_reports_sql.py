@@ -44,6 +44,7 @@ CASES = {
     "csv_summary": (rollup.run_csv_summary, rollup.CSV_SUMMARY_SQL),
     "assign_time_buckets": (rollup.run_assign_time_buckets, rollup.ASSIGN_TIME_BUCKETS_SQL),
     "route_readings": (rollup.run_route_readings, rollup.ROUTE_READINGS_SQL),
+    "room_peer_comparison": (R.run_room_peer_comparison, R.ROOM_PEER_COMPARISON_SQL),
     "stats_by_kind_season": (R.run_stats_by_kind_season, R.STATS_BY_KIND_SEASON_SQL),
     "range_violation_report": (checks.run_range_violation_report, checks.RANGE_VIOLATION_REPORT_SQL),
     "decode_readings": (T.run_decode_readings, T.DECODE_READINGS_SQL),
