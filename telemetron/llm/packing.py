@@ -33,8 +33,8 @@ SLACK = 1 / 64
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of text whose repeated words are encoded once.
-SLICE_BYTES = 4_000_000
+#: Bytes of text whose repeated words are encoded once; a task needs about 60 times as much memory.
+SLICE_BYTES = 1_000_000
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _WHITE = WHITE_SPACE.separator
@@ -137,7 +137,8 @@ def _pack(documents: Iterator[tuple[object, np.ndarray]], capacity: int, first_s
         start = full
         for size, k in cut(len(ids) - full, capacity):
             bin_ = waiting.setdefault(k, [])
-            bin_.append((document, start, ids[start:start + size], len(ids)))
+            # A copy, as a view would keep the whole document in memory until its class is full.
+            bin_.append((document, start, ids[start:start + size].copy(), len(ids)))
             start += size
             if len(bin_) == k:
                 yield from placed(waiting.pop(k))
