@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ SLACK = 1 / 64
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's control string; a text that holds it gets its single id there.
+CONTROL = "<|endoftext|>"
 #: Bytes of text whose repeated words are encoded once; a task needs about 60 times as much memory.
 SLICE_BYTES = 1_000_000
 
@@ -46,7 +49,7 @@ class UnitTokenizer:
     The vocabulary's split rule always ends a unit where white space begins, so
     the ids of white space with the word after it don't depend on what stands
     around them.  Each distinct unit of a slice of text is encoded once.
-    Control strings such as <|endoftext|> inside a text are ordinary text.
+    The control string inside a text becomes its own id.
     """
 
     def __init__(self, path: str):
@@ -54,7 +57,9 @@ class UnitTokenizer:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        vocabulary = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={CONTROL: len(ranks)})
+        self.encode = vocabulary.encode_ordinary
+        self.encode_controls = partial(vocabulary.encode, allowed_special={CONTROL})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -74,10 +79,11 @@ class UnitTokenizer:
             until = np.cumsum(size[unit])
             flat = table[np.repeat(place[unit] - until + size[unit], size[unit]) + np.arange(until[-1])]
             until = np.concatenate(([0], until))[np.searchsorted(end, offsets, "right")]
-            odd = set((np.searchsorted(offsets, self._odd_spaces(data, start, end), "right") - 1).tolist())
+            at = np.concatenate((self._odd_spaces(data, start, end), [m.start() for m in re.finditer(re.escape(CONTROL.encode()), raw)]))
+            odd = set((np.searchsorted(offsets, at, "right") - 1).tolist())
             for i in range(len(offsets) - 1):
                 if i in odd:
-                    yield np.array(self.encode(raw[offsets[i]:offsets[i + 1]].decode()), np.uint32)
+                    yield np.array(self.encode_controls(raw[offsets[i]:offsets[i + 1]].decode()), np.uint32)
                 else:
                     yield flat[until[i]:until[i + 1]]
 

@@ -20,7 +20,6 @@ ODD_TEXTS = ["", " ", "a  b   c", " \n b ", "a\n ", "it's 'll 42x", "中文 字
 def test_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(tokenizer_file().replace(".tiktoken", ".json"))
-    reference.encode_special_tokens = True
     got = [ids.tolist() for ids in UnitTokenizer(tokenizer_file())(pa.array([*ODD_TEXTS, None]))]
     assert got == [reference.encode(t, add_special_tokens=False).ids for t in [*ODD_TEXTS, ""]]
 
