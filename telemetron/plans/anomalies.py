@@ -21,7 +21,9 @@ JUMP_LIMITS = {"temperature": 5.0, "humidity": 15.0, "emission": 0.005}
 # Origin of the trend's time axis: 2025-04-01T00:00Z, in epoch ms.
 TREND_ORIGIN_MS = 1_743_465_600_000
 DAY_MS = 86_400_000
-ORDER = ("event_ms", "batch_id", "value")
+ORDER = ("event_ms", "batch_id", "value", "ip", "input_time")
+#: Tasks that one sensor's readings are spread over when they are joined with its moments.
+JOIN_PARTS = 32
 
 ZSCORE_ANOMALIES_SQL = """
 WITH v AS (SELECT * FROM sensors WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')),
@@ -134,7 +136,10 @@ def zscore_anomalies(readings: DataFrame, sigmas: float = 3.0, min_values: int =
     moments = v.groupBy("id").agg(
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.count(F.lit(1)).alias("_n")
     ).where((F.col("_n") >= min_values) & (F.col("std") > 0))
-    joined = v.join(moments, "id")
+    # Where the moments are too many to broadcast, a busy sensor's readings still meet them in several tasks.
+    spread = v.withColumn("_part", F.pmod(F.xxhash64("batch_id", "input_time", "value"), F.lit(JOIN_PARTS)))
+    copied = moments.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(JOIN_PARTS - 1).cast("bigint"))))
+    joined = spread.join(copied, ["id", "_part"])
     z = (F.col("value") - F.col("mean")) / F.col("std")
     return joined.where(F.abs(F.col("value") - F.col("mean")) > F.lit(sigmas) * F.col("std")).select(
         "id", "batch_id", "input_time", "value", "mean", "std", z.alias("z")

@@ -183,3 +183,27 @@ def test_shared_address_groups_connect_a_chain_of_300_sensors(spark):
     data = [(f"S{i:03d}", 1.0, "1", f"ip{k}", 1) for i in range(300) for k in (i, i + 1)]
     got = rows(addresses.shared_address_groups(spark.createDataFrame(data, schemas.SENSORS)))
     assert {r[1:] for r in got} == {("S000", 300, 301)} and len(got) == 300
+
+
+def test_outlier_join_spreads_a_busy_sensor(spark):
+    from pyspark.sql import functions as F
+
+    from telemetron.plans.anomalies import zscore_anomalies
+
+    # Made-up readings of one sensor: 5,000 around 20 and one far off.
+    readings = spark.range(5001).select(
+        F.lit("T1").alias("id"), F.when(F.col("id") == 5000, 90.0).otherwise(20.0 + F.col("id") % 3).alias("value"),
+        F.col("id").cast("string").alias("input_time"), F.lit("ip").alias("ip"), F.lit(1).cast("bigint").alias("batch_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # With no limit on the deviation, every reading comes back from the task that joined it.
+        tasks = zscore_anomalies(readings, sigmas=0.0).groupBy(F.spark_partition_id()).count().collect()
+        found = zscore_anomalies(readings).select("value").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 2 and max(row["count"] for row in tasks) < 2500
+    assert [row.value for row in found] == [90.0]
