@@ -30,6 +30,8 @@ from telemetron.sinks.files import csv_line, register_table
 TEN_SECONDS = {"processingTime": "10 seconds"}
 SESSION_GAP_MS = 1_800_000
 UPSERT_BUCKETS = 64
+#: Files, and so writer tasks, that one minute of a micro-batch is spread over at most.
+FILES_PER_MINUTE = 16
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -121,10 +123,11 @@ def writer_tasks(df: DataFrame) -> int:
 
 def _archive_writer(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet",
                     tasks: int | None = None):
-    # Hash-clustering by directory gives one file per minute directory and
-    # micro-batch; an explicit task count keeps adaptive execution from
-    # folding the many small directories into one writer task.
-    clustered = rows.repartition(tasks or writer_tasks(rows), "dateid", "batchId")
+    # A live micro-batch covers a minute or two, so each minute's rows are
+    # spread over several files.  An explicit task count keeps adaptive
+    # execution from folding many small directories into one writer task.
+    part = F.pmod(F.xxhash64("id", "value", "input_time"), F.lit(FILES_PER_MINUTE))
+    clustered = rows.repartition(tasks or writer_tasks(rows), F.col("dateid"), F.col("batchId"), part)
     return (_writer(clustered, checkpoint, trigger).format(fmt).partitionBy("dateid", "batchId")
             .option("path", path).start())
 
@@ -238,7 +241,7 @@ def current_replay(spark, root: str) -> str:
 def _upsert_sink(df: DataFrame, path: str, keys: list[str], bucket: Column, checkpoint: str,
                  trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        U.upsert(batch, path, keys, bucket)
+        U.upsert(batch, path, keys, bucket, epoch_id, checkpoint)
 
     return _writer(df, checkpoint, trigger, mode="update").foreachBatch(write).start()
 
@@ -260,8 +263,8 @@ def _window_stats(messages: DataFrame, duration: str, slide: str | None, latenes
 
 
 def _window_bucket() -> Column:
-    # Windows of one UTC day share a bucket, so late readings rewrite only their day.
-    return F.floor(F.unix_seconds(F.col("window_start")) / 86400).cast("int")
+    # By hour and sensor hash, so that a batch rewrites only the hours and sensors near its readings.
+    return F.floor(F.unix_seconds(F.col("window_start")) / 3600) * UPSERT_BUCKETS + U.hash_bucket(["id"], UPSERT_BUCKETS)
 
 
 def hourly_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -478,6 +481,6 @@ def sensor_sessions(messages: DataFrame, path: str, checkpoint: str, trigger: di
               + U.hash_bucket(["id"], SESSION_ID_BUCKETS)).cast("bigint")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        U.apply_changes(batch, path, ["id", "first_ms"], bucket)
+        U.upsert(batch.drop("op"), path, ["id", "first_ms"], bucket, epoch_id, checkpoint, deleted=F.col("n").isNull())
 
     return _writer(sessions, checkpoint, trigger, mode="update").foreachBatch(write).start()

@@ -19,7 +19,7 @@ from telemetron import schemas
 from telemetron.session import work_dir
 from telemetron.sinks.upsert import read_upserted
 from telemetron.sources.messages import read_messages_stream
-from telemetron.sources.tables import table_path
+from telemetron.sources.tables import read_catalog_table, table_path
 from telemetron.streaming import jobs as J
 
 DRAIN = {"availableNow": True}
@@ -48,8 +48,9 @@ def read_readings_table(spark: SparkSession, path: str) -> DataFrame:
 def run_ingest_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "ingest_to_table")
     table, quarantine = os.path.join(work, "sensors"), os.path.join(work, "quarantine")
-    _await(J.ingest_to_table(_source(spark, tables_dir), table, quarantine, os.path.join(work, "checkpoint"), DRAIN))
-    return read_readings_table(spark, table)
+    name = os.path.basename(work).replace("-", "_")
+    _await(J.ingest_to_table(_source(spark, tables_dir), table, quarantine, os.path.join(work, "checkpoint"), DRAIN, table_name=name))
+    return read_catalog_table(spark, name).select(*READINGS_TABLE_SCHEMA.names)
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

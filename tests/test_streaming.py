@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from telemetron import schemas
 from telemetron.operators import messages as M
 from telemetron.plans import topic_reports
+from telemetron.sinks import upsert as U
 from telemetron.sinks.upsert import read_upserted
 from telemetron.sources.messages import read_messages_stream
 from telemetron.streaming import jobs as J
@@ -275,3 +277,62 @@ def test_ingest_partitioned_by_day_survives_replay(spark, topic, scratch):
     assert all(d.startswith("day=") for d in os.listdir(table) if not d.startswith(("_", ".")))
     stored = spark.read.parquet(table)
     assert_same_rows(rows(stored.select("id", "value", "input_time", "ip")), decoded_rows(part))
+
+
+def _table_rows(spark, path):
+    return sorted(rows(read_upserted(spark, path, ["id", "n"])))
+
+
+def test_keyed_table_survives_stops_and_repeats(spark, scratch, monkeypatch):
+    path, bucket = os.path.join(scratch, "r"), U.hash_bucket(["id"], 2)
+
+    def change(batch, *changed, source="c"):
+        changes = spark.createDataFrame(changed, "id string, n int")
+        U.upsert(changes, path, ["id"], bucket, batch, source, deleted=F.col("n").isNull())
+
+    change(0, ("a", 1), ("b", 1), ("c", 1))
+    with monkeypatch.context() as stop:
+        stop.setattr(U, "replace_small_file", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            change(1, ("a", 2), ("d", 2))
+    assert _table_rows(spark, path) == [("a", 1), ("b", 1), ("c", 1)]
+    for _ in range(2):
+        change(1, ("a", 2), ("d", 2))
+        assert _table_rows(spark, path) == [("a", 2), ("b", 1), ("c", 1), ("d", 2)]
+    change(2, *[(k, None) for k in "abcd"])
+    assert _table_rows(spark, path) == []
+    change(0, ("e", 5), source="another stream")
+    assert _table_rows(spark, path) == [("e", 5)]
+
+
+def test_late_reading_moves_a_session_across_a_period_edge(spark, scratch):
+    # Made-up readings of one sensor on both sides of the edge between two periods.
+    source, path, ckpt = (os.path.join(scratch, n) for n in ("s", "r", "c"))
+    edge = 650 * J.SESSION_PERIOD_MS
+    for offset, ms in enumerate((edge + 60_000, edge - 60_000)):
+        spark.createDataFrame([(None, f"T1,20,{ms / 1000:.3f},ip".encode(), "t", 0, offset, None, 0)], schemas.MESSAGES).write.mode(
+            "append").parquet(source)
+        drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+    assert rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])) == [("T1", edge - 60_000, edge + 60_000, 2)]
+
+
+def test_one_minute_is_archived_by_several_tasks(spark, scratch):
+    # Made-up readings that all arrive in the same minute.
+    arrival = datetime(2025, 4, 1, 10, 0, 30)
+    spark.createDataFrame([(None, f"T{i},20,1743501600.000,ip".encode(), "t", 0, i, arrival, 0) for i in range(200)],
+                          schemas.MESSAGES).coalesce(1).write.parquet(os.path.join(scratch, "topic"))
+    path = os.path.join(scratch, "archive")
+    drain(J.archive_stream(read_messages_stream(spark, os.path.join(scratch, "topic")), path, os.path.join(scratch, "c"), DRAIN))
+    got = read_archive(spark, path)
+    assert got.count() == 200 and got.select("dateid", "batchId").distinct().count() == 1
+    assert got.select(F.input_file_name()).distinct().count() > 2
+
+
+def test_drained_ingest_is_a_catalog_table(spark, sf0001):
+    from telemetron.streaming import runs
+
+    before = {t.name for t in spark.catalog.listTables()}
+    got = runs.run_ingest_to_table(spark, sf0001)
+    messages = spark.read.parquet(os.path.join(sf0001, "messages.parquet"))
+    assert_same_rows(rows(got.drop("batch_id")), decoded_rows(messages))
+    assert len({t.name for t in spark.catalog.listTables()} - before) == 1
