@@ -375,6 +375,36 @@ def streaming_range_alerts(messages: DataFrame, path: str, checkpoint: str, trig
     return _writer(alerts, checkpoint, trigger).format("parquet").option("path", path).start()
 
 
+ENRICHED_SCHEMA = ("partition int, offset bigint, id string, value double, input_time string, ip string, event_ms bigint, "
+                   "type string, location string")
+
+
+def streaming_enrichment(messages: DataFrame, types: DataFrame, locations: DataFrame, path: str, unregistered_path: str,
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Attach each reading's sensor type and location as it arrives.
+
+    A sensor that a dictionary lists several times gives a row for each entry.
+    Readings of sensors that either dictionary lacks go to ``unregistered_path``
+    once.  Every micro-batch has a folder of its own in both tables and writes
+    both, so a repeated batch replaces its rows even if a dictionary has
+    changed since.
+    """
+    readings = M.decode_gateway_messages(messages).drop("format")
+    types, locations = types.select("id", "type"), locations.select("id", "location")
+    registered = types.select("id").join(locations.select("id"), "id", "left_semi").distinct()
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.join(types, "id").join(locations, "id").write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch_id}"))
+            batch.join(registered, "id", "left_anti").write.mode("overwrite").parquet(
+                os.path.join(unregistered_path, f"epoch={epoch_id}"))
+        finally:
+            batch.unpersist()
+
+    return _writer(readings, checkpoint, trigger).foreachBatch(write).start()
+
+
 # Sessions -------------------------------------------------------------------
 
 SESSION_SCHEMA = T.StructType([

@@ -19,8 +19,9 @@ from telemetron import schemas
 from telemetron.session import work_dir
 from telemetron.sinks.upsert import read_upserted
 from telemetron.sources.messages import read_messages_stream
-from telemetron.sources.tables import read_catalog_table, table_path
+from telemetron.sources.tables import read_catalog_table, read_table, table_path
 from telemetron.streaming import jobs as J
+from telemetron.streaming.quarantine import replay_quarantine
 
 DRAIN = {"availableNow": True}
 
@@ -38,7 +39,6 @@ def _source(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 
 
 READINGS_TABLE_SCHEMA = schemas.SENSORS
-QUARANTINE_SCHEMA = "partition int, offset bigint, timestamp timestamp, raw binary, reason string, batch_id bigint"
 
 
 def read_readings_table(spark: SparkSession, path: str) -> DataFrame:
@@ -53,6 +53,23 @@ def run_ingest_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog_table(spark, name).select(*READINGS_TABLE_SCHEMA.names)
 
 
+def run_quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests the topic, then stores the set-aside messages that only their semicolons kept from decoding."""
+    work = work_dir(spark, "quarantine_replay")
+    table, quarantine = os.path.join(work, "sensors"), os.path.join(work, "quarantine")
+    _await(J.ingest_to_table(_source(spark, tables_dir), table, quarantine, os.path.join(work, "checkpoint"), DRAIN))
+    return replay_quarantine(spark, table, quarantine, os.path.join(work, "replays"))
+
+
+def run_streaming_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_enrichment")
+    path = os.path.join(work, "readings")
+    _await(J.streaming_enrichment(
+        _source(spark, tables_dir), read_table(spark, tables_dir, "sensor_data"), read_table(spark, tables_dir, "sensor_location"),
+        path, os.path.join(work, "unregistered"), os.path.join(work, "checkpoint"), DRAIN))
+    return spark.read.schema(J.ENRICHED_SCHEMA).parquet(path).drop("epoch")
+
+
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.schema(schemas.ARCHIVE).format(fmt).load(path)
 
@@ -175,6 +192,9 @@ SELECT id, value, input_time, ip, event_ms, first_seen_ms, readings FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ms DESC, "timestamp" DESC, partition DESC, "offset" DESC) AS rn,
          min(event_ms) OVER (PARTITION BY id) AS first_seen_ms, count(*) OVER (PARTITION BY id) AS readings
   FROM {decoded} WHERE event_ms IS NOT NULL) WHERE rn = 1""",
+        "streaming_enrichment": f"""
+SELECT d.partition, d."offset", d.id, d.value, d.input_time, d.ip, d.event_ms, t.type, l.location
+FROM {decoded} d JOIN sensor_data t ON d.id = t.id JOIN sensor_location l ON d.id = l.id""",
         "streaming_range_alerts": f"""
 WITH d AS (SELECT *, {KIND_SQL} AS kind, {SEASON_SQL} AS season
            FROM (SELECT *, month(epoch_ms(event_ms)) AS m FROM {decoded})),
@@ -198,3 +218,4 @@ STREAMING_DEDUP_SQL = _SQL["streaming_dedup"]
 STREAMING_SENSOR_STATS_SQL = _SQL["streaming_sensor_stats"]
 LATEST_SEEN_UPSERT_SQL = _SQL["latest_seen_upsert"]
 STREAMING_RANGE_ALERTS_SQL = _SQL["streaming_range_alerts"]
+STREAMING_ENRICHMENT_SQL = _SQL["streaming_enrichment"]

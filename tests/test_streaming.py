@@ -72,7 +72,7 @@ def test_ingest_equals_decoding_and_survives_restarts(spark, topic, scratch):
     stored = read_readings_table(spark, table)
     assert_same_rows(rows(stored.select("id", "value", "input_time", "ip")), decoded_rows(part))
     assert stored.groupBy("batch_id").count().count() >= 3
-    from telemetron.streaming.runs import QUARANTINE_SCHEMA
+    from telemetron.streaming.quarantine import QUARANTINE_SCHEMA
     bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
     assert bad.count() + stored.count() == part.count()
 
@@ -246,6 +246,7 @@ def test_drained_results_match_sql(spark, sf0001):
     for run, sql in ((runs.run_hourly_sensor_stats, runs.HOURLY_SENSOR_STATS_SQL),
                      (runs.run_sensor_sessions, runs.SENSOR_SESSIONS_SQL),
                      (runs.run_streaming_dedup, runs.STREAMING_DEDUP_SQL),
+                     (runs.run_streaming_enrichment, runs.STREAMING_ENRICHMENT_SQL),
                      (runs.run_latest_seen_upsert, runs.LATEST_SEEN_UPSERT_SQL),
                      (runs.run_streaming_range_alerts, runs.STREAMING_RANGE_ALERTS_SQL)):
         assert_same_rows(rows(run(spark, sf0001)), duck(sf0001).execute(sql).fetchall())
@@ -336,3 +337,25 @@ def test_drained_ingest_is_a_catalog_table(spark, sf0001):
     messages = spark.read.parquet(os.path.join(sf0001, "messages.parquet"))
     assert_same_rows(rows(got.drop("batch_id")), decoded_rows(messages))
     assert len({t.name for t in spark.catalog.listTables()} - before) == 1
+
+
+def test_quarantine_replay_stores_each_message_once(spark, scratch, monkeypatch):
+    from telemetron.streaming import quarantine as Q
+
+    # Made-up messages: one good, two copies with semicolons, one beyond repair.
+    payloads = ["T1,20,1743501600.000,ip", "H1;44;1704067207.12;192.0.2.1", "H1;44;1704067207.12;192.0.2.1", "???"]
+    topic, table, waiting, replays = (os.path.join(scratch, n) for n in ("topic", "t", "q", "r"))
+    spark.createDataFrame([(None, p.encode(), "t", 0, i, datetime(2025, 4, 1), 0) for i, p in enumerate(payloads)],
+                          schemas.MESSAGES).write.parquet(topic)
+    drain(J.ingest_to_table(read_messages_stream(spark, topic), table, waiting, os.path.join(scratch, "c"), DRAIN))
+    with monkeypatch.context() as stop:
+        stop.setattr(Q, "_append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            Q.replay_quarantine(spark, table, waiting, replays)
+    assert read_readings_table(spark, table).count() == 1
+    for _ in range(2):
+        assert Q.replay_quarantine(spark, table, waiting, replays).count() == 0
+        stored = read_readings_table(spark, table)
+        assert sorted(rows(stored.select("id", "value", "input_time", "ip"))) == [
+            ("H1", 44.0, "170406720712", "192.0.2.1")] * 2 + [("T1", 20.0, "1743501600000", "ip")]
+    assert rows(Q.open_quarantine(spark, waiting, replays).select("offset")) == [(3,)]
