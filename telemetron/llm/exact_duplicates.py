@@ -66,8 +66,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Rows are equal when their texts are, but for the case of A-Z; null counts as
     empty.  The row with the greatest id stays (null is the smallest id), and of
-    rows with that same id the last one read.  ``place`` is the row's number by
-    ``with_place``.  Other columns are not read.
+    rows with that same id the one with the greatest place.  ``place`` is the
+    row's place by ``with_place``.  Other columns are not read.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "exact-duplicates")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetron.llm.rows import small, with_place
+from telemetron.llm.rows import PLACE, small, with_place
 from telemetron.llm.words import WHITE_SPACE, Lookup, mix, split_words, text_slices
 from telemetron.operators.graph import connected_components
 from telemetron.session import work_dir
@@ -102,7 +102,7 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
 
 def _members(texts: DataFrame) -> DataFrame:
     """(id, place, node, n): the hash and size of each document's shingle set; node is null for an empty one."""
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, place long, node long, n long"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, place {PLACE}, node long, n long"
 
     def run(batches):
         for batch in batches:
@@ -254,8 +254,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shingles and no links.  Rows with equal ids stay separate rows.  A null id is
     never the smallest, and a null-id row without links has a null component.
     ``stays`` marks one row of each group: that with the smallest id, and of rows
-    with that same id the first one read.  ``place`` is the row's number by
-    ``with_place``.  Other columns are not read.
+    with that same id the one with the smallest place.  ``place`` is the row's
+    place by ``with_place``.  Other columns are not read.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")

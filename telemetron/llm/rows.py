@@ -1,4 +1,4 @@
-"""Row numbers that lead from a small result back to the full rows of a table."""
+"""Places of rows that lead from a small result back to the full rows of a table."""
 
 from __future__ import annotations
 
@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from telemetron.session import work_dir
 
-#: Rows up to which a list of places is broadcast (8 bytes each, and a few small columns).
-BROADCAST_ROWS = 2_000_000
+#: Rows up to which a list of places is broadcast (16 bytes each, and a few small columns).
+BROADCAST_ROWS = 1_000_000
+PLACE = "struct<file:bigint,row:bigint>"
+
+
+def _place() -> Column:
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def with_place(table: DataFrame) -> DataFrame:
-    """Numbers the rows of a table that is read from files, in the same way at every read."""
-    return table.withColumn("place", F.monotonically_increasing_id())
+    """Adds each row's file, as a hash of its path, and its number in that file.
+
+    The table must be read from Parquet files.  However Spark splits the files
+    among tasks, a row has the same place at every read.
+    """
+    return table.withColumn("place", _place())
 
 
 def small(rows: DataFrame) -> DataFrame:
@@ -27,7 +36,7 @@ def without_places(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ``dropped`` is stored first, as it may be costly to compute.
     """
     gone = stored(dropped.select(F.col("place").alias("_dropped_place")).distinct(), f"{work_dir(docs.sparkSession, 'dropped')}/places")
-    rows = docs.withColumn("_row_place", F.monotonically_increasing_id())
+    rows = docs.withColumn("_row_place", _place())
     return rows.join(small(gone), F.col("_row_place") == F.col("_dropped_place"), "left_anti").drop("_row_place")
 
 

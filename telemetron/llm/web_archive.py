@@ -117,7 +117,7 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", dat
 
     Null html is an empty payload.  Of equal payloads of 1000 bytes or more, the
     row with the greatest id is stored and the others revisit it; of rows with
-    that same id the last one read is stored.  A null id is written as an empty
+    that same id the one with the greatest place is stored.  A null id is written as an empty
     name and is the smallest.  ``date`` is the capture date of the records.
     Other columns are not read.
     """

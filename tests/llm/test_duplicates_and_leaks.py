@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from telemetron.llm.decontamination import leaked_items
 from telemetron.llm.exact_duplicates import exact_duplicates
 from telemetron.llm.near_duplicates import near_duplicates
+from telemetron.llm.rows import stored, with_place, without_places
 from telemetron.llm.web_archive import read_archive, write_archive
 from telemetron.session import work_dir
 
@@ -38,6 +39,18 @@ def test_exact_duplicates_with_colliding_digests(table):
     assert {tuple(r) for r in got} == {(i, max(same[i]), len(same[i])) for i in range(40)}
 
 
+def test_rows_are_found_again_when_files_are_split_otherwise(spark):
+    path = work_dir(spark, "test-splits")
+    spark.range(1200).selectExpr("id doc_id", "repeat(uuid(), 9) text").repartition(12).write.parquet(path)
+    docs = spark.read.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        dropped = stored(with_place(docs).where("doc_id % 3 = 0").select("place"), work_dir(spark, "test-dropped"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.doc_id for r in without_places(docs, dropped).collect()} == {i for i in range(1200) if i % 3}
+
+
 def brute_force_groups(docs):
     sets = {}
     for key, text in docs:
