@@ -3,8 +3,10 @@
 Words are counted over all training documents.  The most frequent ones, the
 start and the end are slots of their own; all others share slots by their ending.
 The model predicts a word's slot from the two slots before it: a linear map of
-their vectors is compared with every slot's vector.  It is trained in NumPy by
-noise-contrastive estimation on a bounded sample of the training documents.
+their vectors is compared with every slot's vector.  It is trained by
+noise-contrastive estimation on all training documents: in each round every task
+starts from the same weights and updates them on its own partition, and the means
+of all tasks' weights start the next round.
 
 For any pair of slots the exact normaliser is a product of two matrices, so it
 is computed once for all pairs, and log-probabilities are table look-ups.  A
@@ -31,9 +33,9 @@ SLOTS, ENDINGS = 1024, 64
 START, END = 0, 1
 #: Frequent words whose counts every task holds (16 bytes each); counts of all others are joined.
 HELD_WORDS = 200_000
-#: Training documents that the slot model is fitted on.
-SAMPLE_DOCUMENTS = 3000
-DIMENSIONS, NOISE, BATCH, EPOCHS, RATE = 32, 256, 2048, 4, 0.1
+DIMENSIONS, NOISE, BATCH, ROUNDS, RATE = 32, 256, 2048, 4, 0.1
+#: Words that a task shuffles at once.
+SHUFFLED = 1_000_000
 
 END_WORD = np.uint64(0x656E64)
 
@@ -78,6 +80,7 @@ class Words(NamedTuple):
     shared: np.ndarray  # log10 of count + words + 1 of each ending's slot
     total: int
     distinct: int
+    slot_counts: np.ndarray
 
     def slots(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         own = self.slot(hashes)
@@ -100,59 +103,112 @@ def known_words(counts: DataFrame) -> Words:
     in_own = np.isin(words, own)
     endings = top["ending"].to_numpy(np.int64)[in_own]
     sums -= np.stack((np.bincount(endings, n[in_own], ENDINGS), np.bincount(endings, minlength=ENDINGS)))
-    return Words(Lookup(words, n), slot, np.log10(sums.sum(0) + 1), total, distinct)
+    of_own = Lookup(words, n)(np.append(END_WORD, own))
+    slot_counts = np.concatenate(([0], of_own, np.zeros(SLOTS - ENDINGS - 2 - len(own)), sums[0]))
+    return Words(Lookup(words, n), slot, np.log10(sums.sum(0) + 1), total, distinct, slot_counts)
 
 
 def _added(rows: int, index: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sums the rows of ``values`` that have one index."""
-    order = np.argsort(index, kind="stable")
-    found, at = np.unique(index[order], return_index=True)
-    out = np.zeros((rows, values.shape[1]), np.float32)
-    out[found] = np.add.reduceat(values[order], at)
-    return out
+    width = values.shape[1]
+    places = (index[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(places, values.ravel(), rows * width).reshape(rows, width).astype(np.float32)
 
 
-def train(slots: list[np.ndarray], seed: int = 11) -> Tables:
-    """Fits the slot model on sequences of slots and normalises it for every pair of slots."""
+class Weights(NamedTuple):
+    """``given`` has a slot's vector as context; ``wanted`` its vector as the next slot, and its bias in the last column."""
+
+    given: np.ndarray
+    wanted: np.ndarray
+    maps: np.ndarray  # of the slot before, and of the one before that
+
+
+def starting_weights(frequency: np.ndarray, seed: int = 11) -> Weights:
     rng = np.random.default_rng(seed)
-    gap = np.full(2, START, np.int64)
-    line = np.concatenate([gap, *[np.concatenate((s, gap)) for s in slots]])
+    given, wanted = (rng.normal(0, 0.1, (len(frequency), DIMENSIONS)).astype(np.float32) for _ in range(2))
+    maps = np.stack([np.eye(DIMENSIONS, dtype=np.float32) * w for w in (1.0, 0.5)])
+    return Weights(given, np.column_stack((wanted, np.log(frequency).astype(np.float32))), maps)
+
+
+def update(weights: Weights, squares: Weights, line: np.ndarray, frequency: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+    """Contrastive updates, in place, on a line of slots in which two starts stand before every text."""
+    given, wanted, maps = weights
+    noise_log = np.log(NOISE * frequency).astype(np.float32)
+    reach = np.cumsum(frequency)
     target = np.flatnonzero(line != START)
-    counts = np.bincount(line[target], minlength=SLOTS) + 1.0
+    rng.shuffle(target)
+    for at in range(0, len(target), BATCH):
+        t = target[at:at + BATCH]
+        word, before = line[t], [line[t - 1], line[t - 2]]
+        noise = np.minimum(np.searchsorted(reach, rng.random(NOISE), "right"), len(reach) - 1)
+        vectors = [given[b] for b in before]
+        state = np.column_stack((vectors[0] @ maps[0] + vectors[1] @ maps[1], np.ones(len(t), np.float32)))
+        hit = 1 - 1 / (1 + np.exp(noise_log[word] - (state * wanted[word]).sum(1)))
+        miss = -1 / (1 + np.exp(noise_log[noise] - state @ wanted[noise].T))
+        back = (hit[:, None] * wanted[word] + miss @ wanted[noise])[:, :-1]
+        steps = Weights(
+            _added(len(given), np.concatenate(before), np.concatenate([back @ m.T for m in maps])),
+            _added(len(wanted), np.concatenate((word, noise)), np.concatenate((hit[:, None] * state, miss.T @ state))),
+            np.stack([v.T @ back for v in vectors]))
+        for p, square, step in zip(weights, squares, steps, strict=True):
+            step /= len(t) ** 0.5
+            square += step * step
+            p += rate * step / np.sqrt(square)
+
+
+def train(texts: DataFrame, slot_counts: np.ndarray) -> Weights:
+    """Fits the slot model on all rows of (slots), the slots of a text as 16-bit numbers."""
+    counts = slot_counts + 1.0
     counts[START] = 1e-9
     frequency = counts / counts.sum()
-    bias = np.log(frequency).astype(np.float32)
-    noise_log = np.log(NOISE * frequency).astype(np.float32)
-    given, wanted = (rng.normal(0, 0.1, (SLOTS, DIMENSIONS)).astype(np.float32) for _ in range(2))
-    maps = [np.eye(DIMENSIONS, dtype=np.float32) * w for w in (1.0, 0.5)]
-    params = [given, wanted, *maps, bias[:, None]]
-    squares = [np.full(p.shape, 0.1, np.float32) for p in params]
-
-    def surplus(scores):
-        return 1 / (1 + np.exp(-scores))
-    for epoch in range(EPOCHS):
-        rng.shuffle(target)
-        for at in range(0, len(target), BATCH):
-            t = target[at:at + BATCH]
-            word, before = line[t], [line[t - 1], line[t - 2]]
-            noise = rng.choice(SLOTS, NOISE, p=frequency)
-            vectors = [given[b] for b in before]
-            state = vectors[0] @ maps[0] + vectors[1] @ maps[1]
-            hit = 1 - surplus((state * wanted[word]).sum(1) + bias[word] - noise_log[word])
-            miss = -surplus(state @ wanted[noise].T + bias[noise] - noise_log[noise])
-            back = hit[:, None] * wanted[word] + miss @ wanted[noise]
-            steps = [
-                _added(SLOTS, np.concatenate(before), np.concatenate([back @ m.T for m in maps])),
-                _added(SLOTS, np.concatenate((word, noise)), np.concatenate((hit[:, None] * state, miss.T @ state))),
-                *[v.T @ back for v in vectors],
-                _added(SLOTS, np.concatenate((word, noise)), np.concatenate((hit, miss.sum(0)))[:, None])]
-            for p, square, step in zip(params, squares, steps, strict=True):
-                step /= len(t) ** 0.5
-                square += step * step
-                p += RATE * (1 - epoch / EPOCHS) * step / np.sqrt(square)
-            bias = params[-1][:, 0]
-    one = (given @ maps[0] @ wanted.T + bias).astype(np.float64)
-    two = (given @ maps[1] @ wanted.T).astype(np.float64)
+    weights = starting_weights(frequency)
+    columns = [f"w{i}" for i in range(DIMENSIONS + 1)]
+    schema = "place int, share double, " + ", ".join(f"{c} float" for c in columns)
+    for number in range(ROUNDS):
+        shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+        def run(batches, shared=shared, number=number):
+            own = Weights(*[w.copy() for w in shared.value])
+            squares = Weights(*[np.full(w.shape, 0.1, np.float32) for w in own])
+            rng = np.random.default_rng((number, TaskContext.get().partitionId()))
+            seen = np.zeros(len(frequency))
+            for line in _lines(batches):
+                update(own, squares, line, frequency, RATE * (1 - number / ROUNDS), rng)
+                seen += np.bincount(line, minlength=len(seen))
+            if seen.any():
+                # A slot's vectors count by how often the task met the slot.
+                rows = np.concatenate([np.pad(w, ((0, 0), (0, len(columns) - w.shape[1]))) for w in (own.given, own.wanted, *own.maps)])
+                share = np.concatenate((seen + 1e-3, seen + 1e-3, np.full(2 * DIMENSIONS, seen.sum())))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), pa.array(share), *map(pa.array, rows.T.copy())],
+                                                 names=["place", "share", *columns])
+        means = texts.mapInArrow(run, schema).groupBy("place").agg(
+            *[(F.sum(F.col(c) * F.col("share")) / F.sum("share")).cast("float").alias(c) for c in columns]).toPandas()
+        shared.unpersist()
+        if len(means):
+            rows, n = means.sort_values("place")[columns].to_numpy(np.float32), len(frequency)
+            weights = Weights(rows[:n, :-1].copy(), rows[n:2 * n].copy(), rows[2 * n:, :-1].reshape(2, DIMENSIONS, DIMENSIONS).copy())
+    return weights
+
+
+def _lines(batches):
+    """Lines of about SHUFFLED slots, with two starts before every text and at the end."""
+    gap, parts, size = np.full(2, START, np.int16), [], 0
+    for batch in batches:
+        for slots in batch.column(0):
+            parts += [gap, np.frombuffer(slots.as_buffer(), np.int16)]
+            size += len(parts[-1])
+            if size >= SHUFFLED:
+                yield np.concatenate((*parts, gap)).astype(np.int64)
+                parts, size = [], 0
+    if parts:
+        yield np.concatenate((*parts, gap)).astype(np.int64)
+
+
+def normalised(weights: Weights) -> Tables:
+    """The model's probabilities for every pair of slots."""
+    given, wanted, maps = weights
+    one = (given @ maps[0] @ wanted[:, :-1].T + wanted[:, -1]).astype(np.float64)
+    two = (given @ maps[1] @ wanted[:, :-1].T).astype(np.float64)
     one[:, START] = -np.inf  # nothing is followed by the place before a text
     top = one.max(1, keepdims=True), two.max(1, keepdims=True)
     norm = np.log(np.exp(one - top[0]) @ np.exp(two - top[1]).T) + top[0] + top[1].T
@@ -193,9 +249,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 slots = words.slots(hashes, endings).astype(np.int16)
                 found += [slots[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["slots"])
-    rows = max(1, counts.where(F.col("word") == int(END_WORD)).agg(F.sum("n")).first()[0] or 0)  # one end each
-    sample = learned.sample(min(1.0, SAMPLE_DOCUMENTS / rows), seed=5).mapInArrow(as_slots, "slots binary").collect()
-    tables = train([np.frombuffer(r[0], np.int16).astype(np.int64) for r in sample])
+    learned.mapInArrow(as_slots, "slots binary").write.parquet(f"{folder}/slots")
+    tables = normalised(train(spark.read.parquet(f"{folder}/slots"), words.slot_counts))
     shared = spark.sparkContext.broadcast((words, tables))
     schema = f"row long, word long, n long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double"
 

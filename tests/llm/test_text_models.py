@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from telemetron.llm.chat import chat_windows, read_turns
-from telemetron.llm.language_model import START, score_texts, train
+from telemetron.llm.language_model import SLOTS, START, normalised, score_texts, train
 from telemetron.llm.licences import scan_licences
 from telemetron.llm.packing import UnitTokenizer, pack_documents, tokenizer_file
 from telemetron.llm.quality import score_quality
@@ -51,9 +51,11 @@ def test_licences_by_phrase_and_by_notice(spark):
         (8, 2, 0, 4, "mit", "mit"), (13, 0, None, None, "", "gpl-3"), (5, 0, None, None, "", ""), (0, 0, None, None, "", "")]
 
 
-def test_slot_probabilities_sum_to_one():
+def test_slot_probabilities_sum_to_one(spark):
     rng = np.random.default_rng(1)
-    model = train([rng.integers(1, 30, 50) for _ in range(40)])
+    slots = [rng.integers(1, 30, 50) for _ in range(40)]
+    texts = spark.createDataFrame([(s.astype(np.int16).tobytes(),) for s in slots], "slots binary")
+    model = normalised(train(texts, np.bincount(np.concatenate(slots), minlength=SLOTS)))
     for before, earlier in ((START, START), (5, 9), (29, START)):
         logs = model.one[before] + model.two[earlier] - model.norm[before, earlier]
         assert abs((10.0 ** logs.astype(float)).sum() - 1) < 1e-4
@@ -67,6 +69,15 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) and all(r.n_tokens == 81 for r in rows if r.doc_id < 400)
 
 
+def test_language_model_learns_from_every_document(spark):
+    # Only one long document says "left right"; in all others the two words are apart.
+    text = F.when(F.col("id") == 0, F.lit("left right " * 30_000)).otherwise(F.lit("left a b right c d"))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    asked = spark.createDataFrame([(-1, "left right left right left right"), (-2, "left right")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs.union(asked), F.col("doc_id") < 0).where("held_out").collect()}
+    assert score[-1] - score[-2] > 4 * np.log10(0.2)  # of the four words more
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(4)
     plain = lambda: " ".join(f"word{rng.randrange(300)}" for _ in range(60)) + "."
