@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from telemetron.llm.chat import chat_windows, read_turns
@@ -24,6 +25,15 @@ def test_ids_equal_the_tokenizers_library():
     assert got == [reference.encode(t, add_special_tokens=False).ids for t in [*ODD_TEXTS, ""]]
 
 
+def test_ids_of_stored_documents_equal_the_tokenizers_library(sf001):
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(tokenizer_file().replace(".tiktoken", ".json"))
+    texts = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].combine_chunks()
+    expected = reference.encode_batch([t or "" for t in texts.to_pylist()], add_special_tokens=False)
+    for ids, other in zip(UnitTokenizer(tokenizer_file())(texts), expected, strict=True):
+        assert ids.tolist() == other.ids
+
+
 def test_packed_pieces_restore_every_document(spark):
     docs = spark.createDataFrame([(i, "word " * (i * 37 % 3000), "x") for i in range(60)] + [(None, None, None)], DOCS).coalesce(1)
     rows = pack_documents(docs, tokenizer_file(), end_id=1).toPandas()
