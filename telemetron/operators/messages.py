@@ -109,12 +109,6 @@ def stamp_ingest_time(decoded: DataFrame, clock: Column | None = None) -> DataFr
     return decoded.withColumn("time_bucket", TF.ms_from_instant(clock))
 
 
-def stamp_batch(df: DataFrame, batch_id, column: str = "batch_id") -> DataFrame:
-    """Adds one constant stamp to every row of a micro-batch, run or rollup."""
-    value = batch_id if isinstance(batch_id, Column) else F.lit(batch_id).cast("bigint")
-    return df.withColumn(column, value)
-
-
 def assign_time_buckets(df: DataFrame, millis: str = "time_bucket", tz: str = "UTC") -> DataFrame:
     """Adds the archive directory columns from one ms stamp: ``dateid`` and ``batchId``.
 

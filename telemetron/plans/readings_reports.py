@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetron.functions import timefmt as TF
-from telemetron.functions.readings import checked_readings, with_event_ms, with_kind, with_season
+from telemetron.functions.readings import with_event_ms, with_kind, with_season
 from telemetron.operators import stats as S
 from telemetron.sources.tables import read_table
 
@@ -340,9 +340,5 @@ def run_latest_reading_per_sensor(spark: SparkSession, tables_dir: str) -> DataF
     return latest_reading_per_sensor(_sensors(spark, tables_dir))
 
 
-def run_checked_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checked_readings(_sensors(spark, tables_dir))
-
-
 def run_sensor_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensor_uptime(_sensors(spark, tables_dir))

@@ -9,6 +9,8 @@
   run appends nothing.
 * :func:`rollup_catch_up` — repeats the rollup one week of batches at a time
   until the history has caught up.
+* :func:`rollup_late_registrations` — adds the rows that earlier runs left out
+  because a sensor wasn't registered yet.
 * :func:`latest_report` — all-history statistics of the sensors seen at the
   newest processing stamp of the stamped CSV.
 * :func:`csv_summary` — per-sensor summary of the dirty replay CSV, sorted, as
@@ -17,11 +19,11 @@
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetron import schemas
+from telemetron.functions.timefmt import MS_PER_DAY
 from telemetron.operators import stats as S
 from telemetron.session import work_dir
 from telemetron.sinks.files import ExclusiveLock, append_table, path_exists, write_csv
@@ -106,6 +108,48 @@ def rollup_catch_up(spark: SparkSession, readings: DataFrame, history_path: str,
     return history.where(F.col("batch_id").isin(*appended_marks))
 
 
+def past_runs(history: DataFrame, first_batch: int) -> DataFrame:
+    """(day, after, upto): each past run covers the batches in (after, upto]; a row for every UTC day that these touch.
+
+    Batches are looked up by an equality of days before the bounds are compared.
+    The one unpartitioned window is over the runs, not over their rows.
+    """
+    before = F.coalesce(F.lag("batch_id").over(Window.orderBy("batch_id")), F.least(F.lit(first_batch), "batch_id") - 1)
+    runs = history.select("batch_id").distinct().select(before.alias("after"), F.col("batch_id").alias("upto"))
+    return runs.select("after", "upto", F.explode(F.sequence(_day(F.col("after") + 1), _day(F.col("upto")))).alias("day"))
+
+
+def _day(stamp: Column) -> Column:
+    return F.floor(stamp / F.lit(MS_PER_DAY))
+
+
+def rollup_late_registrations(spark: SparkSession, readings: DataFrame, history_path: str,
+                              sensor_data: DataFrame, sensor_location: DataFrame) -> DataFrame:
+    """Append the rows of sensors that a past run skipped and that both dictionaries know by now; return these rows.
+
+    A run that has a row of a sensor is complete for that sensor, so existing
+    rows stay as they are and a second call appends nothing.  Readings after
+    the newest run are left to the next rollup.
+    """
+    with ExclusiveLock(spark, history_path.rstrip("/") + ".lock"):
+        history = _read_history(spark, history_path)
+        first = readings.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return spark.createDataFrame([], schemas.AGGREGATION)
+        runs, batch = past_runs(history, first), F.col("batch_id")
+        covered = readings.select("id", "value", "batch_id", _day(batch).alias("day")).join(runs, "day").where(
+            (batch > F.col("after")) & (batch <= F.col("upto")))
+        stats = covered.groupBy("id", F.col("upto").alias("batch_id")).agg(*S.value_stats())
+        missing = stats.join(history.select("id", "batch_id"), ["id", "batch_id"], "left_anti")
+        # Stored first: once appended, the rows are no longer missing.
+        found = f"{work_dir(spark, 'late-registrations')}/rows"
+        S.enrich(missing, sensor_data, sensor_location).select(*HISTORY_COLUMNS).write.parquet(found)
+        rows = spark.read.schema(schemas.AGGREGATION).parquet(found)
+        if not rows.isEmpty():
+            append_table(rows, history_path, HISTORY_COLUMNS)
+    return rows
+
+
 def latest_report(stamped: DataFrame, sensor_data: DataFrame, sensor_location: DataFrame,
                   stats_out: str | None = None, stamp: str = "time_bucket") -> DataFrame:
     """All-history statistics of the sensors whose newest stamp is the newest overall, enriched.

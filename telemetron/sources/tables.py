@@ -34,8 +34,3 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, tables_dir: str, name: str, column: str = "line") -> DataFrame:
     """A table of text lines (one column), e.g. a CSV file kept as lines."""
     return read_table(spark, tables_dir, name).select(column)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files under ``path`` as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")

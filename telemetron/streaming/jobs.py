@@ -25,13 +25,12 @@ from telemetron.functions import timefmt as TF
 from telemetron.functions.avro import with_avro
 from telemetron.operators import messages as M
 from telemetron.sinks import upsert as U
+from telemetron.session import settings
 from telemetron.sinks.files import csv_line, register_table
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
 SESSION_GAP_MS = 1_800_000
 UPSERT_BUCKETS = 64
-#: Files, and so writer tasks, that one minute of a micro-batch is spread over at most.
-FILES_PER_MINUTE = 16
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -123,18 +122,21 @@ def writer_tasks(df: DataFrame) -> int:
 
 def _archive_writer(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet",
                     tasks: int | None = None):
-    # A live micro-batch covers a minute or two, so each minute's rows are
-    # spread over several files.  An explicit task count keeps adaptive
-    # execution from folding many small directories into one writer task.
-    part = F.pmod(F.xxhash64("id", "value", "input_time"), F.lit(FILES_PER_MINUTE))
-    clustered = rows.repartition(tasks or writer_tasks(rows), F.col("dateid"), F.col("batchId"), part)
-    return (_writer(clustered, checkpoint, trigger).format(fmt).partitionBy("dateid", "batchId")
-            .option("path", path).start())
+    # One task writes a minute's rows of a micro-batch into one file, unless they exceed the size that adaptive
+    # execution advises: then it splits them.  It must not fold the minutes of a backlog into few tasks, however
+    # few bytes they have, as each is a folder to write.
+    clustered = rows.hint("rebalance", tasks or writer_tasks(rows), F.col("dateid"), F.col("batchId"))
+    with settings(rows.sparkSession, spark__sql__adaptive__coalescePartitions__enabled="false"):
+        return (_writer(clustered, checkpoint, trigger).format(fmt).partitionBy("dateid", "batchId")
+                .option("path", path).start())
 
 
 def archive_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Archive decoded readings under ``dateid=…/batchId=…`` by arrival time (Parquet, exactly once)."""
-    rows = archived_stream(messages).drop("event_ms")
+    """Archive decoded readings under ``dateid=…/batchId=…`` by arrival time (Parquet, exactly once).
+
+    ``written_ms``, the stamp of the micro-batch, lets ``telemetron.plans.archive`` compact a living archive.
+    """
+    rows = archived_stream(messages).drop("event_ms").withColumn("written_ms", batch_stamp())
     return _archive_writer(rows, path, checkpoint, trigger)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron import schemas
+from telemetron.plans import archive
 from telemetron.session import work_dir
 from telemetron.sinks.upsert import read_upserted
 from telemetron.sources.messages import read_messages_stream
@@ -57,8 +58,9 @@ def run_quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingests the topic, then stores the set-aside messages that only their semicolons kept from decoding."""
     work = work_dir(spark, "quarantine_replay")
     table, quarantine = os.path.join(work, "sensors"), os.path.join(work, "quarantine")
-    _await(J.ingest_to_table(_source(spark, tables_dir), table, quarantine, os.path.join(work, "checkpoint"), DRAIN))
-    return replay_quarantine(spark, table, quarantine, os.path.join(work, "replays"))
+    name = os.path.basename(work).replace("-", "_")
+    _await(J.ingest_to_table(_source(spark, tables_dir), table, quarantine, os.path.join(work, "checkpoint"), DRAIN, table_name=name))
+    return replay_quarantine(spark, table, quarantine, os.path.join(work, "replays"), table_name=name)
 
 
 def run_streaming_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +83,15 @@ def run_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archive(spark, path)
 
 
+def run_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives the topic by minutes, compacts all closed days and reads the whole archive back."""
+    work = work_dir(spark, "archive_compaction")
+    path, compacted = os.path.join(work, "archive"), os.path.join(work, "compacted")
+    _await(J.archive_stream(_source(spark, tables_dir), path, os.path.join(work, "checkpoint"), DRAIN))
+    archive.compact_archive(spark, path, compacted)
+    return archive.with_hour_files(archive.read_archive_with_compaction(spark, path, compacted))
+
+
 def run_split_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "split_stream")
     paths = {r: os.path.join(work, r) for r in ("temperature", "rest")}
@@ -93,9 +104,9 @@ def run_archive_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     from telemetron.functions.avro import with_avro
 
     work = work_dir(spark, "archive_and_publish")
-    archive, topic = os.path.join(work, "archive"), os.path.join(work, "topic")
-    _await(*J.archive_and_publish(_source(spark, tables_dir), archive, topic, os.path.join(work, "checkpoint"), DRAIN))
-    rows = read_archive(spark, archive, "json").select("id", "value", "input_time", "ip", "time_bucket")
+    records, topic = os.path.join(work, "archive"), os.path.join(work, "topic")
+    _await(*J.archive_and_publish(_source(spark, tables_dir), records, topic, os.path.join(work, "checkpoint"), DRAIN))
+    rows = read_archive(spark, records, "json").select("id", "value", "input_time", "ip", "time_bucket")
     # The archive holds one small file per minute directory; merge the read
     # splits so the Arrow encoder runs in a bounded number of Python tasks.
     return with_avro(rows.coalesce(J.writer_tasks(rows)))
@@ -163,13 +174,18 @@ def _sql_statements():
 
     decoded = f"(SELECT * FROM ({decoded_messages_sql()}) WHERE reason IS NULL)"
     hour = "strftime(epoch_ms({ms}), '%Y-%m-%d-%H')"
-    archive = f"""
+    archived = f"""
 SELECT id, value, input_time, ip, arrival_ms AS time_bucket, {hour.format(ms="arrival_ms")} AS dateid,
        arrival_ms // 60000 AS batchId FROM {decoded}"""
     stats = "count(*) AS n, max(value) AS max, min(value) AS min, avg(value) AS avg"
     return {
-        "archive_stream": archive,
-        "split_stream": f"SELECT *, CASE WHEN contains(id, 'T') THEN 'temperature' ELSE 'rest' END AS route FROM ({archive})",
+        "archive_stream": archived,
+        "archive_compaction": f"""
+WITH a AS ({archived}), d AS (SELECT max(dateid)[:10] AS open_day FROM a),
+     minutes AS (SELECT dateid, count(DISTINCT batchId) AS files FROM a GROUP BY dateid)
+SELECT a.*, a.dateid < d.open_day AS compacted, CASE WHEN a.dateid < d.open_day THEN 1 ELSE minutes.files END AS hour_files
+FROM a JOIN minutes ON a.dateid = minutes.dateid, d""",
+        "split_stream": f"SELECT *, CASE WHEN contains(id, 'T') THEN 'temperature' ELSE 'rest' END AS route FROM ({archived})",
         "hourly_sensor_stats": f"""
 SELECT epoch_ms(event_ms // 3600000 * 3600000) AS window_start, id, {stats}
 FROM {decoded} WHERE event_ms IS NOT NULL GROUP BY 1, 2""",
@@ -210,6 +226,8 @@ SELECT * FROM c WHERE NOT in_range OR NOT on_grid""",
 
 _SQL = _sql_statements()
 ARCHIVE_STREAM_SQL = _SQL["archive_stream"]
+#: For one drained micro-batch of fewer than a million readings an hour: a file for each open minute and closed hour.
+ARCHIVE_COMPACTION_SQL = _SQL["archive_compaction"]
 SPLIT_STREAM_SQL = _SQL["split_stream"]
 HOURLY_SENSOR_STATS_SQL = _SQL["hourly_sensor_stats"]
 SLIDING_SENSOR_STATS_SQL = _SQL["sliding_sensor_stats"]

@@ -317,18 +317,6 @@ def test_late_reading_moves_a_session_across_a_period_edge(spark, scratch):
     assert rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])) == [("T1", edge - 60_000, edge + 60_000, 2)]
 
 
-def test_one_minute_is_archived_by_several_tasks(spark, scratch):
-    # Made-up readings that all arrive in the same minute.
-    arrival = datetime(2025, 4, 1, 10, 0, 30)
-    spark.createDataFrame([(None, f"T{i},20,1743501600.000,ip".encode(), "t", 0, i, arrival, 0) for i in range(200)],
-                          schemas.MESSAGES).coalesce(1).write.parquet(os.path.join(scratch, "topic"))
-    path = os.path.join(scratch, "archive")
-    drain(J.archive_stream(read_messages_stream(spark, os.path.join(scratch, "topic")), path, os.path.join(scratch, "c"), DRAIN))
-    got = read_archive(spark, path)
-    assert got.count() == 200 and got.select("dateid", "batchId").distinct().count() == 1
-    assert got.select(F.input_file_name()).distinct().count() > 2
-
-
 def test_drained_ingest_is_a_catalog_table(spark, sf0001):
     from telemetron.streaming import runs
 
