@@ -1,105 +1,31 @@
-"""Keyed result tables in Parquet, changed by streaming ``foreachBatch`` sinks.
+"""Keyed results of streaming jobs, stored as changes.
 
-Rows belong to buckets, and a change rewrites only the buckets that it touches.
-Nothing is replaced in place::
-
-    data/version=<v>/      rows of the buckets that version v rewrote, in order of bucket
-    manifests/<v>/         for every bucket that has rows, the version that holds them
-    current.json           the newest manifest and the micro-batch that wrote it
-
-Renaming a new ``current.json`` over the old one is the commit.  A job that
-stops earlier leaves the table as it was, and the repeated micro-batch writes
-folders of its own.  A micro-batch that is repeated after its commit changes
-nothing.  A bucket that loses its last row leaves the manifest.  One job writes
-a table at a time.  Folders that the current manifest doesn't name may be
-deleted once no reader uses them.
+Each micro-batch writes the rows that it changed to a partition of its own, and a
+repeated micro-batch replaces it.  Readers take the newest row of every key.  So
+nothing written earlier is read or rewritten on the way, however old the key.
+One stream (checkpoint) writes a table.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from telemetron.sinks.files import read_small_file, replace_small_file
-
-BUCKET = "_bucket"
-MANIFEST_SCHEMA = f"{BUCKET} bigint, version string"
-
-
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _current(spark: SparkSession, path: str) -> dict | None:
-    text = read_small_file(spark, f"{path}/current.json")
-    return json.loads(text) if text else None
-
-
-def _manifest(spark: SparkSession, path: str, current: dict) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifests/{current['version']}")
-
-
-def _rows(spark: SparkSession, path: str, current: dict, manifest: DataFrame) -> DataFrame:
-    """The rows of the manifest's buckets.
-
-    Only the versions that the manifest names are listed, and the range of its
-    buckets is pushed down to files that are sorted by bucket.
-    """
-    schema = StructType.fromJson(current["schema"])
-    found = manifest.groupBy("version").agg(F.min(BUCKET).alias("lo"), F.max(BUCKET).alias("hi")).collect()
-    if not found:
-        return spark.createDataFrame([], schema)
-    files = spark.read.schema(StructType(schema.fields).add("version", "string")).option("basePath", f"{path}/data").parquet(
-        *[f"{path}/data/version={row.version}" for row in found])
-    within = files.where(F.col(BUCKET).between(min(row.lo for row in found), max(row.hi for row in found)))
-    return within.join(manifest, [BUCKET, "version"], "left_semi").select(*schema.names)
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], bucket: Column, batch: int, source: str,
-           deleted: Column | None = None) -> None:
-    """Replaces or inserts the rows of ``changes`` by ``keys``; rows that meet ``deleted`` remove their key.
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], batch: int, deleted: Column | None = None) -> None:
+    """Stores the rows that micro-batch ``batch`` changed, one for each key at most.
 
-    ``changes`` has one row for each key at most, and ``bucket`` is computed
-    from the keys alone.  ``source`` names the stream (its checkpoint) and
-    ``batch`` its micro-batch, by which a repeated one is known.
+    Rows that meet ``deleted`` remove their key.
     """
-    spark, keys = changes.sparkSession, list(keys)
-    current = _current(spark, path)
-    if current and current["source"] == source and batch <= current["batch"]:
-        return
-    fresh = changes.withColumn(BUCKET, bucket.cast("bigint")).withColumn(
-        "_deleted", F.lit(False) if deleted is None else deleted).persist()
-    try:
-        if fresh.isEmpty():
-            return
-        touched = fresh.select(BUCKET).distinct()
-        rows = fresh.where("not _deleted").drop("_deleted")
-        if current:
-            rows = rows.select(*StructType.fromJson(current["schema"]).names)
-            manifest = _manifest(spark, path, current)
-            stored = _rows(spark, path, current, manifest.join(touched, BUCKET, "left_semi"))
-            rows = rows.unionByName(stored.join(fresh.select(BUCKET, *keys), [BUCKET, *keys], "left_anti"))
-        version = uuid.uuid4().hex
-        data = f"{path}/data/version={version}"
-        rows.repartitionByRange(BUCKET, *keys).sortWithinPartitions(BUCKET).write.parquet(data)
-        named = spark.read.schema(rows.schema).parquet(data).select(BUCKET).distinct().withColumn("version", F.lit(version))
-        if current:
-            named = named.union(manifest.join(touched, BUCKET, "left_anti"))
-        named.write.parquet(f"{path}/manifests/{version}")
-        replace_small_file(spark, f"{path}/current.json", json.dumps(
-            {"version": version, "source": source, "batch": batch, "schema": rows.schema.jsonValue()}))
-    finally:
-        fresh.unpersist()
+    rows = changes.select(
+        "*", F.struct(*keys).alias("_key"), (F.lit(False) if deleted is None else deleted).alias("_deleted"), F.lit(batch).alias("_batch"))
+    # Few changes give few files, however many partitions the state has.
+    (rows.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows of the table's last committed state, without the bucket column."""
-    current = _current(spark, path)
-    if current is None:
-        raise FileNotFoundError(f"no committed table under {path}")
-    return _rows(spark, path, current, _manifest(spark, path, current)).select(*columns)
+    """The newest row of every key that isn't deleted."""
+    newest = F.max_by(F.struct("_deleted", *columns), "_batch").alias("row")
+    return spark.read.parquet(path).groupBy("_key").agg(newest).where("not row._deleted").select(*[f"row.{name}" for name in columns])

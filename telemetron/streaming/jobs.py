@@ -1,4 +1,4 @@
-"""Streaming jobs: ingest, archives, routing, republishing, replay, windows, sessions, state.
+"""Streaming jobs: ingest, archives, routing, republishing, replay, windows, state.
 
 Every job takes a streaming DataFrame of topic messages (see
 ``telemetron.sources.messages.read_messages_stream``), output locations and a
@@ -11,14 +11,10 @@ to drain what is there and stop.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemetron.functions import sensors as SN
 from telemetron.functions import timefmt as TF
@@ -29,8 +25,6 @@ from telemetron.session import settings
 from telemetron.sinks.files import csv_line, register_table
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
-SESSION_GAP_MS = 1_800_000
-UPSERT_BUCKETS = 64
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -240,10 +234,9 @@ def current_replay(spark, root: str) -> str:
 
 # Keyed results --------------------------------------------------------------
 
-def _upsert_sink(df: DataFrame, path: str, keys: list[str], bucket: Column, checkpoint: str,
-                 trigger: dict | None) -> StreamingQuery:
+def _upsert_sink(df: DataFrame, path: str, keys: list[str], checkpoint: str, trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        U.upsert(batch, path, keys, bucket, epoch_id, checkpoint)
+        U.upsert(batch, path, keys, epoch_id)
 
     return _writer(df, checkpoint, trigger, mode="update").foreachBatch(write).start()
 
@@ -253,10 +246,8 @@ def _timed(messages: DataFrame) -> DataFrame:
     return d.where(F.col("event_ms").isNotNull()).withColumn("event_ts", TF.instant_from_ms(F.col("event_ms")))
 
 
-def _window_stats(messages: DataFrame, duration: str, slide: str | None, lateness: str | None) -> DataFrame:
+def _window_stats(messages: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
     t = _timed(messages)
-    if lateness:
-        t = t.withWatermark("event_ts", lateness)
     w = F.window("event_ts", duration, slide) if slide else F.window("event_ts", duration)
     v = F.col("value")
     return t.groupBy(w.alias("w"), "id").agg(
@@ -264,28 +255,17 @@ def _window_stats(messages: DataFrame, duration: str, slide: str | None, latenes
     ).select(F.col("w.start").alias("window_start"), "id", "n", "max", "min", "avg")
 
 
-def _window_bucket() -> Column:
-    # By hour and sensor hash, so that a batch rewrites only the hours and sensors near its readings.
-    return F.floor(F.unix_seconds(F.col("window_start")) / 3600) * UPSERT_BUCKETS + U.hash_bucket(["id"], UPSERT_BUCKETS)
-
-
-def hourly_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                        lateness: str | None = None) -> StreamingQuery:
+def hourly_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-sensor statistics in tumbling one-hour event-time windows, upserted as they change.
 
-    Without ``lateness`` no reading is ever too late: every window stays in
-    the state store so a late reading updates it.  A ``lateness`` such as
-    "7 days" bounds that state with a watermark, dropping readings later than it.
+    No reading is ever too late: every window stays in the state store.
     """
-    stats = _window_stats(messages, "1 hour", None, lateness)
-    return _upsert_sink(stats, path, ["window_start", "id"], _window_bucket(), checkpoint, trigger)
+    return _upsert_sink(_window_stats(messages, "1 hour"), path, ["window_start", "id"], checkpoint, trigger)
 
 
-def sliding_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                         lateness: str | None = None) -> StreamingQuery:
+def sliding_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-sensor statistics over one-hour event-time windows sliding every fifteen minutes."""
-    stats = _window_stats(messages, "1 hour", "15 minutes", lateness)
-    return _upsert_sink(stats, path, ["window_start", "id"], _window_bucket(), checkpoint, trigger)
+    return _upsert_sink(_window_stats(messages, "1 hour", "15 minutes"), path, ["window_start", "id"], checkpoint, trigger)
 
 
 def streaming_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -296,7 +276,7 @@ def streaming_sensor_stats(messages: DataFrame, path: str, checkpoint: str, trig
         F.count(F.lit(1)).alias("n"), F.max(v).alias("max"), F.min(v).alias("min"), F.avg(v).alias("avg"),
         F.max("event_ms").alias("last_event_ms"),
     )
-    return _upsert_sink(stats, path, ["id"], U.hash_bucket(["id"], UPSERT_BUCKETS), checkpoint, trigger)
+    return _upsert_sink(stats, path, ["id"], checkpoint, trigger)
 
 
 def latest_seen_upsert(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -309,19 +289,17 @@ def latest_seen_upsert(messages: DataFrame, path: str, checkpoint: str, trigger:
         "id", F.col("m.value").alias("value"), F.col("m.input_time").alias("input_time"), F.col("m.ip").alias("ip"),
         F.col("m.event_ms").alias("event_ms"), "first_seen_ms", "readings",
     )
-    return _upsert_sink(latest, path, ["id"], U.hash_bucket(["id"], UPSERT_BUCKETS), checkpoint, trigger)
+    return _upsert_sink(latest, path, ["id"], checkpoint, trigger)
 
 
-def streaming_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                    lateness: str | None = None) -> list[StreamingQuery]:
+def streaming_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Each distinct decodable payload emitted once, with its first topic timestamp and number of copies.
 
     Two append-only outputs under ``path``:
 
     * ``first`` — the first copy of each payload to arrive, through streaming
       de-duplication on the payload bytes (the state remembers every payload,
-      so a copy arriving much later still produces no second row; with
-      ``lateness`` the state is bounded by a watermark on the topic timestamp);
+      so a copy arriving much later still produces no second row);
     * ``copies`` — per micro-batch, each payload's copy count and smallest
       timestamp, written to the micro-batch's own partition (idempotent on
       replay).
@@ -330,11 +308,7 @@ def streaming_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: di
     rewrites earlier output.
     """
     d = M.decode_gateway_messages(messages.withColumn("payload", F.col("value")), keep=("payload", "timestamp"))
-    if lateness:
-        d = d.withWatermark("timestamp", lateness)
-        first = d.dropDuplicatesWithinWatermark(["payload"])
-    else:
-        first = d.dropDuplicates(["payload"])
+    first = d.dropDuplicates(["payload"])
     first_q = (_writer(first.drop("format"), os.path.join(checkpoint, "first"), trigger)
                .format("parquet").option("path", os.path.join(path, "first")).start())
     copies_path = os.path.join(path, "copies")
@@ -405,114 +379,3 @@ def streaming_enrichment(messages: DataFrame, types: DataFrame, locations: DataF
             batch.unpersist()
 
     return _writer(readings, checkpoint, trigger).foreachBatch(write).start()
-
-
-# Sessions -------------------------------------------------------------------
-
-SESSION_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("first_ms", T.LongType()),
-    T.StructField("last_ms", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("op", T.StringType()),
-])
-# Session rows are bucketed by 30-day period of their start and a hash of the sensor.
-SESSION_PERIOD_MS = 30 * 86_400_000
-SESSION_ID_BUCKETS = 16
-_SESSION_STATE = T.StructType([
-    T.StructField("first", T.ArrayType(T.LongType())),
-    T.StructField("last", T.ArrayType(T.LongType())),
-    T.StructField("n", T.ArrayType(T.LongType())),
-])
-
-
-def merge_sessions(first, last, n, points, gap_ms: int = SESSION_GAP_MS):
-    """Merge sorted-or-not sessions (first, last, n) with new distinct points into sessions.
-
-    Intervals are sorted by start; a new session begins where the start lies
-    more than ``gap_ms`` after the latest end seen so far.
-    """
-    import numpy as np
-
-    starts = np.concatenate([np.asarray(first, dtype=np.int64), np.asarray(points, dtype=np.int64)])
-    ends = np.concatenate([np.asarray(last, dtype=np.int64), np.asarray(points, dtype=np.int64)])
-    counts = np.concatenate([np.asarray(n, dtype=np.int64), np.ones(len(points), dtype=np.int64)])
-    order = np.lexsort((ends, starts))
-    starts, ends, counts = starts[order], ends[order], counts[order]
-    reach = np.maximum.accumulate(ends)
-    new = np.ones(len(starts), dtype=bool)
-    new[1:] = starts[1:] - reach[:-1] > gap_ms
-    group = np.cumsum(new) - 1
-    size = int(group[-1]) + 1 if len(group) else 0
-    out_first = np.full(size, np.iinfo(np.int64).max, dtype=np.int64)
-    out_last = np.full(size, np.iinfo(np.int64).min, dtype=np.int64)
-    out_n = np.zeros(size, dtype=np.int64)
-    np.minimum.at(out_first, group, starts)
-    np.maximum.at(out_last, group, ends)
-    np.add.at(out_n, group, counts)
-    return out_first, out_last, out_n
-
-
-def _session_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    points = pd.concat(list(batches))["event_ms"].to_numpy()
-    if state.exists:
-        first, last, n = state.get
-    else:
-        first, last, n = [], [], []
-    f, lst, cnt = merge_sessions(first, last, n, points)
-    state.update((f.tolist(), lst.tolist(), cnt.tolist()))
-    # Emit only what changed: new or altered sessions, and deletions of sessions merged away.
-    old = set(zip(first, last, n))
-    new = set(zip(f.tolist(), lst.tolist(), cnt.tolist()))
-    new_starts = {s[0] for s in new}
-    puts = sorted(new - old)
-    dels = sorted(s[0] for s in old - new if s[0] not in new_starts)
-    yield pd.DataFrame({
-        "id": [key[0]] * (len(puts) + len(dels)),
-        "first_ms": [p[0] for p in puts] + dels,
-        "last_ms": [p[1] for p in puts] + [None] * len(dels),
-        "n": [p[2] for p in puts] + [None] * len(dels),
-        "op": ["put"] * len(puts) + ["del"] * len(dels),
-    })
-
-
-def _ship_by_value() -> None:
-    # The session update function is pickled by value, so Python workers need
-    # only pandas and NumPy, not this package on their path.
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def sensor_sessions(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                    lateness: str | None = None) -> StreamingQuery:
-    """Activity sessions per sensor (gaps of at most 30 minutes), corrected by late readings.
-
-    Copies of a reading (same id and event time) are dropped by streaming
-    de-duplication; per sensor, the state holds its sessions and each new
-    batch of points is merged in.  Only changed sessions are emitted, with
-    deletions for sessions merged away, and the result table rewrites only
-    the (period, sensor-hash) buckets they fall in.  With ``lateness`` the
-    de-duplication state is bounded by a watermark on event time; copies later
-    than that may then count twice.
-    """
-    _ship_by_value()
-    timed = _timed(messages).select("id", "event_ms", "event_ts")
-    if lateness:
-        points = timed.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["id", "event_ms"])
-    else:
-        points = timed.dropDuplicates(["id", "event_ms"])
-    points = points.select("id", "event_ms")
-    sessions = points.groupBy("id").applyInPandasWithState(
-        _session_update, SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-    bucket = (F.floor(F.col("first_ms") / F.lit(SESSION_PERIOD_MS)) * F.lit(SESSION_ID_BUCKETS)
-              + U.hash_bucket(["id"], SESSION_ID_BUCKETS)).cast("bigint")
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        U.upsert(batch.drop("op"), path, ["id", "first_ms"], bucket, epoch_id, checkpoint, deleted=F.col("n").isNull())
-
-    return _writer(sessions, checkpoint, trigger, mode="update").foreachBatch(write).start()

@@ -22,6 +22,7 @@ from telemetron.sinks.upsert import read_upserted
 from telemetron.sources.messages import read_messages_stream
 from telemetron.sources.tables import read_catalog_table, read_table, table_path
 from telemetron.streaming import jobs as J
+from telemetron.streaming import sessions
 from telemetron.streaming.quarantine import replay_quarantine
 
 DRAIN = {"availableNow": True}
@@ -156,7 +157,15 @@ def run_streaming_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _keyed(spark, tables_dir, "sensor_sessions", J.sensor_sessions, ["id", "first_ms", "last_ms", "n"])
+    work = work_dir(spark, "sensor_sessions")
+    _await(sessions.sensor_sessions(_source(spark, tables_dir), f"{work}/sessions", f"{work}/checkpoint", DRAIN))
+    return sessions.read_sensor_sessions(spark, f"{work}/sessions")
+
+
+def run_silence_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "silence_alarms")
+    _await(sessions.watch_silences(_source(spark, tables_dir), f"{work}/reports", f"{work}/checkpoint", DRAIN))
+    return sessions.read_silence_alarms(spark, f"{work}/reports")
 
 
 def run_streaming_range_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +207,10 @@ WITH p AS (SELECT DISTINCT id, event_ms FROM {decoded} WHERE event_ms IS NOT NUL
            FROM p WINDOW w AS (PARTITION BY id ORDER BY event_ms)),
      r AS (SELECT *, sum(st) OVER (PARTITION BY id ORDER BY event_ms) AS sid FROM g)
 SELECT id, min(event_ms) AS first_ms, max(event_ms) AS last_ms, count(*) AS n FROM r GROUP BY id, sid""",
+        "silence_alarms": f"""
+WITH r AS (SELECT id, "timestamp" AS t, lead("timestamp") OVER (PARTITION BY id ORDER BY "timestamp") AS next FROM {decoded})
+SELECT id, t AS last_seen, t + INTERVAL 24 HOURS AS raised_at, next AS resumed_at FROM r
+WHERE coalesce(next, (SELECT max("timestamp") FROM messages)) > t + INTERVAL 24 HOURS""",
         "streaming_dedup": f"""
 SELECT any_value(id) AS id, any_value(value) AS value, any_value(input_time) AS input_time, any_value(ip) AS ip,
        any_value(event_ms) AS event_ms, min("timestamp") AS first_timestamp, count(*) AS copies
@@ -232,6 +245,7 @@ SPLIT_STREAM_SQL = _SQL["split_stream"]
 HOURLY_SENSOR_STATS_SQL = _SQL["hourly_sensor_stats"]
 SLIDING_SENSOR_STATS_SQL = _SQL["sliding_sensor_stats"]
 SENSOR_SESSIONS_SQL = _SQL["sensor_sessions"]
+SILENCE_ALARMS_SQL = _SQL["silence_alarms"]
 STREAMING_DEDUP_SQL = _SQL["streaming_dedup"]
 STREAMING_SENSOR_STATS_SQL = _SQL["streaming_sensor_stats"]
 LATEST_SEEN_UPSERT_SQL = _SQL["latest_seen_upsert"]

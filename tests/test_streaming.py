@@ -2,9 +2,9 @@
 
 import os
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 
-import pandas as pd
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from telemetron.sinks import upsert as U
 from telemetron.sinks.upsert import read_upserted
 from telemetron.sources.messages import read_messages_stream
 from telemetron.streaming import jobs as J
+from telemetron.streaming import sessions as S
 from telemetron.streaming.runs import read_archive, read_readings_table
 from tests.helpers import assert_same_rows, rows
 
@@ -170,7 +171,7 @@ def test_running_stats_latest_and_dedup(spark, topic, scratch):
     assert_same_rows(rows(dedup), rows(per_payload.drop("p")))
 
 
-def brute_sessions(pdf, gap=J.SESSION_GAP_MS):
+def brute_sessions(pdf, gap=S.SESSION_GAP_MS):
     out = []
     for sid, g in pdf.groupby("id"):
         t = sorted(set(int(x) for x in g["event_ms"]))
@@ -191,9 +192,9 @@ def test_sessions_merge_late_readings(spark, topic, scratch):
     source, path, ckpt = (os.path.join(scratch, n) for n in ("s", "r", "c"))
     for pieces in ([2], [0], [3, 1]):
         feed(staged, source, pieces)
-        drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+        drain(S.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
     pdf = M.decode_gateway_messages(part).where(F.col("event_ms").isNotNull()).select("id", "event_ms").toPandas()
-    assert_same_rows(rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])), brute_sessions(pdf))
+    assert_same_rows(rows(S.read_sensor_sessions(spark, path)), brute_sessions(pdf))
 
 
 def test_range_alerts_equal_batch_checks(spark, topic, scratch):
@@ -214,17 +215,17 @@ def test_sessions_table_holds_no_stale_sessions(spark, scratch):
         df.write.mode("append").parquet(source)
     base = 1_700_000_000_000
     batch(1, [base, base + 600_000, base + 3_600_000])
-    drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
-    assert sorted(rows(read_upserted(spark, path, ["first_ms", "n"]))) == [(base, 2), (base + 3_600_000, 1)]
+    drain(S.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+    assert sorted(rows(S.read_sensor_sessions(spark, path).select("first_ms", "n"))) == [(base, 2), (base + 3_600_000, 1)]
     batch(2, [base + 1_800_000, base + 600_000])
-    drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
-    assert rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])) == [("T1", base, base + 3_600_000, 4)]
+    drain(S.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+    assert rows(S.read_sensor_sessions(spark, path)) == [("T1", base, base + 3_600_000, 4)]
 
 
-def test_merge_sessions_combines_intervals():
-    f, last, n = J.merge_sessions([0, 10_000_000], [100, 10_000_100], [2, 2], [1_000_000, 5_000_000, 50])
-    assert list(zip(f, last, n)) == [(0, 1_000_000, 4), (5_000_000, 5_000_000, 1), (10_000_000, 10_000_100, 2)]
-    assert isinstance(pd.DataFrame({"a": f}), pd.DataFrame)
+def test_stretches_merge_over_gaps():
+    columns = (np.array(c) for c in ([10_000_000, 0, 1_000_000, 5_000_000, 50], [10_000_100, 100, 1_000_000, 5_000_000, 50], [2, 2, 1, 1, 1]))
+    merged = S.merge_stretches(*columns, S.SESSION_GAP_MS)
+    assert list(zip(*map(list, merged), strict=True)) == [(0, 1_000_000, 4), (5_000_000, 5_000_000, 1), (10_000_000, 10_000_100, 2)]
 
 
 def test_ingest_registers_a_catalog_table(spark, topic, scratch):
@@ -245,6 +246,7 @@ def test_drained_results_match_sql(spark, sf0001):
 
     for run, sql in ((runs.run_hourly_sensor_stats, runs.HOURLY_SENSOR_STATS_SQL),
                      (runs.run_sensor_sessions, runs.SENSOR_SESSIONS_SQL),
+                     (runs.run_silence_alarms, runs.SILENCE_ALARMS_SQL),
                      (runs.run_streaming_dedup, runs.STREAMING_DEDUP_SQL),
                      (runs.run_streaming_enrichment, runs.STREAMING_ENRICHMENT_SQL),
                      (runs.run_latest_seen_upsert, runs.LATEST_SEEN_UPSERT_SQL),
@@ -252,15 +254,6 @@ def test_drained_results_match_sql(spark, sf0001):
         assert_same_rows(rows(run(spark, sf0001)), duck(sf0001).execute(sql).fetchall())
 
 
-def test_sessions_with_bounded_state_on_ordered_input(spark, topic, scratch):
-    part, _ = topic
-    path = os.path.join(scratch, "r")
-    drain(J.sensor_sessions(read_messages_stream(spark, _file(part, scratch)), path, os.path.join(scratch, "c"), DRAIN,
-                            lateness="30 days"))
-    pdf = M.decode_gateway_messages(part).where(F.col("event_ms").isNotNull()).select("id", "event_ms").toPandas()
-    assert_same_rows(rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])), brute_sessions(pdf))
-
-
 def test_ingest_partitioned_by_day_survives_replay(spark, topic, scratch):
     part, staged = topic
     source = os.path.join(scratch, "source")
@@ -284,37 +277,34 @@ def _table_rows(spark, path):
     return sorted(rows(read_upserted(spark, path, ["id", "n"])))
 
 
-def test_keyed_table_survives_stops_and_repeats(spark, scratch, monkeypatch):
-    path, bucket = os.path.join(scratch, "r"), U.hash_bucket(["id"], 2)
+def test_keyed_table_survives_stops_and_repeats(spark, scratch):
+    path = os.path.join(scratch, "r")
 
-    def change(batch, *changed, source="c"):
-        changes = spark.createDataFrame(changed, "id string, n int")
-        U.upsert(changes, path, ["id"], bucket, batch, source, deleted=F.col("n").isNull())
+    def change(batch, *changed):
+        U.upsert(spark.createDataFrame(changed, "id string, n int"), path, ["id"], batch, deleted=F.col("n").isNull())
 
     change(0, ("a", 1), ("b", 1), ("c", 1))
-    with monkeypatch.context() as stop:
-        stop.setattr(U, "replace_small_file", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            change(1, ("a", 2), ("d", 2))
+    # A stop before the last step leaves files that Spark never reads.
+    shutil.copytree(f"{path}/_batch=0", f"{path}/.spark-staging-stopped/_batch=1")
     assert _table_rows(spark, path) == [("a", 1), ("b", 1), ("c", 1)]
     for _ in range(2):
         change(1, ("a", 2), ("d", 2))
         assert _table_rows(spark, path) == [("a", 2), ("b", 1), ("c", 1), ("d", 2)]
     change(2, *[(k, None) for k in "abcd"])
     assert _table_rows(spark, path) == []
-    change(0, ("e", 5), source="another stream")
-    assert _table_rows(spark, path) == [("e", 5)]
+    change(3, ("a", 5))
+    assert _table_rows(spark, path) == [("a", 5)]
 
 
-def test_late_reading_moves_a_session_across_a_period_edge(spark, scratch):
-    # Made-up readings of one sensor on both sides of the edge between two periods.
+def test_late_reading_moves_the_start_of_a_session(spark, scratch):
+    # Made-up readings of one sensor, the earlier one last.
     source, path, ckpt = (os.path.join(scratch, n) for n in ("s", "r", "c"))
-    edge = 650 * J.SESSION_PERIOD_MS
+    edge = 650 * 30 * 86_400_000
     for offset, ms in enumerate((edge + 60_000, edge - 60_000)):
         spark.createDataFrame([(None, f"T1,20,{ms / 1000:.3f},ip".encode(), "t", 0, offset, None, 0)], schemas.MESSAGES).write.mode(
             "append").parquet(source)
-        drain(J.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
-    assert rows(read_upserted(spark, path, ["id", "first_ms", "last_ms", "n"])) == [("T1", edge - 60_000, edge + 60_000, 2)]
+        drain(S.sensor_sessions(read_messages_stream(spark, source), path, ckpt, DRAIN))
+    assert rows(S.read_sensor_sessions(spark, path)) == [("T1", edge - 60_000, edge + 60_000, 2)]
 
 
 def test_drained_ingest_is_a_catalog_table(spark, sf0001):
@@ -335,15 +325,37 @@ def test_quarantine_replay_stores_each_message_once(spark, scratch, monkeypatch)
     topic, table, waiting, replays = (os.path.join(scratch, n) for n in ("topic", "t", "q", "r"))
     spark.createDataFrame([(None, p.encode(), "t", 0, i, datetime(2025, 4, 1), 0) for i, p in enumerate(payloads)],
                           schemas.MESSAGES).write.parquet(topic)
-    drain(J.ingest_to_table(read_messages_stream(spark, topic), table, waiting, os.path.join(scratch, "c"), DRAIN))
+    drain(J.ingest_to_table(read_messages_stream(spark, topic), table, waiting, os.path.join(scratch, "c"), DRAIN, table_name="replayed_readings"))
     with monkeypatch.context() as stop:
         stop.setattr(Q, "_append", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            Q.replay_quarantine(spark, table, waiting, replays)
+            Q.replay_quarantine(spark, table, waiting, replays, table_name="replayed_readings")
     assert read_readings_table(spark, table).count() == 1
     for _ in range(2):
-        assert Q.replay_quarantine(spark, table, waiting, replays).count() == 0
+        assert Q.replay_quarantine(spark, table, waiting, replays, table_name="replayed_readings").count() == 0
+        assert spark.table("replayed_readings").count() == 3
         stored = read_readings_table(spark, table)
         assert sorted(rows(stored.select("id", "value", "input_time", "ip"))) == [
             ("H1", 44.0, "170406720712", "192.0.2.1")] * 2 + [("T1", 20.0, "1743501600000", "ip")]
     assert rows(Q.open_quarantine(spark, waiting, replays).select("offset")) == [(3,)]
+
+
+def test_silence_alarms_while_silent_and_after_late_reports(spark, scratch):
+    # Made-up reports; the hours count from the first one.  The last message of each feed doesn't decode.
+    source, path, checkpoint = (os.path.join(scratch, n) for n in "src")
+    start, sent = datetime(2025, 4, 1), 0
+
+    def alarms_after(*reports):
+        nonlocal sent
+        spark.createDataFrame([(None, f"{name},20,1743501600.000,ip".encode() if name else b"?", "t", 0, sent + i, start + timedelta(hours=hour), 0)
+                               for i, (name, hour) in enumerate(reports)], schemas.MESSAGES).write.mode("append").parquet(source)
+        sent += len(reports)
+        drain(S.watch_silences(read_messages_stream(spark, source), path, checkpoint, DRAIN))
+        hours = lambda t: t and (t - start) / timedelta(hours=1)
+        return sorted((r.id, *map(hours, r[1:])) for r in S.read_silence_alarms(spark, path).collect())
+
+    assert alarms_after(("T1", 0), ("T2", 0), ("T2", 24), (None, 24)) == []  # exactly a day is no silence
+    assert alarms_after((None, 24.5)) == [("T1", 0, 24, None)]
+    assert alarms_after(("T1", 60), (None, 60)) == [("T1", 0, 24, 60), ("T2", 24, 48, None)]
+    assert alarms_after(("T1", 30), ("T2", 47), (None, 61)) == [("T1", 0, 24, 30), ("T1", 30, 54, 60)]  # late reports
+    assert alarms_after(("T1", 40), (None, 72)) == [("T1", 0, 24, 30), ("T2", 47, 71, None)]
