@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 END = "<|end|>"
 #: Tokens of a window: its own turns, the repeated turns before them, and the system turns.
-OWN_TOKENS, HISTORY_TOKENS = 1536, 384
+OWN_TOKENS, HISTORY_TOKENS, SYSTEM_TOKENS = 1536, 384, 512
 
 
 def escaped(text: Column) -> Column:
@@ -39,19 +39,22 @@ def _unescaped_role(role: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """An estimate of a text's tokens: words, and every other character that isn't white space."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+    """An estimate of a text's tokens: up to eight Latin letters or digits, and every other character that isn't white space."""
+    return F.regexp_count(text, F.lit(r"[A-Za-z0-9]{1,8}|[^\sA-Za-z0-9]"))
 
 
-def chat_windows(turns: DataFrame, own_tokens: int = OWN_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+def chat_windows(turns: DataFrame, own_tokens: int = OWN_TOKENS, history_tokens: int = HISTORY_TOKENS,
+                 system_tokens: int = SYSTEM_TOKENS) -> DataFrame:
     """(conv_id, window, formatted, own_from, loss) for rows of (conv_id, turn, role, text).
 
     ``formatted`` holds repeated turns first; the window's own turns begin at
     character ``own_from``.  ``loss`` lists the (start, length) of texts to train
     on, as characters from 0.  Turns of a conversation are ordered by turn, then
     role and text; null roles and texts are empty.  A turn above half of
-    ``own_tokens`` has a window of its own, whatever its length.  Equal rows are
-    turns each.  Other columns are ignored.
+    ``own_tokens`` has a window of its own, whatever its length.  Later windows
+    repeat a conversation's first system turns, as many as fit into
+    ``system_tokens``.  Equal rows are turns each, and rows with a null conv_id
+    are one conversation.  No turns give no windows.  Other columns are ignored.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     whole = Window.partitionBy("conv_id")
@@ -62,13 +65,14 @@ def chat_windows(turns: DataFrame, own_tokens: int = OWN_TOKENS, history_tokens:
     rows = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Short turns whose running sum ends in the same half budget fit into one window.
     cut = counted.select("*", F.sum(F.when(F.col("long"), 0).otherwise(F.col("tokens"))).over(rows).alias("until"),
+                         F.sum(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)).over(rows).alias("system"),
                          F.sum(F.col("long").cast("int")).over(rows).alias("longs")).withColumn(
         "span", F.struct("longs", F.when(F.col("long"), -1).otherwise(F.floor((F.col("until") - 1) / half))))
     placed = cut.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")) - 1)
     after = Window.partitionBy("conv_id", "window").orderBy(F.desc("number"))
     placed = placed.select("*", F.sum("tokens").over(after).alias("tail"), F.max("window").over(whole).alias("last"))
     own, again = F.struct("window", F.lit(1).alias("own")), F.struct((F.col("window") + 1).alias("window"), F.lit(0).alias("own"))
-    later = F.when(F.col("role") == "system", F.when(F.col("window") < F.col("last"), F.transform(
+    later = F.when((F.col("role") == "system") & (F.col("system") <= system_tokens), F.when(F.col("window") < F.col("last"), F.transform(
         F.sequence(F.col("window") + 1, F.col("last")), lambda w: F.struct(w.alias("window"), F.lit(0).alias("own"))))).when(
         (F.col("tail") <= history_tokens) & (F.col("window") < F.col("last")), F.array(again))
     shown = placed.select("conv_id", "number", "role", "text", F.explode(F.concat(F.array(own), F.coalesce(
@@ -108,7 +112,7 @@ def formatting_report(turns: DataFrame) -> DataFrame:
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join("targets", "")
     sizes = windows.groupBy("conv_id").agg(F.sum(F.length("formatted")).alias("formatted_chars"), F.count("*").alias("n_windows"))
-    return read_turns(windows).join(sizes, "conv_id").select(
+    return read_turns(windows).join(sizes.withColumnRenamed("conv_id", "id"), F.col("conv_id").eqNullSafe(F.col("id"))).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
         F.col("formatted_chars").cast("long").alias("formatted_chars"), "n_windows")

@@ -11,6 +11,9 @@ Only DataFrame operations are used.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,8 @@ from telemetron.llm.rows import small, with_place
 from telemetron.session import work_dir
 from telemetron.sources.tables import read_table
 
-#: Word positions that each mask looks at.
+#: Word positions of the masks for windows of 13 words: with up to two words replaced, one mask still fits somewhere.
 MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 5, 6))
-SPAN = 8
 #: Words of the window that must agree, and the share of them that does.
 WINDOW, AGREE = 13, 0.8
 
@@ -30,11 +32,27 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(table: DataFrame, keep: list[str], masks) -> DataFrame:
-    """(keep, seed, at): the hash of each mask at each word position of the array column ``words``."""
+def masks_for(length: int) -> list[tuple[int, ...]]:
+    """Masks for an item of fewer than 13 words, one of which misses all words that may be replaced.
+
+    The words are dealt to a few parts, and each mask leaves out as many parts as
+    there may be replaced words.
+    """
+    replaced = length - math.ceil(AGREE * length)
+    parts = 2 * replaced + 1
+    return [tuple(i for i in range(length) if i % parts not in out) for out in itertools.combinations(range(parts), replaced)]
+
+
+def _seeds(table: DataFrame, keep: list[str], masks: list[tuple[int | None, tuple[int, ...]]], items: bool = False) -> DataFrame:
+    """(keep, seed, at): the hash of each mask at each word position of the array column ``words``.
+
+    A mask made for one length serves only ``items`` of that length, from their first word.
+    """
     def at(i):
-        return F.array(*[F.when(i + mask[-1] < F.size("words"), F.xxhash64(F.lit(k), *[F.get("words", i + o) for o in mask]))
-                         for k, mask in enumerate(masks)])
+        def fits(length, mask):
+            return (i == 0) & (F.size("words") == length) if items and length else i + mask[-1] < F.size("words")
+        return F.array(*[F.when(fits(length, mask), F.xxhash64(F.lit(k), *[F.get("words", i + o) for o in mask]))
+                         for k, (length, mask) in enumerate(masks)])
     filled = table.where(F.size("words") > 0)
     positions = filled.select(*keep, F.posexplode(F.transform(F.sequence(F.lit(0), F.size("words") - 1), at)).alias("at", "seeds"))
     return positions.select(*keep, "at", F.explode("seeds").alias("seed")).where("seed is not null")
@@ -55,12 +73,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
         F.size("words") > 0).withColumnRenamed("place", "item_place")
     items.write.parquet(f"{folder}/items")
     items = docs.sparkSession.read.parquet(f"{folder}/items")
-    # Items shorter than the masks are looked up whole.
-    lengths = [r[0] for r in items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().orderBy("n").collect()]
-    masks = [*MASKS, *[tuple(range(n)) for n in lengths]]
+    # Items shorter than the window have masks of their own, made only for the lengths that occur.
+    lengths = [r[0] for r in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW).distinct().orderBy("n").collect()]
+    masks = [*[(None, mask) for mask in MASKS], *[(n, mask) for n in lengths for mask in masks_for(n)]]
 
     texts = with_place(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
-    wanted = _seeds(items, ["item_place"], masks).withColumnRenamed("at", "item_at")
+    wanted = _seeds(items, ["item_place"], masks, items=True).withColumnRenamed("at", "item_at")
     found = _seeds(texts.select("place", words(F.col("text")).alias("words")), ["place"], masks)
     found.join(small(wanted), "seed").select("place", "item_place", (F.col("at") - F.col("item_at")).alias("shift")).distinct().write.parquet(
         f"{folder}/hits")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from telemetron.session import work_dir
 
-#: Rows up to which a list of places is broadcast (16 bytes each, and a few small columns).
-BROADCAST_ROWS = 1_000_000
+#: Bytes of rows, written as JSON, up to which they are broadcast.
+BROADCAST_BYTES = 80_000_000
 PLACE = "struct<file:bigint,row:bigint>"
 
 
@@ -26,8 +26,9 @@ def with_place(table: DataFrame) -> DataFrame:
 
 
 def small(rows: DataFrame) -> DataFrame:
-    """Marks counted rows for broadcast if they are few; beyond the bound Spark shuffles both sides."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """Marks measured rows for broadcast if they are small; beyond the bound Spark shuffles both sides."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def without_places(docs: DataFrame, dropped: DataFrame) -> DataFrame:

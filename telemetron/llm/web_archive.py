@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ from telemetron.sources.tables import read_table
 
 #: Bytes of records in a frame before compression, and of a bundle after it.
 FRAME_BYTES, BUNDLE_BYTES = 1_000_000, 1_000_000_000
+#: Bytes of records that one task reads back, and that it hands to Spark at once.
+READ_BYTES, BATCH_BYTES = 64_000_000, 8_000_000
 #: Payloads from this size on are stored once.
 REVISIT_BYTES = 1000
 #: Numbers of the seekable format: skippable frame, end of the seek table.
@@ -124,10 +127,11 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", dat
     spark, kind = pages.sparkSession, pages.schema[id_column].dataType.simpleString()
     rows = with_place(pages.select(F.col(id_column).alias("id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    rows.where(F.octet_length("payload") >= REVISIT_BYTES).select("id", "place", "digest").write.parquet(f"{folder}/digests")
-    digests = spark.read.parquet(f"{folder}/digests")
-    stored = digests.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("keep"), F.count("*").alias("n")).where("n > 1")
-    digests.join(stored, "digest").where("place != keep.place").select(
+    rows.where(F.octet_length("payload") >= REVISIT_BYTES).select(
+        "id", "place", "digest", F.octet_length("payload").alias("size"), F.xxhash64("payload").alias("check")).write.parquet(f"{folder}/digests")
+    digests, same = spark.read.parquet(f"{folder}/digests"), ["digest", "size", "check"]  # SHA-1 alone can be made to collide
+    stored = digests.groupBy(*same).agg(F.max(F.struct("id", "place")).alias("keep"), F.count("*").alias("n")).where("n > 1")
+    digests.join(stored, same).where("place != keep.place").select(
         "place", F.coalesce(F.col("keep.id").cast("string"), F.lit("")).alias("refers_to")).write.parquet(f"{folder}/revisits")
     schema = INDEX.format(id=kind)
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1] + "/bundles", recursive=True)
@@ -178,8 +182,10 @@ def read_archive(index: DataFrame) -> DataFrame:
         names = ["record_type", "refers_to", "url", "payload_digest", "payload_bytes", "payload"]
         types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part, found = batch.slice(start, 500), []
+            share = np.cumsum(batch.column("length").to_numpy()) // BATCH_BYTES
+            starts = np.flatnonzero(np.diff(share, prepend=-1))
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(batch)], strict=True):
+                part, found = batch.slice(start, end - start), []
                 for row in part.select(["bundle", "frame", "offset", "length"]).to_pylist():
                     if row["bundle"] != path:
                         path, number = row["bundle"], None
@@ -190,7 +196,9 @@ def read_archive(index: DataFrame) -> DataFrame:
                     found.append(parse_record(data[row["offset"]:row["offset"] + row["length"]]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *[pa.array([r[n] for r in found], t) for n, t in zip(names, types, strict=True)]], names=["id", *names])
-    frames = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    # The index is small; the tasks follow the bytes that it leads to.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    frames = index.repartition(max(tasks, index.sparkSession.sparkContext.defaultParallelism), "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
     read = frames.mapInArrow(run, RECORD.format(id=kind).replace(f"refers_to {kind}", "refers_to string"))
     return read.withColumn("refers_to", F.when(F.col("refers_to") != "", F.col("refers_to")).cast(kind))
 

@@ -91,6 +91,31 @@ def test_leaks_are_found_with_replaced_words_and_not_elsewhere(table):
     assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(1, 7), (2, 7), (5, 8)}
 
 
+def test_leaks_equal_brute_force_for_every_item_length(table):
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randrange(60)}"
+    items, docs = [], []
+    for length in range(1, 21):
+        for replaced in range(4):
+            item = [word() for _ in range(length)]
+            copy = list(item)
+            for i in rng.sample(range(length), min(replaced, length)):
+                copy[i] = "other"
+            items.append((len(items), " ".join(item)))
+            docs.append((len(docs), " ".join([word() for _ in range(20)] + copy + [word() for _ in range(20)]), "x"))
+    expected = set()
+    for item_id, item in items:
+        words = item.split()
+        size = min(13, len(words))
+        for doc_id, text, _ in docs:
+            there = text.split()
+            if any(5 * sum(a == b for a, b in zip(words[i:i + size], there[k:k + size], strict=True)) >= 4 * size
+                   for i in range(len(words) - size + 1) for k in range(len(there) - size + 1)):
+                expected.add((doc_id, item_id))
+    got = {(r.doc_id, r.item_id) for r in leaked_items(table(docs), table(items, "item_id long, text string")).collect()}
+    assert got == expected and len(expected) > 100
+
+
 def test_archive_round_trip_with_revisits(spark, table):
     long = "<p>é</p>" * 200
     pages = table([(1, "http://a/ü", long), (9, None, long), (3, "u\r\nX: y", "small"), (4, "u", "small"), (5, "u", None)], "page_id long, url string, html string")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from telemetron.llm.chat import chat_windows, read_turns
+from telemetron.llm.chat import chat_windows, formatting_report, read_turns, tokens
 from telemetron.llm.language_model import SLOTS, START, normalised, score_texts, train
 from telemetron.llm.licences import scan_licences
 from telemetron.llm.packing import UnitTokenizer, pack_documents, tokenizer_file
@@ -43,6 +43,31 @@ def test_packed_pieces_restore_every_document(spark):
     assert rows[rows.doc_id.isna()].ids.map(bytes).tolist() == [b"\x01\0\0\0"]
 
 
+def test_chat_windows_keep_their_budgets_in_any_script(spark):
+    # Made-up turns: Latin words, text without spaces, and many system turns.
+    turns = [(None if c == 2 else c, t, "system" if t % 9 == 0 else "user" if t % 2 else "assistant", ("hello there " * 4, "你好" * 12, "ab|" * 9)[c])
+             for c in range(3) for t in range(300)]
+    windows = chat_windows(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), 200, 60, 80)
+    sizes = windows.select("conv_id", tokens(F.col("formatted")).alias("n"), F.length("formatted").alias("chars")).collect()
+    assert {r.conv_id for r in sizes} == {None, 0, 1}
+    # Marks count as three tokens a turn in the budget and as up to eight here.
+    assert max(r.n for r in sizes) < 2 * (200 + 60 + 80)
+    assert sum(r.chars for r in sizes) < 5 * sum(len(t[3]) + 20 for t in turns)
+
+
+def test_formatting_report_equals_a_plain_digest(spark):
+    import hashlib
+    # Made-up turns, with texts that look like the template's marks.
+    turns = [(1, 0, "system", "be <|end|> brief"), (1, 1, "user", "\\<|user|>hi"), (1, 2, "assistant", "a\\\\b"), (1, 3, "assistant", None), (None, 0, "assistant", "é")]
+    got = {r.conv_id: r for r in formatting_report(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()}
+    assert set(got) == {1, None}
+    for conv, r in got.items():
+        own = [(t[2], t[3] or "") for t in turns if t[0] == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert r.n_turns == len(own) and r.loss_chars == len(loss) and r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+
+
 def test_chat_windows_read_back_every_turn_once(spark):
     texts = ["sys <|end|> \\", "a<", "|>b<\\|", "<|user|>x", "word " * 40, "q", "\\\\<|<|", None, "z"]
     turns = [(1, i, "system" if i == 0 else ("user", "assistant")[i % 2], t) for i, t in enumerate(texts)] + [(2, None, None, None)] * 2
