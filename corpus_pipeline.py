@@ -7,6 +7,7 @@ stage before it kept.  All but the last return rows of documents, unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetron.llm.decontamination import leaked_items
 from telemetron.llm.exact_duplicates import exact_duplicates
@@ -17,6 +18,8 @@ from telemetron.llm.rows import stored, with_place, without_places
 from telemetron.session import work_dir
 from telemetron.sources.tables import read_table
 
+#: Shorter benchmark items are common phrases: a document isn't dropped for them.
+LEAST_ITEM_WORDS = 5
 #: The id that ends every document in the packed sequences.
 END_ID = 1
 
@@ -39,8 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    return without_places(docs, leaked_items(docs, read_table(spark, tables_dir, "benchmark")))
+    """Drops documents that hold a benchmark item of at least five words."""
+    leaked = leaked_items(docs, read_table(spark, tables_dir, "benchmark"))
+    return without_places(docs, leaked.where(F.col("window") >= LEAST_ITEM_WORDS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
