@@ -9,9 +9,10 @@ starts from the same weights and updates them on its own partition, and the mean
 of all tasks' weights start the next round.
 
 For any pair of slots the exact normaliser is a product of two matrices, so it
-is computed once for all pairs, and log-probabilities are table look-ups.  A
-word inside a shared slot has its add-one share of the slot's count, so the
-probabilities of all words, one unknown word for each slot included, sum to 1.
+is computed once for all pairs, and log-probabilities are table look-ups.  Every
+word inside a shared slot has a vector of its own, compared with the slot before;
+its weight is normalised over all words of its slot, so the probabilities of all
+words, one unknown word for each shared slot included, sum to 1.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetron.llm.word_vectors import WORD_DIMENSIONS, ending_norms, fit_words, slot_features, vector_rows
 from telemetron.llm.words import WHITE_SPACE, Lookup, mix, split_words, text_slices
 from telemetron.session import work_dir
 from telemetron.sources.tables import read_table
@@ -31,9 +33,9 @@ from telemetron.sources.tables import read_table
 SLOTS, ENDINGS = 1024, 64
 #: Slots of the place before a text and of its end.
 START, END = 0, 1
-#: Frequent words whose counts every task holds (16 bytes each); counts of all others are joined.
+#: Frequent words that every task holds (100 bytes each); all others are joined.
 HELD_WORDS = 200_000
-DIMENSIONS, NOISE, BATCH, ROUNDS, RATE = 32, 256, 2048, 4, 0.1
+DIMENSIONS, NOISE, BATCH, ROUNDS, RATE = 32, 64, 1024, 2, 0.3
 #: Words that a task shuffles at once.
 SHUFFLED = 1_000_000
 
@@ -73,17 +75,18 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Words(NamedTuple):
-    """Counts and slots of the held words, and what the shared slots hold."""
+    """The held words' places, and the count and slot at each place; place 0 stands for all other words."""
 
-    count: Lookup
-    slot: Lookup
-    shared: np.ndarray  # log10 of count + words + 1 of each ending's slot
+    place: Lookup
+    count: np.ndarray
+    slot: np.ndarray
     total: int
     distinct: int
     slot_counts: np.ndarray
+    least: int  # all words of at least this count are held
 
     def slots(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        own = self.slot(hashes)
+        own = self.slot[self.place(hashes)]
         return np.where(own > 0, own, SLOTS - ENDINGS + endings)
 
 
@@ -91,28 +94,51 @@ def known_words(counts: DataFrame) -> Words:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # Words are held from the least count on that few enough words reach, in steps of a fifth.
     step = F.floor(4 * F.log2("n"))
-    kinds = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
-    held = [r[0] for r, reached in zip(kinds, np.cumsum([r[1] for r in kinds]), strict=True) if reached <= HELD_WORDS]
-    top = counts.where(step >= min(held, default=1000)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
+    kinds = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect()
+    held = [r.least for r, reached in zip(kinds, np.cumsum([r.words for r in kinds]), strict=True) if reached <= HELD_WORDS]
+    least = min(held, default=2**62)
+    top = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    own = words[words != END_WORD][:SLOTS - ENDINGS - 2]
-    slot = Lookup(np.append(own, END_WORD), np.append(np.arange(2, len(own) + 2), END).astype(np.int32))
-    sums = np.zeros((2, ENDINGS))
-    for ending, count, kinds in counts.where("word != " + str(int(END_WORD))).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        sums[:, ending] = count, kinds
-    in_own = np.isin(words, own)
-    endings = top["ending"].to_numpy(np.int64)[in_own]
-    sums -= np.stack((np.bincount(endings, n[in_own], ENDINGS), np.bincount(endings, minlength=ENDINGS)))
-    of_own = Lookup(words, n)(np.append(END_WORD, own))
-    slot_counts = np.concatenate(([0], of_own, np.zeros(SLOTS - ENDINGS - 2 - len(own)), sums[0]))
-    return Words(Lookup(words, n), slot, np.log10(sums.sum(0) + 1), total, distinct, slot_counts)
+    slot = np.zeros(len(words) + 1, np.int16)
+    own = np.flatnonzero(words != END_WORD)[:SLOTS - ENDINGS - 2]
+    slot[own + 1] = np.arange(2, len(own) + 2)
+    slot[1:][words == END_WORD] = END
+    count = np.append(0, n)
+    slot_counts = np.bincount(slot, count, SLOTS)
+    slot_counts[START] = 0
+    for ending, times in counts.where(F.col("word") != int(END_WORD)).groupBy("ending").agg(F.sum("n")).collect():
+        slot_counts[SLOTS - ENDINGS + ending] = times
+    slot_counts[SLOTS - ENDINGS:] -= np.bincount(top["ending"].to_numpy(np.int64)[own], n[own], ENDINGS)
+    return Words(Lookup(words, np.arange(1, len(words) + 1, dtype=np.int32)), count, slot, total, distinct, slot_counts, least)
+
+
+def neighbours(texts: DataFrame, words: Words) -> DataFrame:
+    """(word, ending, before, times): how often each word of a shared slot follows a slot, in parts that may repeat."""
+    def run(batches):
+        for batch in batches:
+            for hashes, endings, first in _tokens(batch.column(0)):
+                slots = words.slots(hashes, endings)
+                at = np.flatnonzero(slots >= SLOTS - ENDINGS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[at].view(np.int64)), pa.array(endings[at]), pa.array(_before(slots, first[:-1])[at].astype(np.int16)),
+                     pa.array(np.ones(len(at), np.int32))], names=["word", "ending", "before", "times"])
+    return texts.mapInArrow(run, "word long, ending short, before short, times int")
+
+
+def _before(slots: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The slot before each one; ``first`` are the places where texts begin."""
+    before = np.roll(slots, 1)
+    before[first] = START
+    return before
 
 
 def _added(rows: int, index: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sums the rows of ``values`` that have one index."""
-    width = values.shape[1]
-    places = (index[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(places, values.ravel(), rows * width).reshape(rows, width).astype(np.float32)
+    order = np.argsort(index.astype(np.int16), kind="stable")
+    present, first = np.unique(index[order], return_index=True)
+    sums = np.zeros((rows, values.shape[1]), np.float32)
+    sums[present] = np.add.reduceat(values[order], first)
+    return sums
 
 
 class Weights(NamedTuple):
@@ -250,45 +276,62 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 found += [slots[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["slots"])
     learned.mapInArrow(as_slots, "slots binary").write.parquet(f"{folder}/slots")
-    tables = normalised(train(spark.read.parquet(f"{folder}/slots"), words.slot_counts))
-    shared = spark.sparkContext.broadcast((words, tables))
-    schema = f"row long, word long, n long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double"
+    weights = train(spark.read.parquet(f"{folder}/slots"), words.slot_counts)
+    # The start stands before as many words as there are ends, and nothing follows an end.
+    before_counts = words.slot_counts.copy()
+    before_counts[START], before_counts[END] = before_counts[END], 0
+    features = slot_features(weights.given @ weights.maps[0], before_counts)
+    fit_words(neighbours(learned, words), features, before_counts).write.parquet(f"{folder}/vectors")
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    norms = ending_norms(vectors, features, ENDINGS)
+    held = vectors.where(F.col("n") >= words.least).select("word", "vector").toArrow().combine_chunks()
+    own_vectors = np.zeros((len(words.count), WORD_DIMENSIONS), np.float32)
+    if len(held):
+        own_vectors[words.place(held["word"].to_numpy().view(np.uint64))] = vector_rows(held["vector"].combine_chunks(), WORD_DIMENSIONS)
+    shared = spark.sparkContext.broadcast((words, normalised(weights), own_vectors, features, norms))
+    schema = f"row long, word long, before int, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double"
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches):
-        known, model = shared.value
+        known, model, vector, feature, norm = shared.value
         whole = np.log10(known.total + known.distinct + 1)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
             for hashes, endings, first in _tokens(batch.column(2)):
                 docs_here = len(first) - 1
-                n, slots = known.count(hashes), known.slots(hashes, endings)
+                place, slots = known.place(hashes), known.slots(hashes, endings)
+                n, before = known.count[place], _before(slots, first[:-1])
                 log_n = np.log10(n + 1.0)
-                inside = slots >= SLOTS - ENDINGS  # of a shared slot
-                score = slot_scores(model, slots, first[:-1]) + np.where(inside, log_n - known.shared[np.maximum(slots - SLOTS + ENDINGS, 0)], 0)
+                score = slot_scores(model, slots, first[:-1]).astype(np.float64)
+                inside = np.flatnonzero(slots >= SLOTS - ENDINGS)  # of a shared slot
+                fits = np.einsum("ij,ij->i", vector[place[inside]], feature[before[inside]]) / np.log(10)
+                score[inside] += log_n[inside] + fits - norm[endings[inside], before[inside]]
                 sums = [np.add.reduceat(x, first[:-1]) for x in (n > 0, log_n - whole, score)]
                 ids = row + np.arange(docs_here)
-                # A text's own row has a word that spreads the join and counts nothing.
+                # A text's own row has a word that spreads the join and no slot before it, so it counts nothing.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64)), pa.array(np.zeros(docs_here, np.int64)),
+                    [pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64)), pa.nulls(docs_here, pa.int32()),
                      batch.column(0).slice(at, docs_here), batch.column(1).slice(at, docs_here), pa.array(np.diff(first)),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2].astype(np.float64))],
-                    names=[c.split()[0] for c in schema.split(", ")])
+                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=names)
                 rare = np.flatnonzero(n == 0)
                 owner = ids[np.searchsorted(first, rare, "right") - 1]
                 empty = [pa.nulls(len(rare), f.type) for f in (batch.schema.field(0), batch.schema.field(1))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner), pa.array(hashes[rare].view(np.int64)), pa.array(np.ones(len(rare), np.int64)), *empty,
-                     *[pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]],
-                    names=[c.split()[0] for c in schema.split(", ")])
+                    [pa.array(owner), pa.array(hashes[rare].view(np.int64)), pa.array(before[rare].astype(np.int32)), *empty,
+                     *[pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]], names=names)
                 row, at = row + docs_here, at + docs_here
-    found = texts.mapInArrow(run, schema).join(counts.select("word", F.col("n").alias("seen")), "word", "left")
-    seen = F.col("seen").isNotNull() & (F.col("n") > 0)
+    after = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(features)], "before int, feature array<float>")
+    rare_words = vectors.where(F.col("n") < words.least).select("word", F.col("n").alias("seen"), "vector")
+    found = texts.mapInArrow(run, schema).join(rare_words, "word", "left").join(F.broadcast(after), "before", "left")
+    seen = F.col("seen").isNotNull() & F.col("before").isNotNull()
     more = F.sum(F.when(seen, F.log10(F.col("seen") + 1)).otherwise(0.0))
+    fits = F.aggregate(F.zip_with("vector", "feature", lambda a, b: (a * b).cast("double")), F.lit(0.0), lambda a, b: a + b)
     return found.groupBy("row").agg(
         F.max("id").alias(id_column), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum(seen.cast("long"))).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),
-        (F.max("base") + more).alias("base_score"), (F.max("score") + more).alias("score")).drop("row")
+        (F.max("base") + more).alias("base_score"),
+        (F.max("score") + more + F.sum(F.when(seen, fits).otherwise(0.0)) / float(np.log(10))).alias("score")).drop("row")
 
 
 def run_score_texts(spark, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from telemetron.llm.licences import scan_licences
 from telemetron.llm.packing import UnitTokenizer, pack_documents, tokenizer_file
 from telemetron.llm.quality import score_quality
 from telemetron.llm.toxicity import score_toxicity
+from telemetron.llm.word_vectors import ending_norms, fit_words, slot_features
 
 DOCS = "doc_id long, text string, score string"  # an extra column with a clashing name
 ODD_TEXTS = ["", " ", "a  b   c", " \n b ", "a\n ", "it's 'll 42x", "中文 字 ²", "x  \nb", "a <|endoftext|> b", "no" * 5000]
@@ -104,6 +105,37 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) and all(r.n_tokens == 81 for r in rows if r.doc_id < 400)
 
 
+def test_rare_words_score_higher_in_their_usual_phrase(spark):
+    # Made-up phrases: a-words follow "left" and b-words follow "right".  a7 and b7 end alike, so they share a slot.
+    rng = random.Random(3)
+    phrases = [f"left a{i} right b{i}" for i in range(200)] * 12 + [f"f{i} g{i}" for i in range(600)] * 30
+    rng.shuffle(phrases)
+    docs = [(i, " ".join(phrases[i::300]), "x") for i in range(300)]
+    usual, swapped = (" ".join(f"left {a}{i} right {b}{i}" for i in range(200)) for a, b in ("ab", "ba"))
+    rows = score_texts(spark.createDataFrame([*docs, (-1, usual, "x"), (-2, swapped, "x")], DOCS), F.col("doc_id") < 0).where("held_out").collect()
+    score = {r.doc_id: r for r in rows}
+    assert score[-1].n_known == score[-2].n_known == 801 and abs(score[-1].base_score - score[-2].base_score) < 1e-6
+    assert score[-1].score - score[-2].score > 400 * 0.3
+
+
+def test_words_of_an_ending_and_one_unknown_word_sum_to_one(spark):
+    rng = np.random.default_rng(5)
+    features = slot_features(rng.normal(size=(40, 20)), np.ones(40))
+    seen = spark.createDataFrame([(w, w % 3, int(b), 2) for w in range(300) for b in rng.integers(0, 40, 5)], "word long, ending short, before short, times int")
+    words = fit_words(seen, features, np.ones(40))
+    norms, rows = ending_norms(words, features, 3), words.toPandas()
+    assert len(rows) == 300 and (rows.n == 10).all()
+    weights = 11 * np.exp(np.stack(rows.vector) @ features.T)
+    for ending in range(3):
+        assert np.allclose((weights[rows.ending == ending].sum(0) + 1) / 10.0 ** norms[ending], 1, atol=1e-4)
+
+
+def test_language_model_of_an_empty_table_and_of_nothing_to_learn(spark):
+    assert score_texts(spark.createDataFrame([], DOCS), F.lit(False)).count() == 0
+    rows = score_texts(spark.createDataFrame([(1, "a b", None), (None, None, None)], DOCS), F.lit(True)).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (3, 0, 0)]
+
+
 def test_language_model_learns_from_every_document(spark):
     # Only one long document says "left right"; in all others the two words are apart.
     text = F.when(F.col("id") == 0, F.lit("left right " * 30_000)).otherwise(F.lit("left a b right c d"))
