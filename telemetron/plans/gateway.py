@@ -42,24 +42,26 @@ def metrics_request_columns(uri: Column) -> dict[str, Column]:
     }
 
 
-def requests_to_messages(requests: DataFrame) -> DataFrame:
-    """Metrics requests as the labelled and JSON messages the gateway publishes.
+def requests_with_message(requests: DataFrame) -> DataFrame:
+    """(id, value, start_time, ip) of every request that gives a message, with its arguments as received.
 
     A request gives a message when its path starts with ``/metrics``, its query
     holds both a ``device`` and a ``metrics`` argument and its address is known.
-    ``time`` is printed with exactly three decimals.
     """
     c = metrics_request_columns(F.col("uri"))
-    time_text = F.col("start_time").cast("decimal(16,3)").cast("string")
     ok = c["is_metrics"] & c["device"].isNotNull() & c["metrics"].isNotNull() & F.col("remote_addr").isNotNull()
-    message = F.concat(
-        F.lit("id="), c["device"], F.lit(",value="), c["metrics"], F.lit(",time="), time_text, F.lit(",ip="), F.col("remote_addr")
-    )
-    json_message = F.to_json(F.struct(
-        c["device"].alias("id"), c["metrics"].alias("value"), F.col("remote_addr").alias("ip"),
-        F.col("start_time").cast("decimal(16,3)").alias("time"),
-    ))
-    return requests.where(ok).select(c["device"].alias("id"), message.alias("message"), json_message.alias("json_message"))
+    return requests.where(ok).select(
+        c["device"].alias("id"), c["metrics"].alias("value"), F.col("start_time").cast("decimal(16,3)").alias("start_time"), F.col("remote_addr").alias("ip"))
+
+
+def requests_to_messages(requests: DataFrame) -> DataFrame:
+    """Metrics requests as the labelled and JSON messages the gateway publishes.
+
+    ``time`` is printed with exactly three decimals.
+    """
+    message = F.concat(F.lit("id="), "id", F.lit(",value="), "value", F.lit(",time="), F.col("start_time").cast("string"), F.lit(",ip="), "ip")
+    json_message = F.to_json(F.struct("id", "value", "ip", F.col("start_time").alias("time")))
+    return requests_with_message(requests).select("id", message.alias("message"), json_message.alias("json_message"))
 
 
 def metrics_request_failures(requests: DataFrame) -> DataFrame:
