@@ -33,27 +33,30 @@ def gap_filled_days(readings: DataFrame) -> DataFrame:
     average over the day, weighted by time.  Exact copies of a row count once,
     and different readings of one moment as their mean.
     """
-    timed = with_event_ms(readings.dropDuplicates()).where("event_ms is not null and not isnan(value) and abs(value) < double('infinity')")
-    points = timed.groupBy("id", F.col("event_ms").alias("t")).agg(F.avg("value").alias("v"))
-    points = points.withColumn("day", F.floor(F.col("t") / MS_PER_DAY))
-    t, v, day = F.col("t"), F.col("v"), F.col("day")
+    timed = with_event_ms(readings, "t").where("t is not null and not isnan(value) and abs(value) < double('infinity')")
+    # All steps up to a day's summary need a sensor's day in one task, so its rows move once, before anything is held for grouping.
+    timed = timed.withColumn("day", F.floor(F.col("t") / MS_PER_DAY)).repartition("id", "day").dropDuplicates()
+    points = timed.groupBy("id", "day", "t").agg(F.avg("value").alias("v"))
     following = Window.partitionBy("id", "day").orderBy("t")
-    t1, v1 = F.lead("t").over(following), F.lead("v").over(following)
+    t, v, t1, v1 = F.col("t"), F.col("v"), F.lead("t").over(following), F.lead("v").over(following)
     days = points.withColumn("area", (t1 - t) * (v + v1) / 2).groupBy("id", "day").agg(
         F.sum("area").alias("area"), F.count("*").alias("readings"), F.min(F.struct("t", "v")).alias("first"), F.max(F.struct("t", "v")).alias("last"))
 
-    # From a day's last reading to the next one, which may be many days later.
-    next_ = F.lead("first").over(Window.partitionBy("id").orderBy("day"))
-    gaps = days.select("id", "day", "last", next_.alias("next")).where("next is not null").select(
-        "id", "last", "next", F.explode(F.sequence(day, F.floor(F.col("next.t") / MS_PER_DAY))).alias("day"))
-    start, end = F.greatest("last.t", day * MS_PER_DAY), F.least("next.t", (day + 1) * MS_PER_DAY)
-    filled = gaps.select("id", "day", _area(*(F.col(c) for c in ("last.t", "last.v", "next.t", "next.v")), start, end).alias("area"), (end - start).alias("length"))
-    measured = days.select("id", "day", "area", (F.col("last.t") - F.col("first.t")).alias("length"), "readings", F.col("first.v").alias("value"))
-    parts = measured.unionByName(filled, allowMissingColumns=True).groupBy("id", "day").agg(
-        F.sum("area").alias("area"), F.sum("length").alias("length"), F.coalesce(F.max("readings"), F.lit(0)).alias("readings"), F.max("value").alias("value"))
-    return parts.select("id", F.date_from_unix_date(day.cast("int")).alias("day"),
-                        F.when(F.col("length") > 0, F.col("area") / F.col("length")).otherwise(F.col("value")).alias("mean"),
-                        "readings", (F.col("readings") == 0).alias("interpolated"))
+    # A day's line begins at the last reading before it and ends at the next one after it, which may be many days away.
+    by_day = Window.partitionBy("id").orderBy("day")
+    linked = days.withColumns({"before": F.lag("last").over(by_day), "after": F.lead("first").over(by_day), "next_day": F.lead("day").over(by_day)})
+    filled = linked.withColumn("at", F.explode(F.sequence("day", F.coalesce(F.col("next_day") - 1, "day"))))
+    midnight, next_midnight = F.col("at") * MS_PER_DAY, (F.col("at") + 1) * MS_PER_DAY
+    before, first, last, after = ([F.col(f"{c}.t"), F.col(f"{c}.v")] for c in ("before", "first", "last", "after"))
+    area = sum((F.coalesce(part, F.lit(0.0)) for part in (
+        _area(*before, *first, midnight, first[0]), _area(*last, *after, last[0], next_midnight))), F.coalesce("area", F.lit(0.0)))
+    start = F.when(F.col("before").isNull(), first[0]).otherwise(midnight)
+    length = F.when(F.col("after").isNull(), last[0]).otherwise(next_midnight) - start
+    interpolated = F.col("at") > F.col("day")
+    return filled.select(
+        "id", F.date_from_unix_date(F.col("at").cast("int")).alias("day"),
+        F.when(interpolated, _area(*last, *after, midnight, next_midnight) / MS_PER_DAY).when(length > 0, area / length).otherwise(first[1]).alias("mean"),
+        F.when(interpolated, 0).otherwise(F.col("readings")).alias("readings"), interpolated.alias("interpolated"))
 
 
 def level_shifts(readings: DataFrame) -> DataFrame:

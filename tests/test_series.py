@@ -30,6 +30,14 @@ def test_days_are_weighted_by_time_and_filled(spark):
                                  ("T2", june(1), 24.0, 1, False), ("T2", june(2), 33.0, 1, False), ("T3", june(1), 7.0, 1, False)])
 
 
+def test_filled_days_are_not_held_for_grouping(spark):
+    """A sensor may be silent for years: its filled days go out as they arise, and only readings are grouped."""
+    plan = series.gap_filled_days(readings(spark, [("T1", 0, 1.0), ("T1", 24 * 4000, 4001.0)]))
+    assert plan.count() == 4001 and plan.where("mean = 2.5 and interpolated").count() == 1
+    above, below = plan._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")
+    assert "Aggregate" not in above and "Aggregate" in below
+
+
 def test_planted_shifts_are_found_and_steady_sensors_are_not(spark):
     rng = random.Random(7)
     data = [(f"T{i}", 24 * day + hour, round(rng.gauss(24 + (5 if i < 5 and day >= 28 + i else 0), 1), 2))
