@@ -17,19 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.llm.rows import small, with_place
-from telemetron.session import work_dir
+from telemetron.session import STATE_STORE, work_dir
 from telemetron.sources.tables import read_table
 
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # All state stores of an executor share this much memory outside its heap, and keep it until they are unloaded.
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "100",
-    # Preallocated log files would take 4 MB of disk for every partition, however few rows it has.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
 
 def normalised(text: Column) -> Column:
     """The text with A-Z in lower case and everything else as it is; null is empty."""

@@ -148,6 +148,15 @@ def test_window_stats_updated_by_late_readings(spark, topic, scratch, job, slide
     assert_same_rows(rows(got), rows(_batch_windows(part, slide)))
 
 
+@pytest.mark.parametrize("job", [J.hourly_sensor_stats, J.sliding_sensor_stats, J.streaming_sensor_stats, J.latest_seen_upsert])
+def test_keyed_state_is_kept_on_disk(spark, topic, scratch, job):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = job(read_messages_stream(spark, _file(topic[0], scratch)), os.path.join(scratch, "r"), os.path.join(scratch, "c"), DRAIN)
+    drain(query)
+    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_running_stats_latest_and_dedup(spark, topic, scratch):
     part, staged = topic
     source = os.path.join(scratch, "s")
