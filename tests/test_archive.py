@@ -114,3 +114,13 @@ def test_compaction_at_every_stage(spark, scratch, monkeypatch):
 
 def test_drained_compaction_matches_sql(spark, sf0001):
     assert_same_rows(rows(runs.run_archive_compaction(spark, sf0001)), duck(sf0001).execute(runs.ARCHIVE_COMPACTION_SQL).fetchall())
+
+
+def test_minutes_get_a_folder_and_one_file_without_checksum(spark, scratch):
+    topic, path, checkpoint = (os.path.join(scratch, n) for n in "tac")
+    for minute in range(3):
+        send(spark, topic, 5, minute, first=10 * minute)
+    drain(J.archive_stream(read_messages_stream(spark, topic), f"file:{path}", checkpoint, DRAIN))
+    minutes = {folder: names for folder, _, names in os.walk(path) if "batchId=" in folder}
+    assert len(minutes) == 3 and all(len(names) == 1 for names in minutes.values())
+    assert read_archive(spark, path).count() == 15
