@@ -124,3 +124,13 @@ def test_minutes_get_a_folder_and_one_file_without_checksum(spark, scratch):
     minutes = {folder: names for folder, _, names in os.walk(path) if "batchId=" in folder}
     assert len(minutes) == 3 and all(len(names) == 1 for names in minutes.values())
     assert read_archive(spark, path).count() == 15
+
+
+def test_compaction_spreads_small_hours_over_tasks(spark, scratch):
+    topic, path, checkpoint, compacted = (os.path.join(scratch, n) for n in ("t", "a", "c", "k"))
+    for hour in range(-12, 3):
+        send(spark, topic, 2, 60 * hour, first=100 + 10 * hour)
+    drain(J.archive_stream(read_messages_stream(spark, topic), path, checkpoint, DRAIN))
+    assert A.compact_archive(spark, path, compacted)
+    writers = {name.split("-")[1] for _, _, names in os.walk(compacted) for name in names if name.startswith("part-")}
+    assert len(writers) > 2
