@@ -10,6 +10,7 @@ from telemetron import schemas
 from telemetron.plans import archive as A
 from telemetron.plans import topic_reports
 from telemetron.session import settings
+from telemetron.sinks.files import replace_small_file, write_partitions
 from telemetron.sources.messages import read_messages_stream
 from telemetron.streaming import jobs as J
 from telemetron.streaming import runs
@@ -134,3 +135,27 @@ def test_compaction_spreads_small_hours_over_tasks(spark, scratch):
     assert A.compact_archive(spark, path, compacted)
     writers = {name.split("-")[1] for _, _, names in os.walk(compacted) for name in names if name.startswith("part-")}
     assert len(writers) > 2
+
+
+def test_repeated_writes_replace_their_files(spark, scratch):
+    made_up = [(f"T{i}", float("nan") if i == 1 else None if i == 2 else i / 3, "é\n\"", "2025-04-01-22", None if i < 5 else i % 3) for i in range(300)]
+    written = spark.createDataFrame(made_up, "id string, value double, ip string, dateid string, batchId long")
+    for fmt in ("parquet", "json"):
+        path, files = os.path.join(scratch, fmt), []
+        for tasks in (2, 5):
+            write_partitions(written.repartition(tasks), path, ["dateid", "batchId"], "part", 1000, tasks, fmt)
+            files.append(sorted(os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names))
+        assert files[0] == files[1] and len(files[0]) > 10
+        assert_same_rows(rows(spark.read.schema(written.schema).format(fmt).load(path)), rows(written))
+
+
+def test_compaction_leaves_an_unfinished_micro_batch(spark, scratch):
+    topic, path, checkpoint, compacted = (os.path.join(scratch, n) for n in ("t", "a", "c", "k"))
+    for minute in (0, 1, 130):
+        send(spark, topic, 10, minute, first=100 + minute)
+        drain(J.archive_stream(read_messages_stream(spark, topic), path, checkpoint, DRAIN))
+        if minute == 0:
+            with open(f"{path}/_written_through") as file:
+                finished = file.read()
+    replace_small_file(spark, f"{path}/_written_through", finished)  # as while the later micro-batches are being written
+    assert not A.compact_archive(spark, path, compacted)
