@@ -12,6 +12,7 @@ from telemetron.plans import topic_reports
 from telemetron.session import settings
 from telemetron.sinks.files import replace_small_file, write_partitions
 from telemetron.sources.messages import read_messages_stream
+from telemetron.sources.tables import read_small_partitions
 from telemetron.streaming import jobs as J
 from telemetron.streaming import runs
 from telemetron.streaming.runs import read_archive
@@ -146,7 +147,20 @@ def test_repeated_writes_replace_their_files(spark, scratch):
             write_partitions(written.repartition(tasks), path, ["dateid", "batchId"], "part", 1000, tasks, fmt)
             files.append(sorted(os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names))
         assert files[0] == files[1] and len(files[0]) > 10
-        assert_same_rows(rows(spark.read.schema(written.schema).format(fmt).load(path)), rows(written))
+        assert_same_rows(rows(read_small_partitions(spark, path, written.schema, fmt)), rows(written))
+
+
+def test_hours_are_listed_by_few_tasks(spark, scratch):
+    written = spark.range(100).select("id", F.format_string("2025-04-%d", "id").alias("dateid"), F.col("id").alias("batchId"))
+    write_partitions(written, scratch, ["dateid", "batchId"], "part", 1000, 4)
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        assert read_small_partitions(spark, scratch, written.schema).count() == 100
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
 
 
 def test_compaction_leaves_an_unfinished_micro_batch(spark, scratch):
