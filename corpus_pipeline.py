@@ -15,7 +15,7 @@ from telemetron.llm.near_duplicates import near_duplicates
 from telemetron.llm.packing import pack_documents, tokenizer_file
 from telemetron.llm.quality import score_quality
 from telemetron.llm.rows import stored, with_place, without_places
-from telemetron.session import work_dir
+from telemetron.session import small_batches, work_dir
 from telemetron.sources.tables import read_table
 
 #: Shorter benchmark items are common phrases: a document isn't dropped for them.
@@ -28,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drops documents that the quality classifier rejects."""
     rows = with_place(docs.select("doc_id", "text"))
     scored = score_quality(rows, read_table(spark, tables_dir, "labels"), keep_columns=("place",))
-    return without_places(docs, scored.where("predicted = 0"))
+    with small_batches(spark):
+        return without_places(docs, scored.where("predicted = 0"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenises the documents and packs them into sequences of 2048 ids."""
-    return pack_documents(docs, tokenizer_file(), END_ID)
+    """Tokenises the documents and packs them into sequences of 2048 ids; they are stored, as batches are small only until this returns."""
+    with small_batches(spark):
+        return stored(pack_documents(docs, tokenizer_file(), END_ID), f"{work_dir(spark, 'packed')}/pieces")
 
 
 STAGES = [

@@ -32,15 +32,15 @@ from pyspark.sql import functions as F
 from telemetron.llm.rows import PLACE, small, with_place
 from telemetron.llm.words import WHITE_SPACE, Lookup, mix, split_words, text_slices
 from telemetron.operators.graph import connected_components
-from telemetron.session import settings, work_dir
+from telemetron.session import small_batches, work_dir
 from telemetron.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Documents of the sample that finds common shingles, and in how many of them a shingle is common.
 ORDER_SAMPLE, COMMON_IN = 10_000, 5
 SKETCH_LONGS = 16
-#: Bytes that a Python worker gets at once.
-ARROW_BYTES = 8_000_000
+#: Shingles of whole sets that a task hands on at once.
+PORTION = 250_000
 
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -205,13 +205,13 @@ def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _portions(sets: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Non-empty sets in lists of about a million shingles."""
+    """Non-empty sets in lists of about PORTION shingles."""
     some, size = [], 0
     for s in sets:
         if len(s):
             some.append(s)
             size += len(s)
-        if size > 1_000_000:
+        if size > PORTION:
             yield some
             some, size = [], 0
     if some:
@@ -259,7 +259,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with that same id the one with the smallest place.  ``place`` is the row's
     place by ``with_place``.  Other columns are not read.
     """
-    with settings(docs.sparkSession, spark__sql__execution__arrow__maxBytesPerBatch=str(ARROW_BYTES)):
+    with small_batches(docs.sparkSession):
         return _near_duplicates(docs, id_column, text_column)
 
 

@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The vocabulary's control string; a text that holds it gets its single id there.
 CONTROL = "<|endoftext|>"
 #: Bytes of text whose repeated words are encoded once; a task needs about 60 times as much memory.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _WHITE = WHITE_SPACE.separator

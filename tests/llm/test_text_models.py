@@ -1,6 +1,7 @@
 """Packing, chat windows, licences and the trained models, on rows made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,17 @@ def test_ids_of_stored_documents_equal_the_tokenizers_library(sf001):
         assert ids.tolist() == other.ids
 
 
+def test_tokenising_takes_little_memory_however_long_the_column_is():
+    encode = UnitTokenizer(tokenizer_file())
+    texts = pa.array([" ".join(str(i) for i in range(k, k + 1500)) for k in range(0, 450_000, 1500)])  # 3 MB of distinct numbers
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) > 0 for ids in encode(texts)) == 300
+        assert tracemalloc.get_traced_memory()[1] < 25_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_pieces_restore_every_document(spark):
     docs = spark.createDataFrame([(i, "word " * (i * 37 % 3000), "x") for i in range(60)] + [(None, None, None)], DOCS).coalesce(1)
     rows = pack_documents(docs, tokenizer_file(), end_id=1).toPandas()
