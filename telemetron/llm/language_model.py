@@ -36,7 +36,7 @@ START, END = 0, 1
 #: Frequent words that every task holds (100 bytes each); all others are joined.
 HELD_WORDS = 200_000
 DIMENSIONS, NOISE, BATCH, ROUNDS, RATE = 32, 64, 1024, 2, 0.3
-#: Words that a task shuffles at once.
+#: Words that a task shuffles or counts at once.
 SHUFFLED = 1_000_000
 
 END_WORD = np.uint64(0x656E64)
@@ -115,14 +115,27 @@ def known_words(counts: DataFrame) -> Words:
 def neighbours(texts: DataFrame, words: Words) -> DataFrame:
     """(word, ending, before, times): how often each word of a shared slot follows a slot, in parts that may repeat."""
     def run(batches):
+        parts, size = [], 0
         for batch in batches:
             for hashes, endings, first in _tokens(batch.column(0)):
                 slots = words.slots(hashes, endings)
                 at = np.flatnonzero(slots >= SLOTS - ENDINGS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[at].view(np.int64)), pa.array(endings[at]), pa.array(_before(slots, first[:-1])[at].astype(np.int16)),
-                     pa.array(np.ones(len(at), np.int32))], names=["word", "ending", "before", "times"])
-    return texts.mapInArrow(run, "word long, ending short, before short, times int")
+                parts.append((hashes[at], endings[at], _before(slots, first[:-1])[at].astype(np.int16)))
+                size += len(at)
+                if size >= SHUFFLED:
+                    yield _counted(parts)
+                    parts, size = [], 0
+        if size:
+            yield _counted(parts)
+    return texts.mapInArrow(run, "word long, ending short, before short, times long")
+
+
+def _counted(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Each distinct word and slot before it once, with their count."""
+    hashes, endings, before = map(np.concatenate, zip(*parts, strict=True))
+    _, at, times = np.unique(mix(hashes) + before.astype(np.uint64), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(endings[at]), pa.array(before[at]), pa.array(times)],
+                                      names=["word", "ending", "before", "times"])
 
 
 def _before(slots: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -132,13 +145,12 @@ def _before(slots: np.ndarray, first: np.ndarray) -> np.ndarray:
     return before
 
 
-def _added(rows: int, index: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums the rows of ``values`` that have one index."""
+def _added(index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indices, and for each one the sum of its rows of ``values``."""
     order = np.argsort(index.astype(np.int16), kind="stable")
-    present, first = np.unique(index[order], return_index=True)
-    sums = np.zeros((rows, values.shape[1]), np.float32)
-    sums[present] = np.add.reduceat(values[order], first)
-    return sums
+    index = index[order]
+    first = np.flatnonzero(np.concatenate(([True], index[1:] != index[:-1])))
+    return index[first], np.add.reduceat(values.take(order, 0), first)
 
 
 class Weights(NamedTuple):
@@ -165,21 +177,25 @@ def update(weights: Weights, squares: Weights, line: np.ndarray, frequency: np.n
     rng.shuffle(target)
     for at in range(0, len(target), BATCH):
         t = target[at:at + BATCH]
-        word, before = line[t], [line[t - 1], line[t - 2]]
+        word, before = line[t], np.stack((line[t - 1], line[t - 2]), 1).ravel()
         noise = np.minimum(np.searchsorted(reach, rng.random(NOISE), "right"), len(reach) - 1)
-        vectors = [given[b] for b in before]
-        state = np.column_stack((vectors[0] @ maps[0] + vectors[1] @ maps[1], np.ones(len(t), np.float32)))
-        hit = 1 - 1 / (1 + np.exp(noise_log[word] - (state * wanted[word]).sum(1)))
-        miss = -1 / (1 + np.exp(noise_log[noise] - state @ wanted[noise].T))
-        back = (hit[:, None] * wanted[word] + miss @ wanted[noise])[:, :-1]
-        steps = Weights(
-            _added(len(given), np.concatenate(before), np.concatenate([back @ m.T for m in maps])),
-            _added(len(wanted), np.concatenate((word, noise)), np.concatenate((hit[:, None] * state, miss.T @ state))),
-            np.stack([v.T @ back for v in vectors]))
-        for p, square, step in zip(weights, squares, steps, strict=True):
+        # The vectors of both slots before a word stand side by side, as do their maps.
+        vectors, joined = given.take(before, 0).reshape(len(t), -1), maps.reshape(-1, maps.shape[2])
+        state = np.ones((len(t), wanted.shape[1]), np.float32)
+        state[:, :-1] = vectors @ joined
+        real, drawn = wanted.take(word, 0), wanted.take(noise, 0)
+        hit = 1 - 1 / (1 + np.exp(noise_log[word] - np.einsum("ij,ij->i", state, real)))
+        miss = -1 / (1 + np.exp(noise_log[noise] - state @ drawn.T))
+        back = np.ascontiguousarray((hit[:, None] * real + miss @ drawn)[:, :-1])
+        # Only slots of this batch move.
+        steps = [_added(before, (back @ joined.T).reshape(len(before), -1)),
+                 _added(np.concatenate((word, noise)), np.concatenate((hit[:, None] * state, miss.T @ state))),
+                 (slice(None), (vectors.T @ back).reshape(maps.shape))]
+        for p, square, (rows, step) in zip(weights, squares, steps, strict=True):
             step /= len(t) ** 0.5
-            square += step * step
-            p += rate * step / np.sqrt(square)
+            sums = square[rows] + step * step
+            square[rows] = sums
+            p[rows] += rate * step / np.sqrt(sums)
 
 
 def train(texts: DataFrame, slot_counts: np.ndarray) -> Weights:
@@ -326,7 +342,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     found = texts.mapInArrow(run, schema).join(rare_words, "word", "left").join(F.broadcast(after), "before", "left")
     seen = F.col("seen").isNotNull() & F.col("before").isNotNull()
     more = F.sum(F.when(seen, F.log10(F.col("seen") + 1)).otherwise(0.0))
-    fits = F.aggregate(F.zip_with("vector", "feature", lambda a, b: (a * b).cast("double")), F.lit(0.0), lambda a, b: a + b)
+    fits = sum(((F.get("vector", F.lit(i)) * F.get("feature", F.lit(i))).cast("double") for i in range(WORD_DIMENSIONS)), F.lit(0.0))
     return found.groupBy("row").agg(
         F.max("id").alias(id_column), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum(seen.cast("long"))).alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),

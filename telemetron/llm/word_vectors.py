@@ -34,22 +34,24 @@ def slot_features(vectors: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fit_block(word: np.ndarray, before: np.ndarray, times: np.ndarray, n: np.ndarray, features: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Vectors of ``len(n)`` words; word i follows slot ``before[j]`` ``times[j]`` times wherever ``word[j]`` is i."""
-    found = np.zeros((len(n), features.shape[1]), np.float32)
     real = np.zeros((len(n), len(share)), np.float32)
     real[word, before] = times
     noise = WORD_NOISE * n[:, None].astype(np.float32) * share.astype(np.float32)
-    for _ in range(STEPS):
+    length = n[:, None] * WORD_NOISE / (1 + WORD_NOISE) + RESTRAINT
+    # Vectors start at zero, where every slot is as likely to be real as its share among the noise.
+    found = ((WORD_NOISE * real - noise) @ features / ((1 + WORD_NOISE) * length)).astype(np.float32)
+    for _ in range(STEPS - 1):
         is_real = 1 / (1 + WORD_NOISE * np.exp(-found @ features.T))
         slope = (real - (real + noise) * is_real) @ features - RESTRAINT * found
-        found += slope / (n[:, None] * WORD_NOISE / (1 + WORD_NOISE) + RESTRAINT)
+        found += slope / length
     return found
 
 
 def fit_words(neighbours: DataFrame, features: np.ndarray, counts: np.ndarray) -> DataFrame:
     """(word, ending, n, vector) from rows of (word, ending, before, times)."""
     share = counts / max(counts.sum(), 1)
-    # A frequent word's rows are first summed by slot, in many tasks; then no word has more rows than there are slots.
-    whole = neighbours.groupBy("word", "ending", "before").agg(F.sum("times").alias("times")).groupBy("word", "ending").agg(
+    # One shuffle by word serves both sums.  The rows are counts already, so a word has as many as there are slots from each part at most.
+    whole = neighbours.repartition("word").groupBy("word", "ending", "before").agg(F.sum("times").alias("times")).groupBy("word", "ending").agg(
         F.sum("times").alias("n"), F.collect_list("before").alias("before"), F.collect_list("times").alias("times"))
 
     def run(batches):

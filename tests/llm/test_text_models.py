@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from telemetron.llm.chat import chat_windows, formatting_report, read_turns, tokens
-from telemetron.llm.language_model import SLOTS, START, normalised, score_texts, train
+from telemetron.llm.language_model import SLOTS, START, count_words, known_words, neighbours, normalised, score_texts, train
 from telemetron.llm.licences import scan_licences
 from telemetron.llm.packing import UnitTokenizer, pack_documents, tokenizer_file
 from telemetron.llm.quality import score_quality
@@ -109,6 +109,15 @@ def test_slot_probabilities_sum_to_one(spark):
         assert abs((10.0 ** logs.astype(float)).sum() - 1) < 1e-4
 
 
+def test_neighbours_of_a_task_are_counted_before_they_are_shuffled(spark):
+    frequent = " ".join(f"w{i}" for i in range(1000))
+    texts = spark.createDataFrame([(f"{frequent} {frequent} w0 rare",)] * 50, "text string").coalesce(1)
+    rows = neighbours(texts, known_words(count_words(texts))).groupBy("word", "before").agg(F.count("*").alias("parts"), F.sum("times").alias("n"))
+    found = rows.collect()
+    assert {r.parts for r in found} == {1}
+    assert sorted(r.n for r in found)[:1] == [50] and sum(r.n for r in found) == 50 + 100 * (1000 - 958)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rng = random.Random(2)
     text = lambda i: " ".join(f"{'ab'[i % 2]}{rng.randrange(60)}" for _ in range(80))  # two languages
